@@ -183,3 +183,22 @@ def trailing_uv_exact(visits: DataFrame, product: str = "product_id", user: str
     end = (F.col("pos") + 1) * F.lit(bucket_ms)
     return counts.select("product_id", (end - F.lit(window_ms)).alias("window_start"),
                          end.alias("window_end"), F.col("members").alias(out))
+
+
+def open_window_ranges(events: DataFrame, high_water: str = "high_water", ts: str = "ts_ms",
+                       window_ms: int = HOUR_MS, slide_ms: int = MINUTE_MS,
+                       allowed_ms: int = 30_000) -> DataFrame:
+    """``product_id, user_id, lo, hi``: the window starts (in slides) of the
+    sliding windows an event still counts in on arrival.
+
+    An event in slide ``k`` belongs to the windows starting at ``k - n + 1``
+    to ``k``; those ending at or before ``high_water - allowed_ms`` had
+    closed, which removes a prefix of that run.  Events with no open window
+    are dropped."""
+    n = _check_multiple(window_ms, slide_ms)
+    k = floor_div(ts, slide_ms)
+    first_open = floor_div(F.col(high_water) - F.lit(window_ms + allowed_ms), slide_ms) + 1
+    lo = F.when(F.col(high_water).isNull(), k - (n - 1)).otherwise(
+        F.greatest(k - (n - 1), first_open))
+    return (events.select("product_id", "user_id", lo.alias("lo"), k.alias("hi"))
+            .where(F.col("lo") <= F.col("hi")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import sketches
-from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, floor_div, window_start
+from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, window_start
 from roadpulse.operators import lateness, telemetry, visitors
 from roadpulse.sources.tables import USER_BEHAVIOR, one_per_key, read_landed, read_table
 
@@ -53,13 +53,7 @@ def product_uv_on_time(spark: SparkSession, base_dir: str,
     water``).  The open windows of an event are a contiguous run of window
     starts, so the exact interval sweep applies; the count is exact."""
     hw = _valid_with_high_water(spark, base_dir)
-    n = HOUR_MS // MINUTE_MS
-    k = floor_div("ts_ms", MINUTE_MS)
-    # Smallest window start whose end + allowed exceeds the high water.
-    first_open = floor_div(F.col("high_water") - F.lit(HOUR_MS + allowed_ms), MINUTE_MS) + 1
-    lo = F.when(F.col("high_water").isNull(), k - (n - 1)).otherwise(F.greatest(k - (n - 1), first_open))
-    ranges = (hw.select("product_id", "user_id", lo.alias("lo"), k.alias("hi"))
-              .where(F.col("lo") <= F.col("hi")))
+    ranges = visitors.open_window_ranges(hw, allowed_ms=allowed_ms)
     return visitors.sliding_uv_from_ranges(ranges, HOUR_MS, MINUTE_MS, "uv")
 
 
