@@ -16,7 +16,7 @@ from roadpulse.functions import avro
 from roadpulse.sources import messages
 from roadpulse.sources.tables import (BEHAVIOR_MESSAGES, CAR_MESSAGES, CAR_READINGS,
                                       CLICK_MESSAGES, TELEMETRY_FRAMES, USER_BEHAVIOR,
-                                      VEHICLE_TELEMETRY, read_landed)
+                                      VEHICLE_TELEMETRY, read_landed, read_table)
 
 POSITION = ["kafka_partition", "kafka_offset"]
 
@@ -99,8 +99,9 @@ def upsert_behavior_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
     See :func:`roadpulse.sinks.tables.merge_new_rows` for the incremental
     merge that keeps such a table on storage."""
-    rows = read_landed(spark, base_dir, USER_BEHAVIOR,
-                       ["event_id", "user_id", "product_id", "ts_ms", "event_type", "ingest_ts"])
+    rows = read_table(spark, base_dir, USER_BEHAVIOR,
+                      [*POSITION, "event_id", "user_id", "product_id", "ts_ms", "event_type",
+                       "ingest_ts"])
     return rows.dropDuplicates(POSITION).select(
         *POSITION, "event_id", "user_id", "product_id", "ts_ms", "event_type", "ingest_ts")
 

@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     be set by whoever owns the session; nothing here falls back to a
     machine-local folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -44,3 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_checkpoint_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
