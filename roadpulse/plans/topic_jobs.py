@@ -16,7 +16,8 @@ from roadpulse.functions import avro
 from roadpulse.sources import messages
 from roadpulse.sources.tables import (BEHAVIOR_MESSAGES, CAR_MESSAGES, CAR_READINGS,
                                       CLICK_MESSAGES, TELEMETRY_FRAMES, USER_BEHAVIOR,
-                                      VEHICLE_TELEMETRY, read_landed, read_table)
+                                      VEHICLE_TELEMETRY, one_per_key, read_landed,
+                                      read_table)
 
 POSITION = ["kafka_partition", "kafka_offset"]
 
@@ -102,7 +103,7 @@ def upsert_behavior_events(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = read_table(spark, base_dir, USER_BEHAVIOR,
                       [*POSITION, "event_id", "user_id", "product_id", "ts_ms", "event_type",
                        "ingest_ts"])
-    return rows.dropDuplicates(POSITION).select(
+    return one_per_key(rows, POSITION).select(
         *POSITION, "event_id", "user_id", "product_id", "ts_ms", "event_type", "ingest_ts")
 
 

@@ -45,12 +45,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse exact copies that share a landing key.
+    """Collapse the copies that share a landing key.
 
-    ``dropDuplicates`` plans a hash aggregate with a map-side partial step,
-    so even a key repeated millions of times is collapsed before the shuffle.
-    """
-    return df.dropDuplicates(list(keys))
+    The tables promise that rows sharing a landing key are exact copies, so
+    a ``distinct`` over the selected columns removes them.  It plans a hash
+    aggregate whose map-side partial step folds the copies before the
+    shuffle, even for a key repeated millions of times.  (``dropDuplicates``
+    on the key alone needs ``first()`` of every other column, which falls
+    back to a sort-based aggregate as soon as a column is a string.)
+    ``keys`` documents the key and must be among the columns."""
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"landing key columns {missing} are not selected")
+    return df.distinct()
 
 
 def read_landed(spark: SparkSession, base_dir: str, name: str,
