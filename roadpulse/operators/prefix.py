@@ -76,7 +76,10 @@ def prefix_aggregate(df: DataFrame, value: str | Column, order_by: Sequence[str]
     in_block = Window.partitionBy(*keys, "_blk").orderBy(*order_by).rowsBetween(*own)
     rows = base.withColumn("_in", agg("_val").over(in_block))
 
-    blocks = base.groupBy(*keys, "_blk").agg(agg("_val").alias("_bv"))
+    # Block totals come from the windowed rows: they are already partitioned
+    # by (key, block), so the totals need no further shuffle and the scan and
+    # exchange below the window are shared by both branches.
+    blocks = rows.groupBy(*keys, "_blk").agg(agg("_val").alias("_bv"))
     if keys:
         wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(*others)
         carry = blocks.select(*keys, "_blk", agg("_bv").over(wb).alias("_carry"))
