@@ -18,8 +18,10 @@ steps, the classic parallel prefix scan expressed with DataFrames:
 3. the carried value is joined back on ``(key, block)`` and combined with
    the in-block value.
 
-Block tables hold one row per key and active block, so they grow with the
-time span, not with the number of rows.  Adaptive execution broadcasts them
+The input rows are written once to the shared checkpoint folder (see
+:func:`roadpulse.session.materialize`), so both reads of them cost a Parquet
+scan of the columns each needs.  Block tables hold one row per key and
+active block, so they grow with the time span, not with the number of rows.  Adaptive execution broadcasts them
 when they are small and sort-merge joins them otherwise; the row side is
 already partitioned by ``(key, block)`` for step 1, so it is not shuffled
 again.
@@ -33,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import floor_div
+from roadpulse.session import materialize
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
@@ -64,7 +67,10 @@ def prefix_aggregate(df: DataFrame, value: str | Column, order_by: Sequence[str]
     agg = _AGGS[how]
     keys = list(keys)
     val = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn("_blk", block_of).withColumn("_val", val)
+    # The rows are read twice (block totals, then the result); they are
+    # written once to the shared checkpoint folder so the source is scanned
+    # and parsed once.
+    base = materialize(df.withColumn("_blk", block_of).withColumn("_val", val), "prefix-scan")
 
     if following:
         own = (0 if inclusive else 1, Window.unboundedFollowing)
@@ -76,10 +82,7 @@ def prefix_aggregate(df: DataFrame, value: str | Column, order_by: Sequence[str]
     in_block = Window.partitionBy(*keys, "_blk").orderBy(*order_by).rowsBetween(*own)
     rows = base.withColumn("_in", agg("_val").over(in_block))
 
-    # Block totals come from the windowed rows: they are already partitioned
-    # by (key, block), so the totals need no further shuffle and the scan and
-    # exchange below the window are shared by both branches.
-    blocks = rows.groupBy(*keys, "_blk").agg(agg("_val").alias("_bv"))
+    blocks = base.groupBy(*keys, "_blk").agg(agg("_val").alias("_bv"))
     if keys:
         wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(*others)
         carry = blocks.select(*keys, "_blk", agg("_bv").over(wb).alias("_carry"))

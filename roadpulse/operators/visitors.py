@@ -16,12 +16,13 @@ turned back into epoch milliseconds only for output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import sketches
 from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, floor_div, window_start
 from roadpulse.operators.coverage import coverage_at, coverage_segments
+from roadpulse.session import materialize
 
 
 def valid_visits(events: DataFrame, user: str = "user_id", product: str = "product_id",
@@ -89,6 +90,98 @@ def trailing_uv(panes: DataFrame, window_ms: int = HOUR_MS, bucket_ms: int = MIN
     )
 
 
+def trailing_uv_revisions(visits: DataFrame, arrival: list[str], high_water: str = "high_water",
+                          ts: str = "ts_ms", fire_ms: int = 5_000, allowed_ms: int = 10_000,
+                          window_ms: int = HOUR_MS, bucket_ms: int = MINUTE_MS,
+                          out: str = "uv_count") -> DataFrame:
+    """Every publication of a bucketed trailing-window job, revisions included.
+
+    ``visits`` are valid visits with ``high_water``, the largest event time
+    among visits that arrived earlier (see
+    :func:`roadpulse.operators.lateness.arrival_high_water`).  A bucket ending
+    at ``E`` fires once the high water reaches ``E + fire_ms``; a visit that
+    arrives after that but before ``E + allowed_ms`` is a revision and
+    re-publishes the bucket; later visits are dropped.  The input ends with
+    every bucket fired, as a bounded source does.
+
+    Output: ``product_id, window_start, window_end, out, revision`` with one
+    row per publication; ``revision`` counts from 0 for the first one.  Per
+    product the rows were published in ``(window_end, revision)`` order: all
+    revisions of a bucket arrive before the next bucket fires.
+
+    The first publication estimates the users of the trailing window from
+    sketches: the full sketches of the earlier buckets (final by then) and
+    the sketch of the bucket's on-time visits.  Each revision adds the users
+    it brings that the window did not hold yet; that test is exact, a
+    semi-join of the (few) revision users against the visits of the window's
+    buckets, so a revision never changes the count by more than one.
+    """
+    n = _check_multiple(window_ms, bucket_ms)
+    b = floor_div(ts, bucket_ms)
+    end = (b + 1) * F.lit(bucket_ms)
+    hw = F.col(high_water)
+    dropped = F.coalesce(end + F.lit(allowed_ms) <= hw, F.lit(False))
+    late = F.coalesce(end + F.lit(fire_ms) <= hw, F.lit(False))
+    # Read by three branches (panes, revisions, the users already seen), so
+    # it is written once rather than recomputed from the high-water scan.
+    kept = materialize(visits.where(~dropped)
+                       .select("product_id", "user_id", b.alias("_b"), late.alias("_rev"),
+                               *arrival), "trailing-revisions")
+
+    # One row per product and bucket: the full sketch, the sketch of the
+    # on-time visits, and whether the bucket had on-time visits at all.
+    panes = (kept.groupBy("product_id", "_b")
+             .agg(sketches.sketch_of("user_id").alias("_all"),
+                  sketches.sketch_of(F.when(~F.col("_rev"), F.col("user_id"))).alias("_first"),
+                  F.max((~F.col("_rev")).cast("int")).alias("_fired")))
+    earlier = Window.partitionBy("product_id").orderBy("_b").rangeBetween(-(n - 1), -1)
+    # The union of an empty frame is an empty sketch of another size, not
+    # null, so it is only taken when earlier buckets exist.
+    prior = F.when(F.count(F.lit(1)).over(earlier) > 0,
+                   sketches.merge_of("_all").over(earlier))
+    base = (panes.withColumn("_prior", prior)
+            .select("product_id", "_b", "_fired",
+                    sketches.estimate(F.coalesce(F.hll_union("_prior", "_first", False),
+                                                 F.col("_first"))).alias("_base")))
+
+    def _window(c: Column) -> list[Column]:
+        e = (c + 1) * F.lit(bucket_ms)
+        return [(e - F.lit(window_ms)).alias("window_start"), e.alias("window_end")]
+
+    firsts = base.where(F.col("_fired") == 1).select(
+        "product_id", *_window(F.col("_b")), F.col("_base").alias(out),
+        F.lit(0).alias("revision"))
+
+    # Revisions: is the visit's user new to the trailing window?  A user is
+    # already in it with a visit in one of the earlier buckets, an on-time
+    # visit in the bucket itself, or an earlier revision of the bucket.
+    revs = kept.where("_rev")
+    by_user = Window.partitionBy("product_id", "_b", "user_id").orderBy(*arrival)
+    revs = revs.withColumn("_first_of_user", F.row_number().over(by_user) == 1)
+    cand = (revs.where("_first_of_user")
+            .select("product_id", "user_id", "_b",
+                    F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_i"))
+            .withColumn("_src", F.col("_b") - F.col("_i")))
+    src = kept.select(F.col("product_id").alias("_p"), F.col("user_id").alias("_u"),
+                      F.col("_b").alias("_sb"), F.col("_rev").alias("_srev"))
+    match = ((cand["product_id"] == src["_p"]) & (cand["user_id"] == src["_u"])
+             & (cand["_src"] == src["_sb"]) & ((cand["_i"] > 0) | ~src["_srev"]))
+    seen = (cand.join(src, match, "left_semi")
+            .select("product_id", "user_id", "_b").distinct()
+            .withColumn("_seen", F.lit(True)))
+    new_user = F.col("_first_of_user") & F.col("_seen").isNull()
+    in_bucket = Window.partitionBy("product_id", "_b").orderBy(*arrival)
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    revised = (revs.join(seen, ["product_id", "user_id", "_b"], "left")
+               .withColumn("_k", F.row_number().over(in_bucket))
+               .withColumn("_added", F.sum(new_user.cast("long")).over(running))
+               .join(base, ["product_id", "_b"])
+               .select("product_id", *_window(F.col("_b")),
+                       (F.col("_base") + F.col("_added")).alias(out),
+                       (F.col("_k") - 1 + F.col("_fired")).cast("int").alias("revision")))
+    return firsts.unionByName(revised)
+
+
 def sliding_uv(panes: DataFrame, window_ms: int = HOUR_MS, slide_ms: int = MINUTE_MS,
                out: str = "uv") -> DataFrame:
     """Estimates for every window of ``window_ms`` sliding by ``slide_ms`` that

@@ -24,7 +24,9 @@ TEN_S_MS = 10_000
 FLEET_LATENESS_MS = 5_000
 # Tolerated disorder of the behaviour topic (dense sliding hour), ms.
 DENSE_LATENESS_MS = 30_000
-# Total lateness of the click topic (bucketed trailing hour), ms.
+# A click minute first fires 5 s after it ends and takes revisions up to
+# 10 s after it ends (the total lateness of the click topic), ms.
+BUCKET_FIRE_MS = 5_000
 BUCKET_ALLOWED_MS = 10_000
 
 
@@ -124,6 +126,19 @@ def product_uv_bucketed_job(spark: SparkSession, base_dir: str,
     return visitors.trailing_uv(panes)
 
 
+def product_uv_revision_feed(spark: SparkSession, base_dir: str,
+                             fire_ms: int = BUCKET_FIRE_MS,
+                             allowed_ms: int = BUCKET_ALLOWED_MS) -> DataFrame:
+    """The bucketed job's results topic as a consumer reads it: one row per
+    published trailing-hour row, the first publication of each product
+    minute and every late revision after it (``revision`` 0, 1, ...).  A
+    minute fires ``fire_ms`` after it ends; each click arriving between
+    ``fire_ms`` and ``allowed_ms`` after the end re-publishes it.  The last
+    revision of each minute is the bucketed job's final row."""
+    hw = _clicks_with_high_water(spark, base_dir).withColumnRenamed("event_time_ms", "ts_ms")
+    return visitors.trailing_uv_revisions(hw, ARRIVAL, fire_ms=fire_ms, allowed_ms=allowed_ms)
+
+
 def click_late_drops(spark: SparkSession, base_dir: str,
                      allowed_ms: int = BUCKET_ALLOWED_MS) -> DataFrame:
     """The clicks the bucketed job drops, with how far behind the stream they were."""
