@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, window_start
 from roadpulse.operators import enrichment, fleet, lateness, telemetry, visitors
 from roadpulse.plans import topic_jobs
+from roadpulse.sinks import results
 from roadpulse.sources.tables import VEHICLE_INFO, read_landed
 
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
@@ -80,6 +81,12 @@ def overspeed_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return telemetry.speed_stats(telemetry.tag_overspeed(kept))
 
 
+def overspeed_stats_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The over-speed statistics as published: each row as a JSON object of
+    its columns, keyed by vehicle id."""
+    return results.row_json(overspeed_stats_job(spark, base_dir), "vehicle_id")
+
+
 def overspeed_events_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Over-speed frames tagged ``over_speed`` with the model and owner
     current at each frame's time."""
@@ -106,6 +113,13 @@ def product_uv_dense_job(spark: SparkSession, base_dir: str,
     return visitors.sliding_uv_from_ranges(ranges, HOUR_MS, MINUTE_MS, "uv")
 
 
+def product_uv_dense_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dense job's results as its unkeyed topic carries them: one
+    ``ProductUVResult{productId='p', uv=1, windowStart=0, windowEnd=3600000}``
+    line per product and sliding hour."""
+    return results.uv_text(product_uv_dense_job(spark, base_dir))
+
+
 def _clicks_with_high_water(spark: SparkSession, base_dir: str) -> DataFrame:
     clicks = visitors.valid_visits(topic_jobs.click_messages(spark, base_dir), ts=None)
     return lateness.arrival_high_water(clicks, ARRIVAL, "event_time_ms")
@@ -134,9 +148,12 @@ def product_uv_revision_feed(spark: SparkSession, base_dir: str,
     minute and every late revision after it (``revision`` 0, 1, ...).  A
     minute fires ``fire_ms`` after it ends; each click arriving between
     ``fire_ms`` and ``allowed_ms`` after the end re-publishes it.  The last
-    revision of each minute is the bucketed job's final row."""
+    revision of each minute is the bucketed job's final row.  ``key`` and
+    ``value`` are the message as published: the product id, and the JSON
+    object ``productId, uvCount, windowEnd, windowStart``."""
     hw = _clicks_with_high_water(spark, base_dir).withColumnRenamed("event_time_ms", "ts_ms")
-    return visitors.trailing_uv_revisions(hw, ARRIVAL, fire_ms=fire_ms, allowed_ms=allowed_ms)
+    feed = visitors.trailing_uv_revisions(hw, ARRIVAL, fire_ms=fire_ms, allowed_ms=allowed_ms)
+    return results.uv_json(feed)
 
 
 def click_late_drops(spark: SparkSession, base_dir: str,

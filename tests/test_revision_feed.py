@@ -111,7 +111,8 @@ def _check_feed(spark, scratch):
     _write(rows, scratch)
     want = _expected(rows)
     feed = pipelines.product_uv_revision_feed(spark, scratch)
-    assert feed.columns == ["product_id", "window_start", "window_end", "uv_count", "revision"]
+    assert feed.columns == ["product_id", "window_start", "window_end", "uv_count", "revision",
+                            "key", "value"]
     got = feed.collect()
     assert sum(1 for k in want if k[2] > 0) > 20, "the stream must hold revisions"
     keys = [(r.product_id, r.window_end, r.revision) for r in got]
@@ -121,6 +122,9 @@ def _check_feed(spark, scratch):
         assert r.window_start == r.window_end - 3_600_000
         exact = want[(r.product_id, r.window_end, r.revision)]
         assert abs(r.uv_count - exact) <= max(1, 0.025 * exact), r
+        assert r.key == r.product_id
+        assert json.loads(r.value) == {"productId": r.product_id, "uvCount": r.uv_count,
+                                       "windowEnd": r.window_end, "windowStart": r.window_start}
 
 
 def test_last_revision_is_the_bucketed_row(spark, scratch):
