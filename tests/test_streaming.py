@@ -1,15 +1,20 @@
 """Streaming jobs: stream equals batch on ordered replays, late data, restart
 from a checkpoint, and idempotent micro-batch merges."""
 
+import datetime as dt
 import glob
+import json
 import os
+import random
 import shutil
 
 from pyspark.sql import functions as F
 
 from roadpulse.operators import telemetry, visitors
+from roadpulse.operators.lateness import arrival_high_water, window_closed
 from roadpulse.sinks.tables import merge_new_rows
 from roadpulse.sources.topics import read_dump_stream
+from roadpulse.streaming import feed
 from roadpulse.streaming import jobs as S
 
 TEL = "telemetry_id long, vehicle_id string, ts_ms long, speed double"
@@ -147,3 +152,67 @@ def test_observed_metrics_per_batch(spark, scratch):
     q.stop()
     assert [m["event_count"] for m in metrics] == [1, 1]
     assert sorted(m["latency_max_ms"] for m in metrics) == [1000, 3000]
+
+
+CLICK = ("product_id string, user_id string, ts_ms long, kafka_ts timestamp, "
+         "kafka_partition int, kafka_offset long")
+
+
+def test_revision_feed_stream_publishes_firings_and_revisions(spark, scratch):
+    # Made-up clicks, one micro-batch per list: (product, user, event time in s).
+    secs = [[("p", "u1", 1), ("p", "u2", 20), ("p", None, 21)],
+            [("p", "u3", 66)],                  # minute 0 fires (60 + 5 <= 66)
+            [("p", "u4", 59), ("p", "u4", 59)],  # a revision of minute 0, and its copy
+            [("p", "u1", 71), ("p", "u5", 30)],  # u5 is 10 s past minute 0: dropped
+            [("zz", "x", SENTINEL_MS // 1000)]]  # fires minute 1
+    batches, off = [], 0
+    for b in secs:
+        rows = []
+        for p, u, t in b:
+            rows.append((p, u, t * 1000, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=off), 0, off))
+            off += 1
+        batches.append(rows)
+    batches[2][1] = batches[2][0]
+    _files(spark, f"{scratch}/clicks", batches, CLICK)
+    root = f"{scratch}/feed"
+    handle = feed.trailing_uv_feed_batches(root)
+    q = S.start_batches(_stream(spark, f"{scratch}/clicks", CLICK), handle, f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.product_id, r.window_end, r.revision, r.uv_count, r.batch_id)
+                 for r in feed.read_feed(spark, root).collect())
+    assert got == [("p", 60_000, 0, 2, 1), ("p", 60_000, 1, 3, 2), ("p", 120_000, 0, 4, 4)]
+    assert {json.loads(r.value)["uvCount"] for r in feed.read_feed(spark, root).collect()} == {2, 3, 4}
+    # A batch Spark runs again after it committed changes nothing.
+    handle(spark.createDataFrame(batches[1], CLICK), 1)
+    assert feed.read_feed(spark, root).count() == 3
+
+
+def test_revision_feed_stream_ends_at_the_replayed_values(spark, scratch):
+    rnd = random.Random(8)
+    rows, arrival = [], 0
+    for off in range(900):
+        arrival += rnd.randrange(0, 700)
+        delay = rnd.choice([0, 300, 1_500]) if rnd.random() < 0.7 else rnd.randrange(4_000, 14_000)
+        rows.append((rnd.choice(["hot", "hot", "a", "b"]), f"u{rnd.randrange(0, 40)}", arrival - delay,
+                     dt.datetime(2026, 1, 1) + dt.timedelta(milliseconds=arrival), off % 2, off))
+    rows.append(("zz", "x", SENTINEL_MS, dt.datetime(2026, 1, 2), 0, 10_000))
+    cut = [0, 150, 300, 450, 600, 750, len(rows)]
+    _files(spark, f"{scratch}/clicks", [rows[a:b] for a, b in zip(cut, cut[1:])], CLICK)
+    root = f"{scratch}/feed"
+    q = S.start_batches(_stream(spark, f"{scratch}/clicks", CLICK),
+                        feed.trailing_uv_feed_batches(root), f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    last = {}
+    for r in feed.read_feed(spark, root).collect():
+        k = (r.product_id, r.window_end)
+        if k not in last or r.revision > last[k][0]:
+            last[k] = (r.revision, r.uv_count)
+    clicks = spark.createDataFrame(rows, CLICK)
+    hw = arrival_high_water(clicks, ["kafka_ts", "kafka_partition", "kafka_offset"], "ts_ms")
+    end = (F.floor(F.col("ts_ms") / 60_000) + 1) * 60_000
+    kept = hw.where(~window_closed("high_water", end, 10_000)).where("product_id != 'zz'")
+    want = {(r.product_id, r.window_end): r.uv_count
+            for r in visitors.trailing_uv(visitors.minute_sketches(kept)).collect()}
+    assert {k: v for k, (_, v) in last.items()} == want
