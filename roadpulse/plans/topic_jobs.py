@@ -22,10 +22,18 @@ from roadpulse.sources.tables import (BEHAVIOR_MESSAGES, CAR_MESSAGES, CAR_READI
 POSITION = ["kafka_partition", "kafka_offset"]
 
 
+def _topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A topic dump with replayed copies still in it.
+
+    Copies are exact, so the readers below parse first and remove copies
+    from the typed rows: the de-duplicating shuffle then carries the parsed
+    columns, not the raw message bytes, and each message is parsed once."""
+    return read_table(spark, base_dir, name, [*POSITION, "kafka_ts", "value"])
+
+
 def car_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed car topic, one row per message; fails on a bad message."""
-    raw = read_landed(spark, base_dir, CAR_MESSAGES, ["kafka_ts", "value"])
-    return messages.parse_cars(raw)
+    return one_per_key(messages.parse_cars(_topic(spark, base_dir, CAR_MESSAGES)), POSITION)
 
 
 def ingest_car_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,8 +42,8 @@ def ingest_car_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def behavior_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    raw = read_landed(spark, base_dir, BEHAVIOR_MESSAGES, ["kafka_ts", "value"])
-    return messages.split_behavior(raw)
+    accepted, rejected = messages.split_behavior(_topic(spark, base_dir, BEHAVIOR_MESSAGES))
+    return one_per_key(accepted, POSITION), one_per_key(rejected, POSITION)
 
 
 def ingest_behavior_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,8 +59,8 @@ def behavior_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = read_landed(spark, base_dir, CLICK_MESSAGES, ["kafka_ts", "value"])
-    return messages.parse_clicks(raw)
+    """Parsed click topic, one row per message; fails on a bad message."""
+    return one_per_key(messages.parse_clicks(_topic(spark, base_dir, CLICK_MESSAGES)), POSITION)
 
 
 def ingest_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,9 +70,9 @@ def ingest_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def telemetry_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded telemetry topic with ``kafka_ts``; fails on an undecodable frame."""
-    raw = read_landed(spark, base_dir, TELEMETRY_FRAMES, ["kafka_ts", "value"])
+    raw = _topic(spark, base_dir, TELEMETRY_FRAMES)
     decoded = raw.select(*POSITION, "kafka_ts", avro.decode_telemetry("value").alias("t"))
-    return decoded.select(*POSITION, "kafka_ts", "t.*")
+    return one_per_key(decoded.select(*POSITION, "kafka_ts", "t.*"), POSITION)
 
 
 def decode_telemetry_frames(spark: SparkSession, base_dir: str) -> DataFrame:
