@@ -196,13 +196,15 @@ def sliding_uv(panes: DataFrame, window_ms: int = HOUR_MS, slide_ms: int = MINUT
     """
     n = _check_multiple(window_ms, slide_ms)
     p = floor_div("window_start", slide_ms)
-    indexed = panes.select("product_id", p.alias("pos"), "sketch")
-    marks = (indexed.select("product_id", F.explode(F.array(
-                F.col("pos") - F.lit(n - 1), F.col("pos") + F.lit(1))).alias("pos"))
-             .distinct()
-             .select("product_id", "pos", F.lit(None).cast("binary").alias("sketch"),
-                     F.lit(True).alias("mark")))
-    rows = indexed.withColumn("mark", F.lit(False)).unionByName(marks)
+    # Each pane travels with its two breakpoints, so the panes are read in
+    # one pass.  Panes sharing a breakpoint repeat its mark; the repeats
+    # have the same union and are dropped below as empty segments.
+    no_sketch = F.lit(None).cast("binary")
+    rows = panes.select("product_id", F.explode(F.array(
+        F.struct(p.alias("pos"), F.col("sketch").alias("sketch"), F.lit(False).alias("mark")),
+        F.struct((p - F.lit(n - 1)).alias("pos"), no_sketch.alias("sketch"), F.lit(True).alias("mark")),
+        F.struct((p + F.lit(1)).alias("pos"), no_sketch.alias("sketch"), F.lit(True).alias("mark")),
+    )).alias("r")).select("product_id", "r.pos", "r.sketch", "r.mark")
     w = Window.partitionBy("product_id").orderBy("pos")
     frame = w.rangeBetween(0, n - 1)
     at_marks = (rows
@@ -211,7 +213,7 @@ def sliding_uv(panes: DataFrame, window_ms: int = HOUR_MS, slide_ms: int = MINUT
                 .select("product_id", "pos", "merged"))
     segs = (at_marks
             .withColumn("next_pos", F.lead("pos").over(w))
-            .where(F.col("merged").isNotNull() & F.col("next_pos").isNotNull())
+            .where(F.col("merged").isNotNull() & (F.col("next_pos") > F.col("pos")))
             .select("product_id", "pos", "next_pos",
                     sketches.estimate("merged").alias(out))
             .where(F.col(out) > 0))
@@ -268,7 +270,8 @@ def trailing_uv_exact(visits: DataFrame, product: str = "product_id", user: str
     bucket ``k`` covers ``M`` from ``k`` to ``k + n - 1``.  The active buckets
     are probed on the sweep."""
     n = _check_multiple(window_ms, bucket_ms)
-    k = _visit_minutes(visits, product, user, ts, bucket_ms)
+    # Read twice (ranges and probes): written once when large.
+    k = materialize(_visit_minutes(visits, product, user, ts, bucket_ms), "trailing-exact")
     ranges = k.select("product_id", "user_id", F.col("k").alias("lo"),
                       (F.col("k") + F.lit(n - 1)).alias("hi"))
     probes = k.select("product_id", F.col("k").alias("pos"))
