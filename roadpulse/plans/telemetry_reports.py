@@ -115,23 +115,35 @@ def enrich_telemetry_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("telemetry_id", "vehicle_id", "ts_ms", "model", "owner")
 
 
-def model_overspeed_stats(spark: SparkSession, base_dir: str,
-                          threshold: float = telemetry.OVERSPEED_KMH) -> DataFrame:
-    """Per model (as of each reading) and hour: mean over-speed, readings and vehicles.
-
-    Only over-speed readings are looked up, since the lookup is per reading."""
+def _overspeed_stats_by(spark: SparkSession, base_dir: str, dim: str,
+                        threshold: float) -> DataFrame:
     tags = vehicle_overspeed_tags(spark, base_dir, threshold).select(
         "telemetry_id", "vehicle_id", "ts_ms", "speed")
     enriched = enrichment.enrich_as_of(tags, _changes(spark, base_dir))
     start = window_start("ts_ms", HOUR_MS)
-    return (enriched.groupBy("model", start.alias("window_start"))
+    return (enriched.groupBy(dim, start.alias("window_start"))
             .agg(F.avg("speed").alias("avg_speed"),
                  F.count(F.lit(1)).alias("reading_count"),
                  F.count_distinct("vehicle_id").alias("vehicle_count"))
-            .select("model", "window_start", (F.col("window_start") + F.lit(HOUR_MS)).alias("window_end"),
+            .select(dim, "window_start", (F.col("window_start") + F.lit(HOUR_MS)).alias("window_end"),
                     "avg_speed", "reading_count", "vehicle_count"))
 
 
+def model_overspeed_stats(spark: SparkSession, base_dir: str,
+                          threshold: float = telemetry.OVERSPEED_KMH) -> DataFrame:
+    """Per model (as of each reading) and hour: mean over-speed, readings and vehicles.
+
+    Only over-speed readings are looked up, since the lookup is per reading."""
+    return _overspeed_stats_by(spark, base_dir, "model", threshold)
+
+
+def owner_overspeed_stats(spark: SparkSession, base_dir: str,
+                          threshold: float = telemetry.OVERSPEED_KMH) -> DataFrame:
+    """Per owner (as of each reading) and hour: mean over-speed, readings and
+    vehicles; readings with no known owner form the group with owner null."""
+    return _overspeed_stats_by(spark, base_dir, "owner", threshold)
+
+
 _NOT_NAN = "CAST(speed AS VARCHAR) NOT ILIKE '%nan%'"
 
 # Mean speed and count per vehicle and minute (DuckDB SQL).
@@ -222,20 +234,26 @@ SELECT r.telemetry_id, r.vehicle_id, r.ts_ms, c.model, c.owner
 FROM r LEFT JOIN p USING (telemetry_id) LEFT JOIN c ON c.change_id = p.best.i
 """
 
-# Over-speed statistics per model current at each reading, and hour (DuckDB SQL).
-MODEL_OVERSPEED_SQL = f"""
+def _overspeed_by_sql(dim: str) -> str:
+    return f"""
 WITH r AS (SELECT DISTINCT telemetry_id, vehicle_id, ts_ms, speed FROM vehicle_telemetry
            WHERE speed > 80 AND {_NOT_NAN}),
 c AS (SELECT DISTINCT change_id, vehicle_id, updated_ms, model, owner FROM vehicle_info),
 p AS (SELECT r.telemetry_id, max(struct_pack(u := c.updated_ms, i := c.change_id)) AS best
       FROM r JOIN c ON c.vehicle_id = r.vehicle_id AND c.updated_ms <= r.ts_ms
       GROUP BY r.telemetry_id),
-e AS (SELECT r.*, c.model FROM r LEFT JOIN p USING (telemetry_id) LEFT JOIN c ON c.change_id = p.best.i)
-SELECT model, ts_ms - ts_ms % 3600000 AS window_start, ts_ms - ts_ms % 3600000 + 3600000 AS window_end,
+e AS (SELECT r.*, c.{dim} FROM r LEFT JOIN p USING (telemetry_id) LEFT JOIN c ON c.change_id = p.best.i)
+SELECT {dim}, ts_ms - ts_ms % 3600000 AS window_start, ts_ms - ts_ms % 3600000 + 3600000 AS window_end,
        avg(speed) AS avg_speed, count(*) AS reading_count, count(DISTINCT vehicle_id) AS vehicle_count
 FROM e GROUP BY ALL
 """
 
+
+# Over-speed statistics per model, and per owner, current at each reading's
+# time (DuckDB SQL).
+MODEL_OVERSPEED_SQL = _overspeed_by_sql("model")
+OWNER_OVERSPEED_SQL = _overspeed_by_sql("owner")
+
 # Delivery metrics per minute of arrival, exact counts and no percentiles
 # (DuckDB SQL; used by the tests to check the estimates).
 TELEMETRY_METRICS_EXACT_SQL = """

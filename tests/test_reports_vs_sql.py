@@ -30,6 +30,7 @@ CASES = [
     (T.enrich_telemetry_latest, T.ENRICH_LATEST_SQL, ["telemetry_id"], {}),
     (T.enrich_telemetry_as_of, T.ENRICH_AS_OF_SQL, ["telemetry_id"], {}),
     (T.model_overspeed_stats, T.MODEL_OVERSPEED_SQL, ["model", "window_start"], {}),
+    (T.owner_overspeed_stats, T.OWNER_OVERSPEED_SQL, ["owner", "window_start"], {}),
     (T.telemetry_stream_metrics, T.TELEMETRY_METRICS_EXACT_SQL, ["minute_start"], EST),
     (B.behavior_late_events, B.LATE_EVENTS_SQL, ["event_id"], {}),
     (B.product_uv_on_time, B.UV_ON_TIME_SQL, ["product_id", "window_start"], {}),
