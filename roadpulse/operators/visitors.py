@@ -162,11 +162,20 @@ def trailing_uv_revisions(visits: DataFrame, arrival: list[str], high_water: str
             .select("product_id", "user_id", "_b",
                     F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_i"))
             .withColumn("_src", F.col("_b") - F.col("_i")))
-    src = kept.select(F.col("product_id").alias("_p"), F.col("user_id").alias("_u"),
-                      F.col("_b").alias("_sb"), F.col("_rev").alias("_srev"))
-    match = ((cand["product_id"] == src["_p"]) & (cand["user_id"] == src["_u"])
-             & (cand["_src"] == src["_sb"]) & ((cand["_i"] > 0) | ~src["_srev"]))
-    seen = (cand.join(src, match, "left_semi")
+    # The kept visits are semi-joined against the candidate (product, user,
+    # bucket) triples, so only the candidates (few: revision users times the
+    # window's buckets) need to be broadcast or shuffled in full; adaptive
+    # execution broadcasts them when their measured size allows.  The
+    # matching visits are reduced per triple before going back to the
+    # candidates.
+    triples = cand.select("product_id", "user_id", F.col("_src").alias("_b")).distinct()
+    present = (kept.select("product_id", "user_id", "_b", "_rev")
+               .join(triples, ["product_id", "user_id", "_b"], "left_semi")
+               .groupBy("product_id", "user_id", "_b")
+               .agg(F.min(F.col("_rev").cast("int")).alias("_all_late"))
+               .withColumnRenamed("_b", "_src"))
+    seen = (cand.join(present, ["product_id", "user_id", "_src"])
+            .where((F.col("_i") > 0) | (F.col("_all_late") == 0))
             .select("product_id", "user_id", "_b").distinct()
             .withColumn("_seen", F.lit(True)))
     new_user = F.col("_first_of_user") & F.col("_seen").isNull()
