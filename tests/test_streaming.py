@@ -216,3 +216,27 @@ def test_revision_feed_stream_ends_at_the_replayed_values(spark, scratch):
     want = {(r.product_id, r.window_end): r.uv_count
             for r in visitors.trailing_uv(visitors.minute_sketches(kept)).collect()}
     assert {k: v for k, (_, v) in last.items()} == want
+
+
+def test_revision_feed_stream_resumes_without_loss_or_repeats(spark, scratch):
+    # Made-up clicks; the first run sees three micro-batches, the restarted
+    # one the other three.
+    secs = [[("p", "u1", 1)], [("p", "u2", 66)], [("p", "u3", 59)],
+            [("p", "u4", 130)], [("q", "u1", 131)], [("zz", "x", SENTINEL_MS // 1000)]]
+    batches = [[(p, u, t * 1000, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=i), 0, i)]
+               for i, b in enumerate(secs) for p, u, t in b]
+    src, root, ck = f"{scratch}/clicks", f"{scratch}/feed", f"{scratch}/ck"
+    _files(spark, src, batches[:3], CLICK)
+    q = S.start_batches(_stream(spark, src, CLICK), feed.trailing_uv_feed_batches(root), ck)
+    q.processAllAvailable()
+    q.stop()
+    _files(spark, src + "2", batches[3:], CLICK)
+    for f in sorted(glob.glob(f"{src}2/*.parquet")):
+        shutil.copy(f, f"{src}/{os.path.basename(f).replace('part-', 'part-1')}")
+    q = S.start_batches(_stream(spark, src, CLICK), feed.trailing_uv_feed_batches(root), ck)
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.product_id, r.window_end, r.revision, r.uv_count)
+                 for r in feed.read_feed(spark, root).collect())
+    assert got == [("p", 60_000, 0, 1), ("p", 60_000, 1, 2), ("p", 120_000, 0, 3),
+                   ("p", 180_000, 0, 4), ("q", 180_000, 0, 1)]
