@@ -122,11 +122,12 @@ def trailing_uv_revisions(visits: DataFrame, arrival: list[str], high_water: str
     hw = F.col(high_water)
     dropped = F.coalesce(end + F.lit(allowed_ms) <= hw, F.lit(False))
     late = F.coalesce(end + F.lit(fire_ms) <= hw, F.lit(False))
-    # Read by three branches (panes, revisions, the users already seen), so
-    # it is written once rather than recomputed from the high-water scan.
+    # Read by five branches (panes, revisions, candidates, the visits already
+    # seen, the running counts), each of which would recompute the
+    # high-water scan: written once whatever its size.
     kept = materialize(visits.where(~dropped)
                        .select("product_id", "user_id", b.alias("_b"), late.alias("_rev"),
-                               *arrival), "trailing-revisions")
+                               *arrival), "trailing-revisions", min_bytes=0)
 
     # One row per product and bucket: the full sketch, the sketch of the
     # on-time visits, and whether the bucket had on-time visits at all.

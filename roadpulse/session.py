@@ -81,7 +81,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
+def materialize(df: DataFrame, job: str, min_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and
     return a frame that reads it back.
 
@@ -95,12 +95,17 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 
     The frame is returned as it is, and the branches recompute it, when the
     session names no checkpoint folder or when its estimated size is below
-    ``roadpulse.materialize.minBytes`` (default 128 MiB)."""
+    ``min_bytes`` (by default ``roadpulse.materialize.minBytes``, 128 MiB).
+    Callers whose rows are expensive to recompute and read by many branches
+    pass ``min_bytes=0``: there the extra stages cost more than a write even
+    for small inputs."""
     spark = df.sparkSession
     root = configured_checkpoint_root(spark)
     if root is None:
         return df
-    threshold = int(spark.conf.get(MATERIALIZE_MIN_BYTES_CONF, str(MATERIALIZE_MIN_BYTES)))
+    threshold = min_bytes
+    if threshold is None:
+        threshold = int(spark.conf.get(MATERIALIZE_MIN_BYTES_CONF, str(MATERIALIZE_MIN_BYTES)))
     size = estimated_bytes(df)
     if size is not None and size < threshold:
         return df
