@@ -2,8 +2,7 @@
 
 * Unique-visitor rows as JSON keyed by product id, for the bucketed job's
   results topic.  The object holds ``productId, uvCount, windowEnd,
-  windowStart`` (in that order, the order the original publisher's JSON
-  library writes bean fields).
+  windowStart``, in alphabetical order as the topic's messages carry them.
 * Unique-visitor rows as one text line each, for the dense job's unkeyed
   topic and its console output:
   ``ProductUVResult{productId='p', uv=1, windowStart=0, windowEnd=3600000}``.
