@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadpulse.functions import sketches
+from roadpulse.functions import avro, sketches
 from roadpulse.operators import fleet, telemetry
+from roadpulse.sinks import results
 from roadpulse.sinks.tables import merge_new_rows
 from roadpulse.sources import messages
 
@@ -77,6 +78,17 @@ def overspeed_stats_stream(readings: DataFrame, threshold: float = telemetry.OVE
         "vehicle_id", *_bounds(), "avg_speed", "reading_count")
 
 
+def overspeed_results_stream(frames: DataFrame, threshold: float = telemetry.OVERSPEED_KMH,
+                             delay: str = "5 seconds") -> DataFrame:
+    """The over-speed job from the raw topic to its published rows: bare
+    Avro frames are decoded (an undecodable frame fails the query), the
+    per-vehicle minute statistics of over-speed readings are computed, and
+    each row becomes a JSON object keyed by vehicle id.  Started into the
+    file sink with a checkpoint, each row is written exactly once."""
+    decoded = frames.select(avro.decode_telemetry("value").alias("t")).select("t.*")
+    return results.row_json(overspeed_stats_stream(decoded, threshold, delay=delay), "vehicle_id")
+
+
 # ---------------------------------------------------------------- cars
 
 def car_means_arrival_stream(cars: DataFrame, arrival: str = "kafka_ts",

@@ -10,6 +10,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from roadpulse.functions import avro
 from roadpulse.operators import telemetry, visitors
 from roadpulse.operators.lateness import arrival_high_water, window_closed
 from roadpulse.sinks.tables import merge_new_rows
@@ -240,3 +241,33 @@ def test_revision_feed_stream_resumes_without_loss_or_repeats(spark, scratch):
                  for r in feed.read_feed(spark, root).collect())
     assert got == [("p", 60_000, 0, 1), ("p", 60_000, 1, 2), ("p", 120_000, 0, 3),
                    ("p", 180_000, 0, 4), ("q", 180_000, 0, 1)]
+
+
+FRAME = "kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key binary, value binary"
+
+
+def test_overspeed_results_stream_publishes_each_row_once(spark, scratch):
+    # The readings of READINGS as bare Avro frames; the run stops after the
+    # first micro-batch and resumes from its checkpoint.
+    batches, off = [], 0
+    for b in READINGS:
+        rows = []
+        for _, vid, ts, speed in b:
+            rows.append((0, off, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=off), vid.encode(),
+                         avro.encode_telemetry_datum(vid, ts, speed, 50, None)))
+            off += 1
+        batches.append(rows)
+    src, out, ck = f"{scratch}/frames", f"{scratch}/out", f"{scratch}/ck"
+    _files(spark, src, batches[:1], FRAME)
+    q = S.start(S.overspeed_results_stream(_stream(spark, src, FRAME)), out, ck, fmt="json")
+    q.processAllAvailable()
+    q.stop()
+    _files(spark, src + "2", batches[1:], FRAME)
+    for f in sorted(glob.glob(f"{src}2/*.parquet")):
+        shutil.copy(f, f"{src}/{os.path.basename(f).replace('part-', 'part-1')}")
+    q = S.start(S.overspeed_results_stream(_stream(spark, src, FRAME)), out, ck, fmt="json")
+    q.processAllAvailable()
+    q.stop()
+    got = [(r.key, json.loads(r.value)) for r in spark.read.json(out).collect()]
+    assert sorted((k, v["window_start"], v["avg_speed"], v["reading_count"]) for k, v in got) == [
+        ("v1", 0, 95.0, 2), ("v1", 60000, 110.0, 1), ("v2", 0, 85.0, 1)]
