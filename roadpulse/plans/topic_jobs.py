@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import avro
+from roadpulse.session import configured_checkpoint_root, new_checkpoint_path
+from roadpulse.sinks.tables import merge_new_rows
 from roadpulse.sources import messages
 from roadpulse.sources.tables import (BEHAVIOR_MESSAGES, CAR_MESSAGES, CAR_READINGS,
                                       CLICK_MESSAGES, TELEMETRY_FRAMES, USER_BEHAVIOR,
@@ -102,17 +104,31 @@ def topic_replay_from_offsets(spark: SparkSession, base_dir: str,
     return kept.select(*POSITION, "kafka_ts", "value")
 
 
+EVENT_COLUMNS = [*POSITION, "event_id", "user_id", "product_id", "ts_ms", "event_type", "ingest_ts"]
+
+
+def land_behavior_events(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
+    """Merge the landed behaviour rows into the events table at ``target``,
+    keyed by topic position, and return the table.
+
+    Only positions the table does not hold yet are appended (see
+    :func:`roadpulse.sinks.tables.merge_new_rows`), so replayed copies and
+    repeated runs leave one row per ``(kafka_partition, kafka_offset)``."""
+    rows = read_table(spark, base_dir, USER_BEHAVIOR, EVENT_COLUMNS)
+    merge_new_rows(spark, rows, target, POSITION)
+    return spark.read.parquet(target).select(*EVENT_COLUMNS)
+
+
 def upsert_behavior_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The events table after merging all landed rows keyed by topic
     position: one row per ``(kafka_partition, kafka_offset)``.
 
-    See :func:`roadpulse.sinks.tables.merge_new_rows` for the incremental
-    merge that keeps such a table on storage."""
-    rows = read_table(spark, base_dir, USER_BEHAVIOR,
-                      [*POSITION, "event_id", "user_id", "product_id", "ts_ms", "event_type",
-                       "ingest_ts"])
-    return one_per_key(rows, POSITION).select(
-        *POSITION, "event_id", "user_id", "product_id", "ts_ms", "event_type", "ingest_ts")
+    The rows are landed into a fresh table below the shared checkpoint
+    folder; without one the same rows are returned without a table."""
+    if configured_checkpoint_root(spark) is None:
+        rows = read_table(spark, base_dir, USER_BEHAVIOR, EVENT_COLUMNS)
+        return one_per_key(rows, POSITION).select(*EVENT_COLUMNS)
+    return land_behavior_events(spark, base_dir, new_checkpoint_path(spark, "behavior-events"))
 
 
 def car_json(readings: DataFrame) -> DataFrame:
