@@ -31,9 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadpulse.functions import avro, sketches
-from roadpulse.operators import fleet, telemetry
+from roadpulse.operators import enrichment, fleet, telemetry
 from roadpulse.sinks import results
-from roadpulse.sinks.tables import merge_new_rows
+from roadpulse.sinks.tables import merge_new_rows, read_existing
 from roadpulse.sources import messages
 
 # The grouped-state function below runs in Python workers, which may not
@@ -209,6 +209,44 @@ def repeated_overspeed_stream(tags: DataFrame, n: int = 2, within_ms: int = 60_0
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
+# ---------------------------------------------------------------- enrichment
+
+CHANGE_COLUMNS = ["change_id", "vehicle_id", "updated_ms", "model", "owner"]
+CHANGE_LOG = ("change_id long, vehicle_id string, updated_ms long, model string, "
+              "owner string")
+
+
+def changes_and_readings(changes: DataFrame, readings: DataFrame) -> DataFrame:
+    """One stream of dimension changes and readings, told apart by ``kind``,
+    so that a micro-batch holds both in arrival order."""
+    return (changes.select(*CHANGE_COLUMNS).withColumn("kind", F.lit("change"))
+            .unionByName(readings.withColumn("kind", F.lit("reading")),
+                         allowMissingColumns=True))
+
+
+def enrich_as_of_batches(spark: SparkSession, changes_path: str, enriched_path: str,
+                         reading_key: str = "telemetry_id",
+                         reading_columns: tuple[str, ...] = ("telemetry_id", "vehicle_id",
+                                                             "ts_ms", "speed")
+                         ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function over :func:`changes_and_readings`.
+
+    Each micro-batch first merges its changes into the change-log table
+    (keyed by ``change_id``), then attaches to each reading the model and
+    owner current at its event time, looked up in the updated log, and
+    merges the result into the enriched table keyed by ``reading_key``.  A
+    change therefore applies to the readings of the same time in its batch,
+    and a re-run batch adds nothing.  A change that arrives after a reading
+    it would have applied to does not revise that reading."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.where(F.col("kind") == "change").select(*CHANGE_COLUMNS)
+        merge_new_rows(spark, changes, changes_path, ["change_id"])
+        log = read_existing(spark, changes_path, spark.createDataFrame([], CHANGE_LOG).schema)
+        readings = batch.where(F.col("kind") == "reading").select(*reading_columns)
+        merge_new_rows(spark, enrichment.enrich_as_of(readings, log), enriched_path, [reading_key])
+    return handle
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_behavior_batches(spark: SparkSession, events_path: str,

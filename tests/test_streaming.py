@@ -271,3 +271,30 @@ def test_overspeed_results_stream_publishes_each_row_once(spark, scratch):
     got = [(r.key, json.loads(r.value)) for r in spark.read.json(out).collect()]
     assert sorted((k, v["window_start"], v["avg_speed"], v["reading_count"]) for k, v in got) == [
         ("v1", 0, 95.0, 2), ("v1", 60000, 110.0, 1), ("v2", 0, 85.0, 1)]
+
+
+CHG = "change_id long, vehicle_id string, updated_ms long, model string, owner string"
+
+
+def test_stream_enrichment_applies_changes_first(spark, scratch):
+    # Made-up dimension changes and readings, one micro-batch per list.
+    changes = [[(1, "v1", 1_000, "A", "x")], [(2, "v1", 2_000, "B", None)]]
+    readings = [[(11, "v1", 500, 90.0), (12, "v1", 1_000, 95.0)],
+                [(13, "v1", 1_500, 99.0), (14, "v1", 2_500, 81.0), (15, "v2", 100, 85.0)]]
+    _files(spark, f"{scratch}/chg", changes, CHG)
+    _files(spark, f"{scratch}/rd", readings, TEL)
+    stream = S.changes_and_readings(_stream(spark, f"{scratch}/chg", CHG),
+                                    _stream(spark, f"{scratch}/rd", TEL))
+    handle = S.enrich_as_of_batches(spark, f"{scratch}/log", f"{scratch}/enriched")
+    q = S.start_batches(stream, handle, f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.telemetry_id, r.model, r.owner)
+                 for r in spark.read.parquet(f"{scratch}/enriched").collect())
+    assert got == [(11, None, None), (12, "A", "x"), (13, "A", "x"), (14, "B", None),
+                   (15, None, None)]
+    again = S.changes_and_readings(spark.createDataFrame(changes[1], CHG),
+                                   spark.createDataFrame(readings[1], TEL))
+    handle(again, 1)
+    assert spark.read.parquet(f"{scratch}/enriched").count() == 5
+    assert spark.read.parquet(f"{scratch}/log").count() == 2
