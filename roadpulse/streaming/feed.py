@@ -68,12 +68,28 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return _committed(spark, root, "feed", FEED).drop("run")
 
 
+def read_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """The current sketch of every product minute: ``product_id,
+    window_start, window_end, sketch`` from the latest committed version."""
+    latest = (_committed(spark, root, "buckets", BUCKETS).groupBy("product_id", "b")
+              .agg(F.max_by("sketch", "batch_id").alias("sketch")))
+    start = F.col("b") * F.lit(MINUTE_MS)
+    return latest.select("product_id", start.alias("window_start"),
+                         (start + F.lit(MINUTE_MS)).alias("window_end"), "sketch")
+
+
 def trailing_uv_feed_batches(root: str, fire_ms: int = 5_000, allowed_ms: int = 10_000,
-                             window_ms: int = HOUR_MS,
-                             bucket_ms: int = MINUTE_MS) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function over parsed clicks (``product_id,
-    user_id, ts_ms`` and the arrival columns ``kafka_ts, kafka_partition,
-    kafka_offset``) that keeps the feed tables below ``root``."""
+                             window_ms: int = HOUR_MS, bucket_ms: int = MINUTE_MS,
+                             arrival: tuple[str, ...] = tuple(ARRIVAL)
+                             ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function over visits (``product_id, user_id,
+    ts_ms`` and the ``arrival`` columns: a time, then tie-breakers) that
+    keeps the feed tables below ``root``.  Parsed clicks arrive in ``kafka_ts,
+    kafka_partition, kafka_offset`` order; behaviour events pass
+    ``("ingest_ts", "kafka_partition", "kafka_offset")``.  The ``buckets``
+    table is then the bucket table of the behaviour stream, one upserted
+    version per product minute and batch."""
+    arrival = list(arrival)
     n = window_ms // bucket_ms
     if n * bucket_ms != window_ms:
         raise ValueError("the window must be a whole number of buckets")
@@ -88,8 +104,8 @@ def trailing_uv_feed_batches(root: str, fire_ms: int = 5_000, allowed_ms: int =
         hw0 = commits.agg(F.max("high_water")).first()[0]
 
         clicks = (batch.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-                  .select("product_id", "user_id", "ts_ms", *ARRIVAL).distinct())
-        hw = lateness.arrival_high_water(clicks, ARRIVAL, "ts_ms")
+                  .select("product_id", "user_id", "ts_ms", *arrival).distinct())
+        hw = lateness.arrival_high_water(clicks, arrival, "ts_ms")
         if hw0 is not None:
             hw = hw.withColumn("high_water", F.greatest("high_water", F.lit(hw0)))
         end = (floor_div("ts_ms", bucket_ms) + 1) * F.lit(bucket_ms)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import avro
 from roadpulse.operators import telemetry, visitors
 from roadpulse.operators.lateness import arrival_high_water, window_closed
+from roadpulse.plans import behavior_timeliness as B
 from roadpulse.sinks.tables import merge_new_rows
 from roadpulse.sources.topics import read_dump_stream
 from roadpulse.streaming import feed
@@ -298,3 +299,28 @@ def test_stream_enrichment_applies_changes_first(spark, scratch):
     handle(again, 1)
     assert spark.read.parquet(f"{scratch}/enriched").count() == 5
     assert spark.read.parquet(f"{scratch}/log").count() == 2
+
+
+def test_behavior_stream_buckets_match_the_bucket_report(spark, sf0001, scratch):
+    events = spark.read.parquet(f"{sf0001}/user_behavior.parquet") \
+        .select("product_id", "user_id", "ts_ms", "ingest_ts", "kafka_partition", "kafka_offset")
+    rows = sorted(events.collect(), key=lambda r: (r.ingest_ts, r.kafka_partition, r.kafka_offset))
+    schema = events.schema
+    quarter = len(rows) // 4 + 1
+    folder = f"{scratch}/ev"
+    os.makedirs(folder)
+    for i in range(4):
+        part = spark.createDataFrame(rows[i * quarter:(i + 1) * quarter], schema)
+        part.coalesce(1).write.parquet(f"{folder}-tmp{i}")
+        shutil.copy(glob.glob(f"{folder}-tmp{i}/*.parquet")[0], f"{folder}/part-{i:05d}.parquet")
+    stream = read_dump_stream(spark, folder, schema, 1)
+    root = f"{scratch}/feed"
+    handle = feed.trailing_uv_feed_batches(root, arrival=("ingest_ts", "kafka_partition", "kafka_offset"))
+    q = S.start_batches(stream, handle, f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    got = {(r.product_id, r.window_start): r.uv for r in feed.read_buckets(spark, root)
+           .select("product_id", "window_start", F.hll_sketch_estimate("sketch").alias("uv")).collect()}
+    want = {(r.product_id, r.window_start): r.uv
+            for r in B.minute_bucket_revisions(spark, sf0001).collect()}
+    assert got == want and got
