@@ -59,7 +59,9 @@ def merge_new_rows(spark: SparkSession, batch: DataFrame, path: str,
     return fresh
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str, complete_only: bool = True) -> list[int]:
+    """Snapshot numbers below ``path``; by default only snapshots whose write
+    finished (Spark's ``_SUCCESS`` marker), so a failed write is never read."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -70,12 +72,14 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
+            if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
             found.append(int(name[len(VERSION_PREFIX):]))
     return sorted(found)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest snapshot of a versioned keyed table, or None."""
+    """The latest complete snapshot of a versioned keyed table, or None."""
     versions = _versions(spark, path)
     if not versions:
         return None
@@ -92,7 +96,8 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str,
     latest = (rows.groupBy(key)
               .agg(F.max_by(F.struct(*[c for c in batch.columns if c != key]), F.col(seq)).alias("_r"))
               .select(key, "_r.*"))
-    versions = _versions(spark, path)
+    # Numbered past any snapshot, finished or not.
+    versions = _versions(spark, path, complete_only=False)
     nxt = (versions[-1] + 1) if versions else 0
     write_table(latest, f"{path}/{VERSION_PREFIX}{nxt}", "errorifexists")
     return nxt

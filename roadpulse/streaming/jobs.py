@@ -33,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from roadpulse.functions import avro, sketches
 from roadpulse.operators import enrichment, fleet, telemetry
 from roadpulse.sinks import results
-from roadpulse.sinks.tables import merge_new_rows, read_existing
+from roadpulse.sinks.tables import merge_new_rows, read_existing, upsert_by_key
 from roadpulse.sources import messages
 
 # The grouped-state function below runs in Python workers, which may not
@@ -247,6 +247,23 @@ def enrich_as_of_batches(spark: SparkSession, changes_path: str, enriched_path:
     return handle
 
 
+def current_state_batches(spark: SparkSession, path: str, key: str = "vehicle_id",
+                          seq: str = "change_id") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each micro-batch of dimension
+    changes into the current-state table at ``path``: one row per ``key``,
+    the change with the largest ``seq`` winning, nulls included.  Each batch
+    writes a new snapshot (:func:`roadpulse.sinks.tables.upsert_by_key`) and
+    readers take the newest complete one, so a re-run batch leaves the
+    content as it was.  The whole state is rewritten per batch, which suits
+    a dimension of up to some millions of keys."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select(*CHANGE_COLUMNS)
+        if changes.isEmpty():
+            return
+        upsert_by_key(spark, changes, path, key, seq)
+    return handle
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_behavior_batches(spark: SparkSession, events_path: str,

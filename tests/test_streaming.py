@@ -11,10 +11,10 @@ import shutil
 from pyspark.sql import functions as F
 
 from roadpulse.functions import avro
-from roadpulse.operators import telemetry, visitors
+from roadpulse.operators import enrichment, telemetry, visitors
 from roadpulse.operators.lateness import arrival_high_water, window_closed
 from roadpulse.plans import behavior_timeliness as B
-from roadpulse.sinks.tables import merge_new_rows
+from roadpulse.sinks.tables import merge_new_rows, read_current
 from roadpulse.sources.topics import read_dump_stream
 from roadpulse.streaming import feed
 from roadpulse.streaming import jobs as S
@@ -324,3 +324,22 @@ def test_behavior_stream_buckets_match_the_bucket_report(spark, sf0001, scratch)
     want = {(r.product_id, r.window_start): r.uv
             for r in B.minute_bucket_revisions(spark, sf0001).collect()}
     assert got == want and got
+
+
+def test_current_state_stream_upserts_latest_change(spark, scratch):
+    # Made-up changes: v1 changes twice (the second clears the owner), v2 once.
+    changes = [[(1, "v1", 1_000, "A", "x"), (2, "v2", 1_000, "B", "y")],
+               [(3, "v1", 2_000, "C", None)]]
+    _files(spark, f"{scratch}/chg", changes, CHG)
+    handle = S.current_state_batches(spark, f"{scratch}/current")
+    q = S.start_batches(_stream(spark, f"{scratch}/chg", CHG), handle, f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    handle(spark.createDataFrame(changes[1], CHG), 1)
+    # A snapshot whose write did not finish is never read.
+    os.makedirs(f"{scratch}/current/version=99")
+    got = sorted((r.vehicle_id, r.change_id, r.model, r.owner)
+                 for r in read_current(spark, f"{scratch}/current").collect())
+    assert got == [("v1", 3, "C", None), ("v2", 2, "B", "y")]
+    batch = enrichment.latest_state(spark.createDataFrame(changes[0] + changes[1], CHG))
+    assert got == sorted((r.vehicle_id, r.change_id, r.model, r.owner) for r in batch.collect())
