@@ -23,8 +23,11 @@ and readers only see runs listed in ``commits``, which a batch writes last.
 A batch already committed is skipped when Spark re-runs it after a failure,
 and the output of an attempt that failed midway is never read, so each
 publication is made exactly once and nothing has to be deleted.  A batch
-reads only the buckets of the last 61 minutes and feed rows of the minutes
-it publishes; Parquet statistics skip the other files.
+filters the buckets to the last 61 minutes and the feed rows to the minutes
+it publishes, so Parquet statistics skip the other row groups; the folders
+themselves accumulate, one per batch, and a long-running job needs the
+folders older than the trailing hour and its lateness compacted or expired
+by the table's owner.
 """
 
 from __future__ import annotations
