@@ -42,6 +42,12 @@ def read_existing(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def merge_new_rows(spark: SparkSession, batch: DataFrame, path: str,
                    keys: Sequence[str]) -> DataFrame:
     """Append the rows of ``batch`` whose ``keys`` are not in the table yet.
@@ -49,6 +55,11 @@ def merge_new_rows(spark: SparkSession, batch: DataFrame, path: str,
     Returns the rows that were appended (computed before the write)."""
     keys = list(keys)
     incoming = batch.dropDuplicates(keys)
+    if not _exists(spark, path):
+        # No table yet: nothing to compare with, and the write cannot change
+        # a table that the same plan reads, so the rows are written directly.
+        write_table(incoming, path, "append")
+        return spark.read.parquet(path)
     existing = read_existing(spark, path, batch.schema).select(*keys)
     fresh = incoming.join(existing, keys, "left_anti")
     # Materialise the difference in the shared checkpoint folder before
