@@ -28,6 +28,14 @@ it publishes, so Parquet statistics skip the other row groups; the folders
 themselves accumulate, one per batch, and a long-running job needs the
 folders older than the trailing hour and its lateness compacted or expired
 by the table's owner.
+
+Copies of a message are removed within a micro-batch.  Spark's Kafka source
+does not deliver a message twice, but a topic that holds copies written by
+a replaying producer delivers them again in later batches, where a copy
+counts as one more revision (the estimate does not change).  Such a stream
+should first be de-duplicated by topic position, for example with
+``withWatermark("kafka_ts", ...)`` and ``dropDuplicatesWithinWatermark``
+on ``kafka_partition, kafka_offset``.
 """
 
 from __future__ import annotations
