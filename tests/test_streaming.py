@@ -343,3 +343,25 @@ def test_current_state_stream_upserts_latest_change(spark, scratch):
     assert got == [("v1", 3, "C", None), ("v2", 2, "B", "y")]
     batch = enrichment.latest_state(spark.createDataFrame(changes[0] + changes[1], CHG))
     assert got == sorted((r.vehicle_id, r.change_id, r.model, r.owner) for r in batch.collect())
+
+
+def test_revision_feed_stream_drops_copies_by_position(spark, scratch):
+    # Made-up clicks; the third micro-batch re-delivers the first click.
+    first = ("p", "u1", 1_000, dt.datetime(2026, 1, 1), 0, 0)
+    batches = [[first], [("p", "u2", 66_000, dt.datetime(2026, 1, 1, 0, 1), 0, 1)], [first],
+               [("zz", "x", SENTINEL_MS, dt.datetime(2026, 1, 2), 0, 2)]]
+    _files(spark, f"{scratch}/clicks", batches, CLICK)
+    results = {}
+    for dedupe in (False, True):
+        stream = _stream(spark, f"{scratch}/clicks", CLICK)
+        if dedupe:
+            stream = (stream.withWatermark("kafka_ts", "1 hour")
+                      .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+        root = f"{scratch}/feed-{dedupe}"
+        q = S.start_batches(stream, feed.trailing_uv_feed_batches(root), f"{scratch}/ck-{dedupe}")
+        q.processAllAvailable()
+        q.stop()
+        results[dedupe] = sorted((r.product_id, r.window_end, r.revision, r.uv_count)
+                                 for r in feed.read_feed(spark, root).collect())
+    assert results[True] == [("p", 60_000, 0, 1), ("p", 120_000, 0, 2)]
+    assert results[False] == [("p", 60_000, 0, 1), ("p", 60_000, 1, 1), ("p", 120_000, 0, 2)]
