@@ -16,6 +16,7 @@ State lives in Parquet tables below the job folder ``root``:
 * ``buckets``: the merged sketch of every bucket a batch changed;
 * ``feed``: the rows published by a batch (``product_id, window_start,
   window_end, uv_count, revision, key, value``);
+* ``late``: the visits a batch dropped, with how far behind they were;
 * ``commits``: one row per finished batch with the high water after it.
 
 Every table is partitioned by ``batch_id`` and ``run`` (one id per attempt),
@@ -79,6 +80,14 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return _committed(spark, root, "feed", FEED).drop("run")
 
 
+def read_late(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed dropped visit: the arrival columns, ``product_id,
+    user_id, ts_ms`` and ``behind_ms`` (high water minus event time)."""
+    runs = read_existing(spark, f"{root}/commits", COMMITS).select("batch_id", "run")
+    return (spark.read.parquet(f"{root}/late")
+            .join(runs, ["batch_id", "run"], "left_semi").drop("run"))
+
+
 def read_buckets(spark: SparkSession, root: str) -> DataFrame:
     """The current sketch of every product minute: ``product_id,
     window_start, window_end, sketch`` from the latest committed version."""
@@ -120,7 +129,14 @@ def trailing_uv_feed_batches(root: str, fire_ms: int = 5_000, allowed_ms: int =
         if hw0 is not None:
             hw = hw.withColumn("high_water", F.greatest("high_water", F.lit(hw0)))
         end = (floor_div("ts_ms", bucket_ms) + 1) * F.lit(bucket_ms)
-        kept = hw.where(~lateness.window_closed("high_water", end, allowed_ms))
+        closed = lateness.window_closed("high_water", end, allowed_ms)
+        kept = hw.where(~closed)
+        # The dropped visits go to the late-data table with how far behind
+        # the stream they arrived.
+        hw.where(closed).select(
+            *arrival, "product_id", "user_id", "ts_ms",
+            (F.col("high_water") - F.col("ts_ms")).alias("behind_ms")) \
+            .write.parquet(f"{root}/late/batch_id={batch_id}/run={run}")
         hw1 = clicks.agg(F.max("ts_ms")).first()[0]
         hw1 = hw0 if hw1 is None else (hw1 if hw0 is None else max(hw0, hw1))
 

@@ -218,6 +218,11 @@ def test_revision_feed_stream_ends_at_the_replayed_values(spark, scratch):
     want = {(r.product_id, r.window_end): r.uv_count
             for r in visitors.trailing_uv(visitors.minute_sketches(kept)).collect()}
     assert {k: v for k, (_, v) in last.items()} == want
+    dropped = hw.where(window_closed("high_water", end, 10_000))
+    late = {(r.kafka_partition, r.kafka_offset): r.behind_ms for r in feed.read_late(spark, root).collect()}
+    assert late == {(r.kafka_partition, r.kafka_offset): r.high_water - r.ts_ms
+                    for r in dropped.collect()}
+    assert late
 
 
 def test_revision_feed_stream_resumes_without_loss_or_repeats(spark, scratch):
