@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import DAY_MS, HOUR_MS
 from roadpulse.operators import visitors
+from roadpulse.session import configured_checkpoint_root, new_checkpoint_path
 from roadpulse.sources.tables import USER_BEHAVIOR, read_table
 
 
@@ -30,16 +31,40 @@ def product_minute_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
     return visitors.with_estimate(behavior_panes(spark, base_dir))
 
 
+def store_minute_sketches(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the product-minute sketch table to ``path``: one row per
+    product and minute (``product_id, window_start, window_end, sketch``),
+    the stored unit that hours and days are built from."""
+    behavior_panes(spark, base_dir).write.parquet(path)
+
+
+def rollup_stored_sketches(spark: SparkSession, path: str, size_ms: int) -> DataFrame:
+    """``product_id, window_start, window_end, uv`` per product and window
+    of ``size_ms``, as unions of the stored minute sketches at ``path``."""
+    panes = spark.read.parquet(path)
+    return visitors.with_estimate(visitors.rollup_sketches(panes, size_ms), "uv").drop("sketch")
+
+
+def _stored_rollup(spark: SparkSession, base_dir: str, size_ms: int) -> DataFrame:
+    # The minute sketches are stored once below the shared checkpoint folder
+    # and the windows are built from the stored table; without that folder
+    # they are built from the sketches of the same plan.
+    if configured_checkpoint_root(spark) is None:
+        return visitors.with_estimate(
+            visitors.rollup_sketches(behavior_panes(spark, base_dir), size_ms), "uv").drop("sketch")
+    path = new_checkpoint_path(spark, "minute-sketches")
+    store_minute_sketches(spark, base_dir, path)
+    return rollup_stored_sketches(spark, path, size_ms)
+
+
 def product_hourly_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct users per product and clock hour, as unions of minute sketches."""
-    hours = visitors.rollup_sketches(behavior_panes(spark, base_dir), HOUR_MS)
-    return visitors.with_estimate(hours, "uv").drop("sketch")
+    """Distinct users per product and clock hour, as unions of stored minute sketches."""
+    return _stored_rollup(spark, base_dir, HOUR_MS)
 
 
 def product_daily_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct users per product and UTC day, as unions of minute sketches."""
-    days = visitors.rollup_sketches(behavior_panes(spark, base_dir), DAY_MS)
-    return visitors.with_estimate(days, "uv").select(
+    """Distinct users per product and UTC day, as unions of stored minute sketches."""
+    return _stored_rollup(spark, base_dir, DAY_MS).select(
         "product_id", F.col("window_start").alias("day_start"), "uv")
 
 

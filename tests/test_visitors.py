@@ -84,3 +84,15 @@ def test_minute_sketches_merge(spark, sf001):
     want = duck(sf001, """SELECT count(DISTINCT user_id) AS n FROM user_behavior
         WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND ts_ms IS NOT NULL""").n[0]
     assert abs(merged - want) <= max(1, 0.025 * want)
+
+
+def test_hours_from_stored_sketches_equal_hours_in_the_plan(spark, sf001, scratch):
+    from roadpulse.plans import visitor_reports as VR
+    VR.store_minute_sketches(spark, sf001, f"{scratch}/panes")
+    stored = {(r.product_id, r.window_start): r.uv
+              for r in VR.rollup_stored_sketches(spark, f"{scratch}/panes", 3_600_000).collect()}
+    job = {(r.product_id, r.window_start): r.uv for r in VR.product_hourly_uv(spark, sf001).collect()}
+    panes = visitors.minute_sketches(VR.behavior_visits(spark, sf001))
+    in_plan = {(r.product_id, r.window_start): r.uv_estimate for r in
+               visitors.with_estimate(visitors.rollup_sketches(panes, 3_600_000)).collect()}
+    assert stored == job == in_plan and stored
