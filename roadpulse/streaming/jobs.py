@@ -280,6 +280,17 @@ def ingest_behavior_batches(spark: SparkSession, events_path: str,
     return handle
 
 
+def ingest_click_batches(spark: SparkSession, clicks_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that parses each micro-batch of click
+    messages (failing the query on a malformed one) and merges the clicks
+    into the clicks table keyed by topic position, so copies and re-run
+    batches add nothing."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        clicks = messages.parse_clicks(batch.select("kafka_partition", "kafka_offset", "value"))
+        merge_new_rows(spark, clicks, clicks_path, ["kafka_partition", "kafka_offset"])
+    return handle
+
+
 def start(result: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
           fmt: str = "parquet", trigger: dict | None = None,
           query_name: str | None = None) -> StreamingQuery:

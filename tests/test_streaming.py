@@ -14,6 +14,7 @@ from roadpulse.functions import avro
 from roadpulse.operators import enrichment, telemetry, visitors
 from roadpulse.operators.lateness import arrival_high_water, window_closed
 from roadpulse.plans import behavior_timeliness as B
+from roadpulse.plans import topic_jobs
 from roadpulse.sinks.tables import merge_new_rows, read_current
 from roadpulse.sources.topics import read_dump_stream
 from roadpulse.streaming import feed
@@ -370,3 +371,26 @@ def test_revision_feed_stream_drops_copies_by_position(spark, scratch):
                                  for r in feed.read_feed(spark, root).collect())
     assert results[True] == [("p", 60_000, 0, 1), ("p", 120_000, 0, 2)]
     assert results[False] == [("p", 60_000, 0, 1), ("p", 60_000, 1, 1), ("p", 120_000, 0, 2)]
+
+
+def test_click_ingest_stream_resumes_and_drops_copies(spark, sf0001, scratch):
+    raw = spark.read.parquet(f"{sf0001}/click_messages.parquet")
+    rows = sorted(raw.collect(), key=lambda r: (r.kafka_partition, r.kafka_offset))
+    half = len(rows) // 2
+    src, out, ck = f"{scratch}/topic", f"{scratch}/clicks", f"{scratch}/ck"
+    os.makedirs(src)
+    # The second file repeats the last rows of the first, as a replay would.
+    for i, part in enumerate([rows[:half], rows[half - 20:]]):
+        spark.createDataFrame(part, raw.schema).coalesce(1).write.parquet(f"{src}-tmp{i}")
+        shutil.copy(glob.glob(f"{src}-tmp{i}/*.parquet")[0], f"{src}/part-{i:05d}.parquet")
+        q = S.start_batches(read_dump_stream(spark, src, raw.schema, 1),
+                            S.ingest_click_batches(spark, out), ck)
+        q.processAllAvailable()
+        q.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(out)
+                 .select("kafka_partition", "kafka_offset", "user_id", "product_id", "event_time_ms")
+                 .collect())
+    want = sorted(tuple(r) for r in topic_jobs.ingest_click_messages(spark, sf0001)
+                  .select("kafka_partition", "kafka_offset", "user_id", "product_id", "event_time_ms")
+                  .collect())
+    assert got == want and got
