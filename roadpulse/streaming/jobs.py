@@ -280,17 +280,41 @@ def ingest_behavior_batches(spark: SparkSession, events_path: str,
     return handle
 
 
-def ingest_click_batches(spark: SparkSession, clicks_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that parses each micro-batch of click
-    messages (failing the query on a malformed one) and merges the clicks
-    into the clicks table keyed by topic position, so copies and re-run
-    batches add nothing."""
+POSITION = ["kafka_partition", "kafka_offset"]
+
+
+def ingest_batches(spark: SparkSession, parse: Callable[[DataFrame], DataFrame],
+                   path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that parses each micro-batch of topic
+    messages with ``parse`` (which fails the query on a bad message) and
+    merges the rows into the table at ``path`` keyed by topic position, so
+    copies and re-run batches add nothing."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clicks = messages.parse_clicks(batch.select("kafka_partition", "kafka_offset", "value"))
-        merge_new_rows(spark, clicks, clicks_path, ["kafka_partition", "kafka_offset"])
+        merge_new_rows(spark, parse(batch.select(*POSITION, "value")), path, POSITION)
     return handle
 
 
+def decoded_frames(frames: DataFrame) -> DataFrame:
+    """Telemetry rows of bare Avro frames, with their topic position."""
+    return (frames.select(*POSITION, avro.decode_telemetry("value").alias("t"))
+            .select(*POSITION, "t.*"))
+
+
+def ingest_click_batches(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
+    """Clicks from UTF-8 JSON messages into the clicks table."""
+    return ingest_batches(spark, messages.parse_clicks, path)
+
+
+def ingest_car_batches(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
+    """Car readings from JSON messages into the car readings table."""
+    return ingest_batches(spark, messages.parse_cars, path)
+
+
+def ingest_telemetry_batches(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
+    """Telemetry rows from bare Avro frames into the telemetry table."""
+    return ingest_batches(spark, decoded_frames, path)
+
+
 def start(result: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
           fmt: str = "parquet", trigger: dict | None = None,
           query_name: str | None = None) -> StreamingQuery:

@@ -8,6 +8,8 @@ import os
 import random
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from roadpulse.functions import avro
@@ -394,3 +396,26 @@ def test_click_ingest_stream_resumes_and_drops_copies(spark, sf0001, scratch):
                   .select("kafka_partition", "kafka_offset", "user_id", "product_id", "event_time_ms")
                   .collect())
     assert got == want and got
+
+
+@pytest.mark.parametrize("table,handler,batch_job", [
+    ("telemetry_frames", S.ingest_telemetry_batches, topic_jobs.decode_telemetry_frames),
+    ("car_messages", S.ingest_car_batches, topic_jobs.ingest_car_messages)])
+def test_topic_ingest_streams_resume_and_drop_copies(spark, sf0001, scratch, table, handler,
+                                                     batch_job):
+    raw = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    rows = sorted(raw.collect(), key=lambda r: (r.kafka_partition, r.kafka_offset))
+    half = len(rows) // 2
+    src, out, ck = f"{scratch}/topic", f"{scratch}/rows", f"{scratch}/ck"
+    os.makedirs(src)
+    for i, part in enumerate([rows[:half], rows[half - 20:]]):
+        spark.createDataFrame(part, raw.schema).coalesce(1).write.parquet(f"{src}-tmp{i}")
+        shutil.copy(glob.glob(f"{src}-tmp{i}/*.parquet")[0], f"{src}/part-{i:05d}.parquet")
+        q = S.start_batches(read_dump_stream(spark, src, raw.schema, 1), handler(spark, out), ck)
+        q.processAllAvailable()
+        q.stop()
+    want_df = batch_job(spark, sf0001)
+    cols = want_df.columns
+    got = sorted(repr(tuple(r)) for r in spark.read.parquet(out).select(*cols).collect())
+    want = sorted(repr(tuple(r)) for r in want_df.collect())
+    assert got == want and got
