@@ -101,3 +101,8 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of all documents in sequences of 8,192 characters."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "source", "text")
     return pack(docs, F.length(F.coalesce("text", F.lit(""))), content_cluster())
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """The documents as packed sequences of 8,192 characters."""
+    return sequences(docs, pack(docs, F.length(F.coalesce("text", F.lit(""))), content_cluster()))

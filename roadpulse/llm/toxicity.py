@@ -10,12 +10,13 @@ labelled rows, drawn by a hash of the id; more add little to so sparse a model."
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType
 
 from roadpulse.llm.words import chunks, hash_words, mix
 
@@ -87,25 +88,26 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return model["at"].to_numpy(np.int64), model["weight"].to_numpy(float)
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``doc_id, score`` for every row: 0 to 1, higher where label 1 is likelier.
+def scorer(spark: SparkSession, model: tuple[np.ndarray, np.ndarray]) -> Callable[[str], Column]:
+    """A column function from a text to its score: 0 to 1, higher where label 1
+    is likelier.  A null or empty text has no features; its score is the model's
+    bias."""
+    shared = spark.sparkContext.broadcast(model)
 
-    A null or empty text has no features; its score is the model's bias."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(DoubleType())
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(BIAS + 1)
         weights[shared.value[0]] = shared.value[1]
-        for batch in batches:
-            sums = np.full(batch.num_rows, weights[BIAS])
-            for first, data, offsets in chunks(batch.column(1)):
+        for column in texts:
+            sums = np.full(len(column), weights[BIAS])
+            for first, data, offsets in chunks(column):
                 text, at = features(data, offsets)
                 held = np.flatnonzero(weights[at])
                 once = np.unique(text[held] * (BIAS + 1) + at[held])
                 sums[first:first + len(offsets) - 1] += np.bincount(once // (BIAS + 1), weights[once % (BIAS + 1)], len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))], names=["doc_id", "score"])
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return score
 
 
 def held_out(doc_id: str) -> Column:
@@ -121,11 +123,10 @@ def learned(spark: SparkSession, docs: DataFrame, base_dir: str) -> tuple[np.nda
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of all documents; ``predicted`` is 1 from a score of 0.3 on."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    scored = score(docs, learned(spark, docs, base_dir))
+    scored = docs.withColumn("score", scorer(spark, learned(spark, docs, base_dir))("text"))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that score below the threshold."""
-    kept = score(docs, learned(spark, docs, base_dir)).where(F.col("score") < THRESHOLD).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.where(scorer(spark, learned(spark, docs, base_dir))("text") < THRESHOLD)
