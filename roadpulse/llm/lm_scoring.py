@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -35,8 +34,8 @@ COMMON = 50_000
 SWEEPS, AVERAGED = 3, 2
 STRENGTH = 10.0
 ONE_BY_ONE = 24
-HELD_TOKENS = 4_000_000
-TASK_TOKENS = 10_000_000
+HELD_TOKENS = 2_000_000
+TASK_TOKENS = 4_000_000
 WORD = np.uint64((1 << 64) - CONTEXTS)
 COUNTS = "word long, total long, codes array<long>, counts array<long>"
 
@@ -214,13 +213,15 @@ def fit(words: DataFrame) -> tuple[DataFrame, Totals]:
 class Lookup:
     """Log-probabilities and counts of the tokens whose words are in a part of the model."""
 
-    def __init__(self, part: pd.DataFrame, totals: Totals):
-        part = part.assign(word=part["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-        self.words, self.totals = part["word"].to_numpy(np.uint64), part["total"].to_numpy(np.int64)
-        self.parent = part["p"].to_numpy(float)
-        codes = np.concatenate([*part["codes"], np.zeros(0, np.int64)]).astype(np.int64).view(np.uint64)
+    def __init__(self, part: pa.Table, totals: Totals):
+        column = lambda name: part.column(name).combine_chunks()
+        words = column("word").to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        self.words, self.parent = words[order], column("p").to_numpy()[order]
+        self.counts = column("total").to_numpy()[order]
+        codes = column("codes").flatten().to_numpy().view(np.uint64)
         order = np.argsort(codes)
-        self.codes, self.given = codes[order], np.concatenate([*part["ps"], np.zeros(0)])[order]
+        self.codes, self.given = codes[order], column("ps").flatten().to_numpy()[order]
         sweeps = range(len(totals.tables))[-AVERAGED:]
         self.spare = np.log10(np.mean([totals.spare(s) for s in sweeps], axis=0))
         self.unknown = np.log10(np.mean([totals.spare_parent(s) for s in sweeps]) / (totals.vocabulary + 1))
@@ -238,7 +239,7 @@ class Lookup:
         spare = self.spare[(codes & np.uint64(CONTEXTS - 1)).astype(np.int64)]
         if not len(self.words):
             return np.zeros(len(codes), np.int64), np.full(len(codes), -np.log10(self.all)), spare + self.unknown
-        counts = np.where(known, self.totals[at], 0)
+        counts = np.where(known, self.counts[at], 0)
         pair = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         score = np.where(self.codes[pair] == codes, self.given[pair], spare + np.where(known, self.parent[at], self.unknown))
         return counts, np.log10((counts + 1) / self.all), score
@@ -249,7 +250,7 @@ def score_texts(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
 
     A null or empty text is its end alone.  Repeated ids are scored each."""
     least = totals.customers.sum() / COMMON
-    common = model.where(F.col("total") >= least).toPandas()  # COMMON words at most, with CONTEXTS codes each
+    common = model.where(F.col("total") >= least).toArrow()  # COMMON words at most, with CONTEXTS codes each
     shared = docs.sparkSession.sparkContext.broadcast(Lookup(common, totals))
     sums = ["n_tokens", "n_known", "base_score", "score"]
 
@@ -273,16 +274,19 @@ def score_texts(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
     begun = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         begin, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rest array<long>"), "lm-begun")
 
-    def finish(tokens: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-        counts, base, score = Lookup(part, totals).score(tokens["code"].to_numpy(np.int64).view(np.uint64))
-        out = pd.DataFrame({"row": tokens["row"], "n_tokens": 0, "n_known": (counts > 0).astype(np.int64), "base_score": base, "score": score})
-        return out.groupby("row", as_index=False).sum()
+    def finish(tokens: pa.Table, part: pa.Table) -> pa.Table:
+        codes = tokens.column("code").combine_chunks().to_numpy().view(np.uint64)
+        counts, base, score = Lookup(part, totals).score(codes)
+        rows, at = np.unique(tokens.column("row").combine_chunks().to_numpy(), return_inverse=True)
+        n = len(rows)
+        return pa.table({"row": rows, "n_tokens": np.zeros(n, np.int64), "n_known": np.bincount(at[counts > 0], minlength=n),
+                         "base_score": np.bincount(at, base, n), "score": np.bincount(at, score, n)})
 
     parts = max(1, int(totals.customers.sum() // TASK_TOKENS))
     place = lambda code: F.pmod(F.xxhash64(F.shiftright(code, CONTEXT_BITS)), F.lit(parts)).alias("part")
     tokens = begun.select("row", F.explode("rest").alias("code")).select("row", "code", place("code"))
     rare = model.where(F.col("total") < least).select("*", place("word"))
-    late = tokens.groupBy("part").cogroup(rare.groupBy("part")).applyInPandas(finish, "row long, n_tokens long, n_known long, base_score double, score double")
+    late = tokens.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(finish, "row long, n_tokens long, n_known long, base_score double, score double")
     both = begun.select("row", "doc_id", *sums).unionByName(late.withColumn("doc_id", F.lit(None).cast("long")))
     return both.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in sums]).drop("row")
 
