@@ -36,6 +36,7 @@ STRENGTH = 10.0
 ONE_BY_ONE = 24
 HELD_TOKENS = 2_000_000
 TASK_TOKENS = 4_000_000
+BLOCK_BITS = 12
 WORD = np.uint64((1 << 64) - CONTEXTS)
 COUNTS = "word long, total long, codes array<long>, counts array<long>"
 
@@ -252,7 +253,7 @@ def score_texts(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
     least = totals.customers.sum() / COMMON
     common = model.where(F.col("total") >= least).toArrow()  # COMMON words at most, with CONTEXTS codes each
     shared = docs.sparkSession.sparkContext.broadcast(Lookup(common, totals))
-    sums = ["n_tokens", "n_known", "base_score", "score"]
+    sums_of = ["n_tokens", "n_known", "base_score", "score"]
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -269,26 +270,36 @@ def score_texts(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
                     [batch.column(0).slice(first, n), batch.column(1).slice(first, n), pa.array(np.bincount(text, minlength=n)),
                      pa.array(np.bincount(own, minlength=n)), pa.array(np.bincount(own, base, n)), pa.array(np.bincount(own, score, n)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[rest].view(np.int64)))],
-                    names=["row", "doc_id", *sums, "rest"])
+                    names=["row", "doc_id", *sums_of, "rest"])
 
     begun = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         begin, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rest array<long>"), "lm-begun")
 
     def finish(tokens: pa.Table, part: pa.Table) -> pa.Table:
+        """Sums by text, as one row of lists for each block of texts."""
         codes = tokens.column("code").combine_chunks().to_numpy().view(np.uint64)
         counts, base, score = Lookup(part, totals).score(codes)
         rows, at = np.unique(tokens.column("row").combine_chunks().to_numpy(), return_inverse=True)
-        n = len(rows)
-        return pa.table({"row": rows, "n_tokens": np.zeros(n, np.int64), "n_known": np.bincount(at[counts > 0], minlength=n),
-                         "base_score": np.bincount(at, base, n), "score": np.bincount(at, score, n)})
+        n, blocks = len(rows), rows >> BLOCK_BITS
+        cuts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if n else np.zeros(0, np.int64)
+        ends = pa.array(np.append(cuts, n).astype(np.int32))
+        lists = [rows, np.bincount(at[counts > 0], minlength=n).astype(float), np.bincount(at, base, n), np.bincount(at, score, n)]
+        return pa.Table.from_arrays([pa.array(blocks[cuts]), *[pa.ListArray.from_arrays(ends, pa.array(x)) for x in lists]], names=["block", "rows", "known", "base", "scores"])
+
+    def add(own: pa.Table, late: pa.Table) -> pa.Table:
+        order = np.argsort(rows := own.column("row").combine_chunks().to_numpy())
+        lists = {c: late.column(c).combine_chunks().flatten().to_numpy() for c in ("rows", "known", "base", "scores")}
+        at = order[np.searchsorted(rows, lists["rows"], sorter=order)]
+        sums = [own.column(c).combine_chunks().to_numpy() + np.bincount(at, lists[x], len(rows)) for c, x in (("n_known", "known"), ("base_score", "base"), ("score", "scores"))]
+        return pa.Table.from_arrays([own.column("doc_id").combine_chunks(), own.column("n_tokens").combine_chunks(), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], names=["doc_id", *sums_of])
 
     parts = max(1, int(totals.customers.sum() // TASK_TOKENS))
     place = lambda code: F.pmod(F.xxhash64(F.shiftright(code, CONTEXT_BITS)), F.lit(parts)).alias("part")
     tokens = begun.select("row", F.explode("rest").alias("code")).select("row", "code", place("code"))
     rare = model.where(F.col("total") < least).select("*", place("word"))
-    late = tokens.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(finish, "row long, n_tokens long, n_known long, base_score double, score double")
-    both = begun.select("row", "doc_id", *sums).unionByName(late.withColumn("doc_id", F.lit(None).cast("long")))
-    return both.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in sums]).drop("row")
+    late = tokens.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(finish, "block long, rows array<long>, known array<double>, base array<double>, scores array<double>")
+    own = begun.select(F.shiftright("row", BLOCK_BITS).alias("block"), "row", "doc_id", *sums_of)
+    return own.groupBy("block").cogroup(late.groupBy("block")).applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def held_out() -> Column:
