@@ -19,12 +19,13 @@ no comparison between blocks; the few others are taken to every block."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BooleanType
 
 from roadpulse.llm.components import components
 from roadpulse.llm.tables import stored
@@ -155,41 +156,97 @@ def _link_cells(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.concat(out)
 
 
-def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, keys``; of copies in one task, one has keys."""
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([mix(mix(s + np.uint64(5)).sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], np.uint64)
+
+
+def _describe(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id, n_shingles, set_id`` for every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, seen = SizeLevels(percent), set()
         for batch in batches:
             for first, data, offsets in chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, n)
-                ids = np.array([mix(mix(s + np.uint64(5)).sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], np.uint64)
-                keys = []
-                for own, i in zip(sets, ids.tolist()):
-                    keys.append(group_keys(own, levels) if len(own) and i not in seen else own[:0])
-                    seen.add(i)
-                ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids.view(np.int64)), lists],
-                    names=["doc_id", "n_shingles", "set_id", "keys"])
+                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets).view(np.int64))],
+                    names=["doc_id", "n_shingles", "set_id"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def _sets_of(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
-    """``doc_id, shingles`` of the chosen documents, and of some others: a bitmap
-    of fixed size tells the tasks which ids may be meant."""
+def _meetings(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """``cell, set_id``: each set with the smallest one that has a key in common.
+
+    Keys outnumber documents by far, so they travel packed: one row for all keys
+    of a bucket in a batch, 8 bytes each, of which two point into the row's list
+    of sets.  Of copies in one task, one has keys."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, seen = SizeLevels(percent), set()
+        keys: list[np.ndarray] = []
+        ids: list[int] = []
+
+        def flush() -> pa.RecordBatch:
+            owner = np.repeat(np.arange(len(keys), dtype=np.uint64), [len(k) for k in keys])
+            found = np.concatenate(keys)
+            place = (found % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            packed, place = (found[order] & np.uint64(0xFFFFFFFFFFFF0000)) | owner[order], place[order]
+            names = np.array(ids, np.uint64)
+            rows = []
+            for part in np.split(packed, np.flatnonzero(place[1:] != place[:-1]) + 1):
+                own, at = np.unique(part & np.uint64(0xFFFF), return_inverse=True)
+                rows.append(((part & np.uint64(0xFFFFFFFFFFFF0000) | at.astype(np.uint64)).tobytes(), names[own.astype(np.int64)].tobytes()))
+            keys.clear(), ids.clear()
+            return pa.RecordBatch.from_arrays([pa.array(np.unique(place)), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())], names=["bucket", "keys", "sets"])
+
+        for batch in batches:
+            for _, data, offsets in chunks(batch.column(1)):
+                sets = shingle_sets(data, offsets, n)
+                for own, i in zip(sets, _set_ids(sets).tolist()):
+                    if len(own) and i not in seen:
+                        seen.add(i), ids.append(i), keys.append(group_keys(own, levels))
+                        if len(ids) == 1 << 16:
+                            yield flush()
+            if ids:
+                yield flush()
+
+    def meet(rows: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
+        sets = [np.frombuffer(i, np.int64)[(k & np.uint64(0xFFFF)).astype(np.int64)] for k, i in zip(keys, rows.column("sets").to_pylist())]
+        key, own = np.concatenate(keys) >> np.uint64(16), np.concatenate(sets)
+        order = np.lexsort((own, key))
+        key, own = key[order], own[order]
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        cell = np.repeat(own[starts], np.diff(np.append(starts, len(key))))
+        met = np.unique(np.stack([cell, own])[:, cell != own], axis=1)
+        return pa.table({"cell": met[0], "set_id": met[1]})
+
+    packed = docs.select("doc_id", "text").mapInArrow(pack, "bucket long, keys binary, sets binary")
+    met = packed.groupBy("bucket").applyInArrow(meet, "cell long, set_id long").distinct()
+    return met.union(met.select("cell", F.col("cell").alias("set_id"))).distinct()
+
+
+def maybe_among(ids: DataFrame) -> Callable[[str], Column]:
+    """A column function that is true for every doc_id in ``ids``, and for some
+    others: ids are looked up in a bitmap of fixed size."""
     slot = F.pmod("doc_id", F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count from 1
-    parts = (chosen.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, held in parts:
         bits[(part - 1) * 4096:part * 4096] = np.frombuffer(held, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf(BooleanType())
+    def among(column: pa.Array) -> pa.Array:
+        at = column.fill_null(0).to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
+    return among
+
+
+def _sets_of(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id, shingles`` of all given documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(0).to_numpy(zero_copy_only=False) % FILTER_BITS
-            batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             for first, data, offsets in chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, n)
                 ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
@@ -197,7 +254,7 @@ def _sets_of(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
                     [batch.column(0).slice(first, len(sets)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
                     names=["doc_id", "shingles"])
 
-    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
 def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
@@ -206,10 +263,9 @@ def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFra
     ``docs`` has unique ids in doc_id, and text.  The component is the smallest
     doc_id that links reach.  Null and empty texts, and those without words, have
     no n-grams and are linked with nothing.  Sets are told apart by 64-bit hashes."""
-    facts = stored(_describe(docs, n, percent), "ngram-sets")
-    keys = facts.select(F.explode("keys").alias("key"), "set_id").repartition("key")
-    bounds = keys.groupBy("key").agg(F.min("set_id").alias("cell"), F.max("set_id").alias("_last")).where("cell <> _last").drop("_last")
-    met = keys.join(bounds, "key").select("cell", "set_id").distinct()
+    facts = stored(_describe(docs, n), "ngram-sets")
+    buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES
+    met = _meetings(docs, n, percent, buckets)
     first = facts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     met = stored(met.join(first, "set_id"), "ngram-cells")
 
@@ -218,14 +274,17 @@ def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFra
     places = met.join(blocks, "cell").withColumn("block", F.when(F.col("set_id") != F.col("cell"), F.pmod(F.xxhash64("set_id"), "blocks")))
     # The cell's own set stands in every block.
     places = places.withColumn("block", F.explode(F.when(F.col("block").isNotNull(), F.array("block")).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    members = stored(places.join(_sets_of(docs, met.select("doc_id"), n), "doc_id").select("cell", "blocks", "block", "set_id", "shingles"), "ngram-members")
+
+    def with_sets(places: DataFrame) -> DataFrame:
+        meant = docs.where(maybe_among(places.select("doc_id"))("doc_id"))
+        return places.join(_sets_of(meant, n), "doc_id").select("cell", "blocks", "block", "set_id", "shingles")
 
     def linked(rows: DataFrame) -> DataFrame:
         return (rows.groupBy(F.pmod(F.xxhash64("cell", "block"), tasks).alias("task"))
                 .applyInPandas(lambda part: _link_cells(part, percent), "cell long, block long, a long, b long"))
 
-    inside = stored(linked(members), "ngram-links")
-    wide = members.where("blocks > 1")
+    inside = stored(linked(with_sets(places)), "ngram-links")
+    wide = stored(with_sets(places.where("blocks > 1")), "ngram-wide-cells")
     loose = wide.join(inside.where("b <> cell").select("cell", "block", F.col("a").alias("set_id")), ["cell", "block", "set_id"], "left_semi")
     guests = loose.withColumn("home", F.col("block")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block <> home").drop("home")
     visited = wide.join(guests.select("cell", "block").distinct(), ["cell", "block"], "left_semi")
@@ -246,5 +305,7 @@ def join_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_one(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates:
     five-word sequences, a similarity of 0.8 or more."""
-    kept = join_similar(docs, n=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    dropped = stored(join_similar(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id"), "near-duplicates")
+    maybe = maybe_among(dropped)("doc_id")
+    # Only the texts that may go cross the network.
+    return docs.where(~maybe).union(docs.where(maybe).join(dropped, "doc_id", "left_anti").select(*docs.columns))
