@@ -33,11 +33,12 @@ from roadpulse.llm.words import chunks, hash_words, mix
 
 PERCENT = 85
 N = 4
-DIMENSIONS = 64
+DIMENSIONS = 256
 FANOUT = 16
 SEEDS = 3
 BLOCK_SHINGLES = 1_000_000
 TASK_SHINGLES = 4_000_000
+BLOCK_SETS = 10_000
 FILTER_BITS = 1 << 25
 _WEIGHTS = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0x2545F4914F6CDD1D, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -129,10 +130,15 @@ class CountTree:
         return self.order[at]
 
 
+def count_point(own: np.ndarray) -> np.ndarray:
+    """A set's numbers of n-grams by hash group."""
+    return np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=DIMENSIONS).astype(np.int32)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first of those that links join it to, directly or not."""
     sizes = np.array([len(s) for s in sets])
-    points = np.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=DIMENSIONS) for s in sets])
+    points = np.array([count_point(s) for s in sets])
     tree, group = CountTree(points, sizes), np.arange(len(sets))
     for k, own in enumerate(sets):
         near = tree.search(points[k], sizes[k], percent)
@@ -161,16 +167,16 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id`` for every document."""
+    """``doc_id, n_shingles, set_id, point`` for every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, n)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets).view(np.int64))],
-                    names=["doc_id", "n_shingles", "set_id"])
+                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets).view(np.int64)), pa.array([count_point(s).tobytes() for s in sets], pa.binary())],
+                    names=["doc_id", "n_shingles", "set_id", "point"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, point binary")
 
 
 def _meetings(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
@@ -257,18 +263,34 @@ def _sets_of(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
-def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+def _search_cells(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The sets of whole cells that have a candidate in their cell."""
+    kept = []
+    for _, part in rows.groupby("cell", sort=False):
+        points = np.frombuffer(b"".join(part["point"]), np.int32).reshape(len(part), DIMENSIONS)
+        sizes = part["size"].to_numpy()
+        tree = CountTree(points, sizes)
+        kept.append(part[[len(tree.search(p, s, percent)) > 1 for p, s in zip(points, sizes)]])  # each finds itself
+    return pd.concat(kept)[["cell", "set_id", "doc_id", "size"]]
+
+
+def _candidates(met: DataFrame, percent: int) -> DataFrame:
+    """``met`` without the sets that the R-tree of their cell's points rules out.
+
+    Many sets meet by a passage that they share, so this saves most of the
+    reading to come.  Cells too large for one task stay whole."""
+    sizes = met.groupBy("cell").agg(F.count(F.lit(1)).alias("sets"))
+    tasks = F.greatest(F.lit(1), F.ceil(sizes.agg(F.sum("sets").alias("n")).scalar() / BLOCK_SETS))
+    sized = met.join(sizes, "cell")
+    searched = (sized.where(F.col("sets") <= BLOCK_SETS).groupBy(F.pmod(F.xxhash64("cell"), tasks).alias("task"))
+                .applyInPandas(lambda part: _search_cells(part, percent), "cell long, set_id long, doc_id long, size long"))
+    found = searched.union(sized.where(F.col("sets") > BLOCK_SETS).select("cell", "set_id", "doc_id", "size"))
+    return stored(found, "ngram-candidates")
 
-    ``docs`` has unique ids in doc_id, and text.  The component is the smallest
-    doc_id that links reach.  Null and empty texts, and those without words, have
-    no n-grams and are linked with nothing.  Sets are told apart by 64-bit hashes."""
-    facts = stored(_describe(docs, n), "ngram-sets")
-    buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES
-    met = _meetings(docs, n, percent, buckets)
-    first = facts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    met = stored(met.join(first, "set_id"), "ngram-cells")
 
+def _links(docs: DataFrame, met: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that tie together all similar sets of every cell in ``met``
+    (``cell, set_id, doc_id, size``)."""
     blocks = met.groupBy("cell").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     tasks = F.greatest(F.lit(1), F.ceil(met.agg(F.sum("size").alias("n")).scalar() / TASK_SHINGLES))
     places = met.join(blocks, "cell").withColumn("block", F.when(F.col("set_id") != F.col("cell"), F.pmod(F.xxhash64("set_id"), "blocks")))
@@ -288,9 +310,31 @@ def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFra
     loose = wide.join(inside.where("b <> cell").select("cell", "block", F.col("a").alias("set_id")), ["cell", "block", "set_id"], "left_semi")
     guests = loose.withColumn("home", F.col("block")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("block <> home").drop("home")
     visited = wide.join(guests.select("cell", "block").distinct(), ["cell", "block"], "left_semi")
-    between = linked(visited.unionByName(guests))
+    return inside.select("a", "b").union(linked(visited.unionByName(guests)).select("a", "b")).where("a <> b")
+
+
+def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    ``docs`` has unique ids in doc_id, and text.  The component is the smallest
+    doc_id that links reach.  Null and empty texts, and those without words, have
+    no n-grams and are linked with nothing.  Sets are told apart by 64-bit hashes.
+
+    Large groups of near-copies meet in many cells.  So each set is first linked
+    in one cell, and then only cells that still hold unconnected sets are searched."""
+    facts = stored(_describe(docs, n), "ngram-sets")
+    buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES
+    first = facts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("point").alias("point"))
+    met = _candidates(stored(_meetings(docs, n, percent, buckets).join(first, "set_id"), "ngram-cells"), percent)
+
+    own_cell = met.groupBy("set_id").agg(F.min("cell").alias("cell")).select("cell", "set_id")
+    start = own_cell.union(own_cell.select("cell", F.col("cell").alias("set_id"))).distinct()
+    links = stored(_links(docs, met.join(start, ["cell", "set_id"], "left_semi"), n, percent), "ngram-first-links")
+    named = met.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    open_cells = named.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("cell")
+    rest = stored(met.join(open_cells, "cell", "left_semi"), "ngram-open-cells")
+    roots = components(links.union(_links(docs, rest, n, percent)))
 
-    roots = components(inside.select("a", "b").union(between.select("a", "b")))
     named = facts.join(roots, facts["set_id"] == roots["node"], "left").select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     smallest = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "root", "left").select(
