@@ -18,10 +18,8 @@ steps, the classic parallel prefix scan expressed with DataFrames:
 3. the carried value is joined back on ``(key, block)`` and combined with
    the in-block value.
 
-The input rows are written once to the shared checkpoint folder (see
-:func:`roadpulse.session.materialize`), so both reads of them cost a Parquet
-scan of the columns each needs.  Block tables hold one row per key and
-active block, so they grow with the time span, not with the number of rows.  Adaptive execution broadcasts them
+Block tables hold one row per key and active block, so they grow with the time
+span, not with the number of rows.  Adaptive execution broadcasts them
 when they are small and sort-merge joins them otherwise; the row side is
 already partitioned by ``(key, block)`` for step 1, so it is not shuffled
 again.
@@ -35,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import floor_div
-from roadpulse.session import materialize
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
@@ -67,10 +64,9 @@ def prefix_aggregate(df: DataFrame, value: str | Column, order_by: Sequence[str]
     agg = _AGGS[how]
     keys = list(keys)
     val = F.col(value) if isinstance(value, str) else value
-    # The rows are read twice (block totals, then the result); they are
-    # written once to the shared checkpoint folder so the source is scanned
-    # and parsed once.
-    base = materialize(df.withColumn("_blk", block_of).withColumn("_val", val), "prefix-scan")
+    # Read twice: for the block totals, of which the scan takes only the
+    # columns they need, and for the result.
+    base = df.withColumn("_blk", block_of).withColumn("_val", val)
 
     if following:
         own = (0 if inclusive else 1, Window.unboundedFollowing)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions import sketches
 from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, floor_div, window_start
 from roadpulse.operators.coverage import coverage_at, coverage_segments
-from roadpulse.session import materialize
 
 
 def valid_visits(events: DataFrame, user: str = "user_id", product: str = "product_id",
@@ -122,12 +121,7 @@ def trailing_uv_revisions(visits: DataFrame, arrival: list[str], high_water: str
     hw = F.col(high_water)
     dropped = F.coalesce(end + F.lit(allowed_ms) <= hw, F.lit(False))
     late = F.coalesce(end + F.lit(fire_ms) <= hw, F.lit(False))
-    # Read by five branches (panes, revisions, candidates, the visits already
-    # seen, the running counts), each of which would recompute the
-    # high-water scan: written once whatever its size.
-    kept = materialize(visits.where(~dropped)
-                       .select("product_id", "user_id", b.alias("_b"), late.alias("_rev"),
-                               *arrival), "trailing-revisions", min_bytes=0)
+    kept = visits.where(~dropped).select("product_id", "user_id", b.alias("_b"), late.alias("_rev"), *arrival)
 
     # One row per product and bucket: the full sketch, the sketch of the
     # on-time visits, and whether the bucket had on-time visits at all.
@@ -280,8 +274,7 @@ def trailing_uv_exact(visits: DataFrame, product: str = "product_id", user: str
     bucket ``k`` covers ``M`` from ``k`` to ``k + n - 1``.  The active buckets
     are probed on the sweep."""
     n = _check_multiple(window_ms, bucket_ms)
-    # Read twice (ranges and probes): written once when large.
-    k = materialize(_visit_minutes(visits, product, user, ts, bucket_ms), "trailing-exact")
+    k = _visit_minutes(visits, product, user, ts, bucket_ms)
     ranges = k.select("product_id", "user_id", F.col("k").alias("lo"),
                       (F.col("k") + F.lit(n - 1)).alias("hi"))
     probes = k.select("product_id", F.col("k").alias("pos"))

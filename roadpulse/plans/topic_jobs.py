@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import avro
-from roadpulse.session import configured_checkpoint_root, new_checkpoint_path
+from roadpulse.session import new_checkpoint_path
 from roadpulse.sinks.tables import merge_new_rows
 from roadpulse.sources import messages
 from roadpulse.sources.tables import (BEHAVIOR_MESSAGES, CAR_MESSAGES, CAR_READINGS,
                                       CLICK_MESSAGES, TELEMETRY_FRAMES, USER_BEHAVIOR,
-                                      VEHICLE_TELEMETRY, one_per_key, read_landed,
+                                      VEHICLE_TELEMETRY, one_per_key, read_landed, read_landed_exactly,
                                       read_table)
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -123,11 +123,7 @@ def upsert_behavior_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The events table after merging all landed rows keyed by topic
     position: one row per ``(kafka_partition, kafka_offset)``.
 
-    The rows are landed into a fresh table below the shared checkpoint
-    folder; without one the same rows are returned without a table."""
-    if configured_checkpoint_root(spark) is None:
-        rows = read_table(spark, base_dir, USER_BEHAVIOR, EVENT_COLUMNS)
-        return one_per_key(rows, POSITION).select(*EVENT_COLUMNS)
+    The rows are landed into a fresh table below the shared checkpoint folder."""
     return land_behavior_events(spark, base_dir, new_checkpoint_path(spark, "behavior-events"))
 
 
@@ -147,7 +143,7 @@ def car_json(readings: DataFrame) -> DataFrame:
 
 def publish_car_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed car readings as JSON messages keyed by car id."""
-    readings = read_landed(spark, base_dir, CAR_READINGS, [
+    readings = read_landed_exactly(spark, base_dir, CAR_READINGS, [
         "car_id", "ts_ms", "latitude", "longitude", "speed", "fuel_level",
         "engine_temperature", "status", "heading", "engine_rpm", "acceleration",
         "brake_engaged", "battery_level", "alerts"])
@@ -163,6 +159,6 @@ def telemetry_avro(readings: DataFrame) -> DataFrame:
 
 def publish_telemetry_avro(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed telemetry as bare Avro datums keyed by vehicle id."""
-    readings = read_landed(spark, base_dir, VEHICLE_TELEMETRY,
-                           ["vehicle_id", "ts_ms", "speed", "soc", "event"])
+    readings = read_landed_exactly(spark, base_dir, VEHICLE_TELEMETRY,
+                                   ["vehicle_id", "ts_ms", "speed", "soc", "event"])
     return telemetry_avro(readings)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import DAY_MS, HOUR_MS
 from roadpulse.operators import visitors
-from roadpulse.session import configured_checkpoint_root, new_checkpoint_path
+from roadpulse.session import new_checkpoint_path
 from roadpulse.sources.tables import USER_BEHAVIOR, read_table
 
 
@@ -47,11 +47,7 @@ def rollup_stored_sketches(spark: SparkSession, path: str, size_ms: int) -> Data
 
 def _stored_rollup(spark: SparkSession, base_dir: str, size_ms: int) -> DataFrame:
     # The minute sketches are stored once below the shared checkpoint folder
-    # and the windows are built from the stored table; without that folder
-    # they are built from the sketches of the same plan.
-    if configured_checkpoint_root(spark) is None:
-        return visitors.with_estimate(
-            visitors.rollup_sketches(behavior_panes(spark, base_dir), size_ms), "uv").drop("sketch")
+    # and the windows are built from the stored table.
     path = new_checkpoint_path(spark, "minute-sketches")
     store_minute_sketches(spark, base_dir, path)
     return rollup_stored_sketches(spark, path, size_ms)

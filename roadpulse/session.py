@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -27,26 +27,20 @@ def apply_recommended(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def configured_checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder if the session names one, else None."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Jobs that cut lineage or keep streaming state write below it.  A session
+    that names none gets a folder in its warehouse, which all executors share
+    too; a machine-local temporary folder is never used."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/") if root else None
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Jobs that cut lineage or keep streaming state write below it.  It must
-    be set by whoever owns the session; nothing here falls back to a
-    machine-local folder."""
-    root = configured_checkpoint_root(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    return root
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    return root.rstrip("/")
 
 
 def new_checkpoint_path(spark: SparkSession, job: str) -> str:
@@ -63,52 +57,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     sc.setCheckpointDir(root)
     return root
-
-
-# Below this estimated size (bytes) an intermediate read by several branches
-# is recomputed rather than written: a write job costs more than re-reading
-# a small input.  Set per session with MATERIALIZE_MIN_BYTES_CONF.
-MATERIALIZE_MIN_BYTES = 128 * 1024 * 1024
-MATERIALIZE_MIN_BYTES_CONF = "roadpulse.materialize.minBytes"
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (from file sizes and the projected
-    columns), or None where the plan exposes none."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def materialize(df: DataFrame, job: str, min_bytes: int | None = None) -> DataFrame:
-    """Write ``df`` once as Parquet below the shared checkpoint folder and
-    return a frame that reads it back.
-
-    Used where a plan reads the same intermediate rows in several branches
-    (the prefix scan reads its rows for the block totals and again for the
-    result).  Catalyst prunes each branch differently, so without this the
-    source scan, parsing and de-duplication would run once per branch.  The
-    written table also cuts the lineage: a lost executor costs a re-read,
-    not a recomputation from the source.  Each branch reads only the
-    columns it needs.
-
-    The frame is returned as it is, and the branches recompute it, when the
-    session names no checkpoint folder or when its estimated size is below
-    ``min_bytes`` (by default ``roadpulse.materialize.minBytes``, 128 MiB).
-    Callers whose rows are expensive to recompute and read by many branches
-    pass ``min_bytes=0``: there the extra stages cost more than a write even
-    for small inputs."""
-    spark = df.sparkSession
-    root = configured_checkpoint_root(spark)
-    if root is None:
-        return df
-    threshold = min_bytes
-    if threshold is None:
-        threshold = int(spark.conf.get(MATERIALIZE_MIN_BYTES_CONF, str(MATERIALIZE_MIN_BYTES)))
-    size = estimated_bytes(df)
-    if size is not None and size < threshold:
-        return df
-    path = f"{root}/{job}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)

@@ -57,8 +57,17 @@ def _only_fields(value: Column, fields: Sequence[str]) -> Column:
     return keys.isNotNull() & (F.size(F.array_except(keys, allowed)) == 0)
 
 
+def _one_value(value: Column) -> Column:
+    """True when ``value`` is one JSON value with nothing behind it.  The JSON
+    functions stop at the end of the first value, so the text is put into an
+    object in front of a closing field, which then must be found."""
+    closed = F.concat(F.lit('{"message":'), value, F.lit(',"_end_of_message_":1}'))
+    found = F.from_json(closed, "message string, _end_of_message_ int", {"allowUnquotedFieldNames": "false", "allowSingleQuotes": "false"})
+    return F.coalesce(found["message"].isNotNull() & found["_end_of_message_"].isNotNull(), F.lit(False))
+
+
 def _is_object(parsed: Column, value: Column) -> Column:
-    return (value.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return (_one_value(value) & value.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
             & F.json_object_keys(value).isNotNull())
 
 

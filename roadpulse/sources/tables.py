@@ -68,3 +68,11 @@ def read_landed(spark: SparkSession, base_dir: str, name: str,
     if columns:
         cols = list(dict.fromkeys([*keys, *columns]))
     return one_per_key(read_table(spark, base_dir, name, cols), keys)
+
+
+def read_landed_exactly(spark: SparkSession, base_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """A landed table with one row per landing key, every value as it was
+    stored: comparing whole rows would turn -0.0 into 0.0."""
+    keys = LANDING_KEYS[name]
+    rows = read_table(spark, base_dir, name, list(dict.fromkeys([*keys, *columns])))
+    return rows.dropDuplicates(list(keys))

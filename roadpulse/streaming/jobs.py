@@ -21,7 +21,7 @@ loses nor repeats output.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -50,26 +50,35 @@ def _bounds(window: str = "window") -> list[Column]:
             F.unix_millis(F.col(f"{window}.end")).alias("window_end")]
 
 
+def _timed(df: DataFrame, time_col: str, delay: str, position: Sequence[str]) -> DataFrame:
+    """Set the watermark and, where the topic position's columns are named,
+    drop the copies that a replay delivers within it."""
+    timed = df.withWatermark(time_col, delay)
+    return timed.dropDuplicatesWithinWatermark(list(position)) if position else timed
+
+
 # ---------------------------------------------------------------- telemetry
 
 def speed_stats_stream(readings: DataFrame, key: str = "vehicle_id", ts_ms: str = "ts_ms",
-                       size: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
+                       size: str = "1 minute", delay: str = "5 seconds",
+                       position: Sequence[str] = ()) -> DataFrame:
     """Per key and tumbling window, mean speed and count; each window is
     emitted once, when the watermark passes its end (append mode)."""
-    r = with_event_time(readings, ts_ms).withWatermark("event_ts", delay)
+    r = _timed(with_event_time(readings, ts_ms), "event_ts", delay, position)
     agg = (r.groupBy(F.col(key), F.window("event_ts", size))
            .agg(F.avg("speed").alias("avg_speed"), F.count(F.lit(1)).alias("reading_count")))
     return agg.select(key, *_bounds(), "avg_speed", "reading_count")
 
 
 def overspeed_stats_stream(readings: DataFrame, threshold: float = telemetry.OVERSPEED_KMH,
-                           size: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
+                           size: str = "1 minute", delay: str = "5 seconds",
+                       position: Sequence[str] = ()) -> DataFrame:
     """Mean and count of over-speed readings per vehicle and window.
 
     Every reading moves the watermark, so the filter is folded into the
     aggregate (a filter before ``withWatermark`` would stop slow readings
     from closing windows); windows without an over-speed are dropped."""
-    r = with_event_time(readings, "ts_ms").withWatermark("event_ts", delay)
+    r = _timed(with_event_time(readings, "ts_ms"), "event_ts", delay, position)
     over = fleet.above("speed", threshold)
     agg = (r.groupBy("vehicle_id", F.window("event_ts", size))
            .agg(F.avg(F.when(over, F.col("speed"))).alias("avg_speed"),
@@ -92,19 +101,22 @@ def overspeed_results_stream(frames: DataFrame, threshold: float = telemetry.OVE
 # ---------------------------------------------------------------- cars
 
 def car_means_arrival_stream(cars: DataFrame, arrival: str = "kafka_ts",
-                             size: str = "10 seconds") -> DataFrame:
+                             size: str = "10 seconds", delay: str = "1 hour",
+                             position: Sequence[str] = ()) -> DataFrame:
     """Mean speed per car and window of arrival time (processing-time job,
-    replayable because the arrival time is a column)."""
-    r = cars.withWatermark(arrival, "0 seconds")
+    replayable because the arrival time is a column).  ``delay`` is how far one
+    topic partition may be read behind another without losing messages."""
+    r = _timed(cars, arrival, delay, position)
     agg = r.groupBy("car_id", F.window(arrival, size)).agg(F.avg("speed").alias("avg_speed"))
     return agg.select("car_id", *_bounds(), "avg_speed")
 
 
 def car_window_stream(cars: DataFrame, size: str = "5 minutes", delay: str = "5 seconds",
                       violations_only: bool = False,
-                      limit: float = fleet.SPEED_LIMIT_KMH) -> DataFrame:
+                      limit: float = fleet.SPEED_LIMIT_KMH,
+                      position: Sequence[str] = ()) -> DataFrame:
     """Five-minute means (or sums of violating speeds) per car on event time."""
-    r = with_event_time(cars, "ts_ms").withWatermark("event_ts", delay)
+    r = _timed(with_event_time(cars, "ts_ms"), "event_ts", delay, position)
     grouped = r.groupBy("car_id", F.window("event_ts", size))
     if violations_only:
         over = fleet.above("speed", limit)

@@ -12,7 +12,6 @@ from roadpulse.operators import enrichment, fleet, telemetry, visitors
 from roadpulse.operators.coverage import coverage_segments
 from roadpulse.operators.lateness import arrival_high_water
 from roadpulse.operators.prefix import prefix_aggregate
-from roadpulse.session import MATERIALIZE_MIN_BYTES_CONF, materialize
 
 
 def _rows(n, keys, seed):
@@ -63,39 +62,6 @@ def test_global_high_water_matches_brute_force(spark):
         best = r[4] if best is None else max(best, r[4])
 
 
-@pytest.fixture()
-def always_write(spark):
-    """Make every multi-branch intermediate go through the checkpoint folder."""
-    spark.conf.set(MATERIALIZE_MIN_BYTES_CONF, "0")
-    yield
-    spark.conf.unset(MATERIALIZE_MIN_BYTES_CONF)
-
-
-def test_high_water_through_written_rows(spark, always_write):
-    rnd = random.Random(4)
-    rows = [(i, rnd.randrange(0, 5_000_000_000), rnd.randrange(0, 3), i, rnd.randrange(0, 10**6))
-            for i in range(500)]
-    df = spark.createDataFrame(rows, "id long, us long, p int, o long, ts long") \
-        .withColumn("arr", F.timestamp_micros("us"))
-    hw = arrival_high_water(df, ["arr", "p", "o"], "ts")
-    # The rows are read back from a table below the checkpoint folder.
-    assert any("/prefix-scan/" in f for f in hw.inputFiles())
-    got = {r.id: r.high_water for r in hw.collect()}
-    best = None
-    for r in sorted(rows, key=lambda r: (r[1], r[2], r[3])):
-        assert got[r[0]] == best
-        best = r[4] if best is None else max(best, r[4])
-
-
-def test_small_tables_are_not_written(spark, scratch):
-    spark.createDataFrame([(1, 2)], "a long, b long").write.parquet(f"{scratch}/t")
-    small = spark.read.parquet(f"{scratch}/t")
-    assert materialize(small, "small") is small
-    # Rows without statistics count as large.
-    unknown = spark.createDataFrame([(1, 2)], "a long, b long")
-    assert materialize(unknown, "unknown") is not unknown
-
-
 def test_sweep_segments_match_brute_force(spark):
     rnd = random.Random(11)
     ranges = []

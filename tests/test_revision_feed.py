@@ -11,10 +11,8 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from roadpulse.plans import pipelines
-from roadpulse.session import MATERIALIZE_MIN_BYTES_CONF
 
 EPOCH = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
 
@@ -96,14 +94,8 @@ def _expected(rows, fire_ms=5_000, allowed_ms=10_000):
     return out
 
 
-@pytest.mark.parametrize("write_intermediates", [False, True])
-def test_revision_feed_matches_exact_replay(spark, scratch, write_intermediates):
-    if write_intermediates:
-        spark.conf.set(MATERIALIZE_MIN_BYTES_CONF, "0")
-    try:
-        _check_feed(spark, scratch)
-    finally:
-        spark.conf.unset(MATERIALIZE_MIN_BYTES_CONF)
+def test_revision_feed_matches_exact_replay(spark, scratch):
+    _check_feed(spark, scratch)
 
 
 def _check_feed(spark, scratch):
