@@ -39,6 +39,8 @@ SEEDS = 3
 BLOCK_SHINGLES = 1_000_000
 TASK_SHINGLES = 4_000_000
 BLOCK_SETS = 10_000
+BUCKET_SHINGLES = 2_000_000
+HELD_KEYS = 1_000_000
 FILTER_BITS = 1 << 25
 _WEIGHTS = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0x2545F4914F6CDD1D, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -189,6 +191,7 @@ def _meetings(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
         levels, seen = SizeLevels(percent), set()
         keys: list[np.ndarray] = []
         ids: list[int] = []
+        held = 0
 
         def flush() -> pa.RecordBatch:
             owner = np.repeat(np.arange(len(keys), dtype=np.uint64), [len(k) for k in keys])
@@ -210,10 +213,12 @@ def _meetings(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
                 for own, i in zip(sets, _set_ids(sets).tolist()):
                     if len(own) and i not in seen:
                         seen.add(i), ids.append(i), keys.append(group_keys(own, levels))
-                        if len(ids) == 1 << 16:
+                        held += len(keys[-1])
+                        if len(ids) == 1 << 16 or held > HELD_KEYS:
                             yield flush()
-            if ids:
-                yield flush()
+                            held = 0
+        if ids:
+            yield flush()
 
     def meet(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
@@ -323,7 +328,7 @@ def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFra
     Large groups of near-copies meet in many cells.  So each set is first linked
     in one cell, and then only cells that still hold unconnected sets are searched."""
     facts = stored(_describe(docs, n), "ngram-sets")
-    buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES
+    buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
     first = facts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("point").alias("point"))
     met = _candidates(stored(_meetings(docs, n, percent, buckets).join(first, "set_id"), "ngram-cells"), percent)
 
