@@ -105,3 +105,15 @@ def running_count(df: DataFrame, flag: Column, keys: Sequence[str], order_by: Se
     return prefix_aggregate(df, F.when(flag, 1).otherwise(0).cast("long"), order_by,
                             floor_div(time_col, block_ms), out, how="sum",
                             keys=keys, inclusive=True)
+
+
+STATE_COLUMNS = ["ts_ms", "latitude", "longitude", "speed", "fuel_level", "engine_temperature",
+                 "status", "heading"]
+
+
+def newest_reading(cars: DataFrame, order: list[str]) -> DataFrame:
+    """One row per ``car_id``: the state columns of its last reading in
+    ``order``, nulls included.  A partial aggregate, so a car with many readings
+    is folded before the shuffle."""
+    newest = F.max_by(F.struct(*STATE_COLUMNS), F.struct(*order))
+    return cars.groupBy("car_id").agg(newest.alias("_s")).select("car_id", "_s.*")

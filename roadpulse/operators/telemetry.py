@@ -3,7 +3,7 @@ repeated over-speed detection and delivery metrics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import MINUTE_MS, epoch_millis_floor, floor_div, window_start
@@ -58,21 +58,28 @@ def repeated_within(events: DataFrame, key: str, ts: str, tiebreak: str,
             .drop("_b", "_own", "_prior"))
 
 
+def latency_ms(arrival: str, ts: str) -> Column:
+    return epoch_millis_floor(arrival) - F.col(ts)
+
+
+def delivery_measures(latency: Column, distinct_of: str, uv_name: str,
+                      accuracy: int = 10_000) -> list[Column]:
+    """The aggregates ``event_count``, an estimate of distinct ``distinct_of``
+    values, and approximate p50/p99 of ``latency``."""
+    def percentile(share: float) -> Column:
+        return F.percentile_approx(latency, share, accuracy).cast("long")
+
+    return [F.count(F.lit(1)).alias("event_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(
+                F.concat(F.lit("u"), F.col(distinct_of)), 14)).alias(uv_name),
+            percentile(0.5).alias("latency_p50_ms"), percentile(0.99).alias("latency_p99_ms")]
+
+
 def delivery_metrics(events: DataFrame, arrival: str, ts: str, distinct_of: str,
-                     uv_name: str, accuracy: int = 10_000) -> DataFrame:
-    """Per minute of arrival: ``event_count``, an estimate of distinct
-    ``distinct_of`` values, and approximate p50/p99 of ``arrival - ts`` in ms.
+                     uv_name: str) -> DataFrame:
+    """The :func:`delivery_measures` of every minute of arrival.
 
-    All three are mergeable aggregates, so a minute holding a large share of
+    All are mergeable aggregates, so a minute holding a large share of
     events is folded on the map side before the shuffle."""
-    arrival_ms = epoch_millis_floor(arrival)
-    latency = arrival_ms - F.col(ts)
-    pct = F.percentile_approx(latency, [0.5, 0.99], accuracy)
-    return (events.groupBy(window_start(arrival_ms, MINUTE_MS).alias("minute_start"))
-            .agg(F.count(F.lit(1)).alias("event_count"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg(
-                     F.concat(F.lit("u"), F.col(distinct_of)), 14)).alias(uv_name),
-                 pct.alias("_p"))
-            .select("minute_start", "event_count", uv_name,
-                    F.col("_p")[0].cast("long").alias("latency_p50_ms"),
-                    F.col("_p")[1].cast("long").alias("latency_p99_ms")))
+    minute = window_start(epoch_millis_floor(arrival), MINUTE_MS).alias("minute_start")
+    return events.groupBy(minute).agg(*delivery_measures(latency_ms(arrival, ts), distinct_of, uv_name))

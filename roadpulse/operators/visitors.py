@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import sketches
-from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, floor_div, window_start
+from roadpulse.functions.timecols import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, window_start
 from roadpulse.operators.coverage import coverage_at, coverage_segments
 
 
@@ -34,6 +34,25 @@ def valid_visits(events: DataFrame, user: str = "user_id", product: str = "produ
     return events.where(cond)
 
 
+def daily_conversion(events: DataFrame) -> DataFrame:
+    """``product_id, day_start, viewers, carters, buyers, converted`` per product
+    and UTC day, from events with an ``event_type``.
+
+    Types are compared without outer spaces and with A-Z as a-z; others than
+    view, cart and purchase are ignored.  Each user of a product's day is
+    reduced to one row first, so the counts are plain sums."""
+    kind = F.translate(F.trim("event_type"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    users = (events.select("product_id", "user_id", "ts_ms", window_start("ts_ms", DAY_MS).alias("day_start"), kind.alias("kind"))
+             .where(F.col("kind").isin("view", "cart", "purchase"))
+             .groupBy("product_id", "day_start", "user_id")
+             .agg(F.min(F.when(F.col("kind") == "view", F.col("ts_ms"))).alias("viewed"),
+                  F.max(F.when(F.col("kind") == "purchase", F.col("ts_ms"))).alias("bought"),
+                  F.max(F.col("kind") == "cart").alias("carted")))
+    return users.groupBy("product_id", "day_start").agg(
+        F.count("viewed").alias("viewers"), F.count_if("carted").alias("carters"),
+        F.count("bought").alias("buyers"), F.count_if(F.col("bought") >= F.col("viewed")).alias("converted"))
+
+
 def _check_multiple(window_ms: int, slide_ms: int) -> int:
     if window_ms % slide_ms:
         raise ValueError("the window must be a whole number of slides")

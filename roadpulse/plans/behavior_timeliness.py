@@ -71,6 +71,20 @@ def product_trailing_uv_on_time(spark: SparkSession, base_dir: str,
     return visitors.trailing_uv(visitors.minute_sketches(kept))
 
 
+def product_uv_late_corrections(spark: SparkSession, base_dir: str,
+                                allowed_ms: int = BUCKET_ALLOWED_MS) -> DataFrame:
+    """The trailing-hour rows that dropped events would have changed: exact
+    users with (``complete_uv``) and without them (``live_uv``, null where the
+    live job published nothing)."""
+    hw = _valid_with_high_water(spark, base_dir)
+    kept = hw.where(~lateness.window_closed("high_water", _bucket_end(), allowed_ms))
+    complete = visitors.trailing_uv_exact(hw).withColumnRenamed("uv_count", "complete_uv")
+    live = visitors.trailing_uv_exact(kept).select("product_id", "window_end", F.col("uv_count").alias("live_uv"))
+    return (complete.join(live, ["product_id", "window_end"], "left")
+            .where("live_uv IS NULL OR live_uv < complete_uv")
+            .select("product_id", "window_start", "window_end", "live_uv", "complete_uv"))
+
+
 def minute_bucket_revisions(spark: SparkSession, base_dir: str,
                             fire_ms: int = BUCKET_FIRE_MS,
                             allowed_ms: int = BUCKET_ALLOWED_MS) -> DataFrame:
@@ -151,3 +165,18 @@ SELECT epoch_us(ingest_ts) // 60000000 * 60000 AS minute_start, count(*) AS even
        count(DISTINCT user_id) AS user_uv
 FROM r GROUP BY ALL
 """
+
+# Exact trailing-hour users with and without the events that a bucketed job
+# drops, where they differ (DuckDB SQL).
+LATE_CORRECTIONS_SQL = f"""
+WITH {_HW},
+w AS (SELECT DISTINCT product_id, user_id, ts_ms // 60000 AS k,
+             coalesce((ts_ms // 60000 + 1) * 60000 + 10000 <= hw, false) AS late FROM m),
+e AS (SELECT product_id, k, bool_and(late) AS unseen FROM w GROUP BY ALL),
+c AS (SELECT e.product_id, e.k, unseen, count(DISTINCT user_id) AS complete_uv,
+             count(DISTINCT user_id) FILTER (NOT late) AS kept_uv
+      FROM e JOIN w ON w.product_id = e.product_id AND w.k BETWEEN e.k - 59 AND e.k GROUP BY ALL)
+SELECT product_id, (k + 1) * 60000 - 3600000 AS window_start, (k + 1) * 60000 AS window_end,
+       CASE WHEN NOT unseen THEN kept_uv END AS live_uv, complete_uv
+FROM c WHERE unseen OR kept_uv < complete_uv
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, window_start
-from roadpulse.operators import enrichment, fleet, lateness, telemetry, visitors
+from roadpulse.operators import enrichment, fleet, lateness, sessions, telemetry, visitors
 from roadpulse.plans import topic_jobs
 from roadpulse.sinks import results
 from roadpulse.sources.tables import VEHICLE_INFO, read_landed
@@ -69,6 +69,13 @@ def fleet_speed_means_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return fleet.tumbling_mean(kept, "car_id", "ts_ms", FIVE_MIN_MS)
 
 
+def car_current_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every car's newest message: the largest event time and, among equal
+    ones, the last arrival.  Messages without a car id give no row."""
+    cars = topic_jobs.car_messages(spark, base_dir).where(F.col("car_id").isNotNull())
+    return fleet.newest_reading(cars, ["ts_ms", *ARRIVAL])
+
+
 # ---------------------------------------------------------------- telemetry
 
 def overspeed_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,6 +106,16 @@ def overspeed_events_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
                       "event", "model", "owner")
 
 
+def overspeed_incidents_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spells of repeated over-speeding from the telemetry topic, with the model
+    and owner current when each began.  Late frames count like all others."""
+    frames = topic_jobs.telemetry_frames(spark, base_dir).select("vehicle_id", "ts_ms", "speed")
+    spells = sessions.overspeed_incidents(telemetry.tag_overspeed(frames))
+    changes = read_landed(spark, base_dir, VEHICLE_INFO,
+                          ["vehicle_id", "updated_ms", "model", "owner"])
+    return enrichment.enrich_as_of(spells, changes, fact_time="started_ms")
+
+
 # ---------------------------------------------------------------- visitors
 
 def product_uv_dense_job(spark: SparkSession, base_dir: str,
@@ -233,3 +250,17 @@ SELECT e.product_id, (e.b + 1) * 60000 - 3600000 AS window_start, (e.b + 1) * 60
 FROM e JOIN k ON k.product_id = e.product_id AND k.b BETWEEN e.b - 59 AND e.b
 GROUP BY ALL
 """
+
+# The newest message of every car (DuckDB SQL).
+CAR_CURRENT_STATE_SQL = """
+WITH j AS (SELECT kafka_partition, kafka_offset, kafka_ts, value::JSON AS v FROM (SELECT DISTINCT * FROM car_messages)),
+c AS (SELECT kafka_partition, kafka_offset, kafka_ts, v->>'carId' AS car_id,
+             coalesce(CAST(v->>'timestamp' AS DOUBLE), 0)::BIGINT AS ts_ms,
+             coalesce(CAST(v->>'latitude' AS DOUBLE), 0) AS latitude, coalesce(CAST(v->>'longitude' AS DOUBLE), 0) AS longitude,
+             coalesce(CAST(v->>'speed' AS DOUBLE), 0) AS speed, coalesce(CAST(v->>'fuelLevel' AS DOUBLE), 0) AS fuel_level,
+             coalesce(CAST(v->>'engineTemperature' AS DOUBLE), 0) AS engine_temperature, v->>'status' AS status,
+             coalesce(CAST(v->>'heading' AS DOUBLE), 0) AS heading FROM j)
+SELECT car_id, ts_ms, latitude, longitude, speed, fuel_level, engine_temperature, status, heading
+FROM c WHERE car_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY ts_ms DESC, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, window_start
-from roadpulse.operators import enrichment, lateness, telemetry
+from roadpulse.operators import enrichment, lateness, sessions, telemetry
 from roadpulse.sources.tables import (VEHICLE_INFO, VEHICLE_TELEMETRY, one_per_key,
                                       read_landed, read_table)
 
@@ -49,6 +49,12 @@ def vehicle_overspeed_stats_minute(spark: SparkSession, base_dir: str) -> DataFr
     return telemetry.speed_stats(tags)
 
 
+def vehicle_trips(spark: SparkSession, base_dir: str, gap_ms: int = sessions.TRIP_GAP_MS) -> DataFrame:
+    """Trips per vehicle, split where no reading came for more than ``gap_ms``,
+    with times, distance, top speed and state of charge."""
+    return sessions.trips(_telemetry(spark, base_dir, ["vehicle_id", "ts_ms", "speed", "soc"]), gap_ms)
+
+
 def repeated_overspeed_alerts(spark: SparkSession, base_dir: str, n: int = 2,
                               within_ms: int = 60_000,
                               threshold: float = telemetry.OVERSPEED_KMH) -> DataFrame:
@@ -262,3 +268,17 @@ SELECT epoch_us(arrival_ts) // 60000000 * 60000 AS minute_start, count(*) AS eve
        count(DISTINCT vehicle_id) AS vehicle_uv
 FROM r GROUP BY ALL
 """
+
+# Trips per vehicle, split at gaps of more than five minutes (DuckDB SQL).
+VEHICLE_TRIPS_SQL = """
+WITH r AS (SELECT DISTINCT telemetry_id, vehicle_id, ts_ms, speed, soc FROM vehicle_telemetry WHERE isfinite(speed)),
+n AS (SELECT *, lag(ts_ms) OVER w AS before, lead(ts_ms) OVER w AS after FROM r
+      WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts_ms, telemetry_id)),
+t AS (SELECT *, sum(CASE WHEN ts_ms - before <= 300000 THEN 0 ELSE 1 END)
+                OVER (PARTITION BY vehicle_id ORDER BY ts_ms, telemetry_id) AS trip FROM n)
+SELECT vehicle_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms,
+       sum(CASE WHEN after - ts_ms <= 300000 THEN speed * (after - ts_ms) / 3600000 ELSE 0 END) AS distance_km,
+       max(speed) AS top_speed, first(soc ORDER BY ts_ms, telemetry_id) AS start_soc,
+       last(soc ORDER BY ts_ms, telemetry_id) AS end_soc
+FROM t GROUP BY vehicle_id, trip
+"""

@@ -84,6 +84,34 @@ def product_uv_sliding_hour_exact(spark: SparkSession, base_dir: str) -> DataFra
     return visitors.sliding_uv_exact(behavior_visits(spark, base_dir))
 
 
+def product_conversion_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct viewers, carters and buyers per product and UTC day, and the
+    viewers who bought the product at or after their first view that day."""
+    events = read_table(spark, base_dir, USER_BEHAVIOR, ["user_id", "product_id", "ts_ms", "event_type"])
+    return visitors.daily_conversion(visitors.valid_visits(events))
+
+
+# Viewers, carters, buyers and converted viewers per product and UTC day
+# (DuckDB SQL).
+CONVERSION_DAILY_SQL = """
+WITH e AS (
+  SELECT product_id, user_id, ts_ms, ts_ms // 86400000 * 86400000 AS day_start,
+         translate(trim(event_type, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS kind
+  FROM user_behavior
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND ts_ms IS NOT NULL
+), p AS (
+  SELECT DISTINCT v.product_id, v.day_start, v.user_id
+  FROM e v JOIN e b USING (product_id, day_start, user_id)
+  WHERE v.kind = 'view' AND b.kind = 'purchase' AND b.ts_ms >= v.ts_ms
+), c AS (SELECT product_id, day_start, count(*) AS converted FROM p GROUP BY ALL)
+SELECT product_id, day_start, count(DISTINCT user_id) FILTER (kind = 'view') AS viewers,
+       count(DISTINCT user_id) FILTER (kind = 'cart') AS carters,
+       count(DISTINCT user_id) FILTER (kind = 'purchase') AS buyers, coalesce(any_value(converted), 0) AS converted
+FROM e LEFT JOIN c USING (product_id, day_start)
+WHERE kind IN ('view', 'cart', 'purchase')
+GROUP BY product_id, day_start
+"""
+
 # Exact distinct users per product for every one-hour window sliding by a
 # minute, over valid behaviour events (DuckDB SQL).
 SLIDING_HOUR_EXACT_SQL = """

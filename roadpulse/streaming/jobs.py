@@ -174,11 +174,14 @@ def trailing_uv_stream(events: DataFrame, user: str = "user_id", product: str =
         "product_id", *_bounds(), sketches.estimate("sketch").alias("uv_count"))
 
 
-def observe_metrics(events: DataFrame, name: str, arrival: str, ts_ms: str) -> DataFrame:
-    """Attach per-micro-batch delivery metrics (count, mean and max latency
-    in ms) to a stream; they appear in ``StreamingQueryProgress.observedMetrics``."""
-    latency = (F.unix_millis(F.col(arrival).cast("timestamp")) - F.col(ts_ms))
-    return events.observe(name, F.count(F.lit(1)).alias("event_count"),
+def observe_metrics(events: DataFrame, name: str, arrival: str, ts_ms: str,
+                    distinct_of: str, uv_name: str) -> DataFrame:
+    """Attach the delivery metrics of each micro-batch to a stream: those of the
+    table report (count, distinct ``distinct_of``, median and 99th percentile
+    latency), and mean and largest latency in ms.  They appear in
+    ``StreamingQueryProgress.observedMetrics``."""
+    latency = telemetry.latency_ms(arrival, ts_ms)
+    return events.observe(name, *telemetry.delivery_measures(latency, distinct_of, uv_name),
                           F.avg(latency).alias("latency_avg_ms"),
                           F.max(latency).alias("latency_max_ms"))
 
@@ -186,35 +189,51 @@ def observe_metrics(events: DataFrame, name: str, arrival: str, ts_ms: str) -> D
 # ---------------------------------------------------------------- stateful
 
 REPEAT_OUT = "telemetry_id long, vehicle_id string, ts_ms long, speed double"
-REPEAT_STATE = "recent array<long>"
+REPEAT_STATE = "recent array<long>, held_ts array<long>, held_id array<long>, held_speed array<double>"
 
 
 def _repeat_fn(n: int, within_ms: int) -> Callable:
     def flag(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        recent = list(state.get[0]) if state.exists else []
-        out = []
+        recent, *columns = map(list, state.get) if state.exists else ([], [], [], [])
+        passed = state.getCurrentWatermarkMs()
+        held = list(zip(*columns))
         for pdf in batches:
-            for row in pdf.sort_values(["ts_ms", "telemetry_id"]).itertuples(index=False):
-                if len(recent) >= n - 1 and row.ts_ms - recent[-(n - 1)] < within_ms:
-                    out.append((row.telemetry_id, row.vehicle_id, row.ts_ms, row.speed))
-                recent = (recent + [int(row.ts_ms)])[-(n - 1):]
-        state.update((recent,))
-        # Keep the vehicle's state only as long as a later reading could pair with it.
-        state.setTimeoutTimestamp(int(recent[-1]) + within_ms)
+            new = pdf[pdf["ts_ms"] >= passed]
+            held += zip(new["ts_ms"].tolist(), new["telemetry_id"].tolist(), new["speed"].tolist())
+        held.sort(key=lambda reading: reading[:2])
+        out = []
+        while held and held[0][0] < passed:  # nothing older can follow
+            ts, telemetry_id, speed = held.pop(0)
+            if n < 2 or (len(recent) == n - 1 and ts - recent[0] < within_ms):
+                out.append((telemetry_id, key[0], ts, speed))
+            recent = [*recent, ts][-(n - 1):] if n > 1 else []
+        # Keep the state only as long as a later reading could pair with it.
+        wake = held[0][0] + 1 if held else recent[-1] + within_ms if recent else passed
+        if wake > passed:
+            state.update((recent, [h[0] for h in held], [h[1] for h in held], [h[2] for h in held]))
+            state.setTimeoutTimestamp(wake)
+        elif state.exists:
+            state.remove()
         if out:
             yield pd.DataFrame(out, columns=["telemetry_id", "vehicle_id", "ts_ms", "speed"])
     return flag
 
 
-def repeated_overspeed_stream(tags: DataFrame, n: int = 2, within_ms: int = 60_000,
-                              delay: str = "5 seconds") -> DataFrame:
+def repeated_overspeed_stream(readings: DataFrame, n: int = 2, within_ms: int = 60_000,
+                              delay: str = "5 seconds", position: Sequence[str] = (),
+                              threshold: float = telemetry.OVERSPEED_KMH) -> DataFrame:
     """Over-speed readings that are at least the ``n``-th of their vehicle
-    within ``within_ms``; each is emitted once, and a vehicle's state is
-    dropped once the watermark passes ``within_ms`` after its last reading."""
-    r = with_event_time(tags, "ts_ms").withWatermark("event_ts", delay)
+    within ``within_ms``, in order of ``(ts_ms, telemetry_id)``.
+
+    A reading is held until the watermark has passed it, so readings that
+    arrive out of order count as in the batch query.  Each is emitted once; a
+    reading behind the watermark on arrival is dropped.  A vehicle's state is
+    its held readings and ``n - 1`` times, and goes when the watermark passes
+    ``within_ms`` after its last reading."""
+    r = _timed(with_event_time(readings, "ts_ms"), "event_ts", delay, position)
+    # Slower readings move the watermark too.  A condition on the event time
+    # stays behind it in the plan.
+    r = r.where(F.when(F.col("event_ts").isNotNull(), fleet.above("speed", threshold)))
     return (r.select("telemetry_id", "vehicle_id", "ts_ms", "speed", "event_ts")
             .groupBy("vehicle_id")
             .applyInPandasWithState(_repeat_fn(n, within_ms), REPEAT_OUT, REPEAT_STATE,

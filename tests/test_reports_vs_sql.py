@@ -44,6 +44,10 @@ CASES = [
     (P.fleet_speed_means_job, P.FLEET_SPEED_MEANS_JOB_SQL, ["car_id", "window_start"], {}),
     (P.fleet_temperature_alerts_job, P.FLEET_TEMPERATURE_ALERTS_JOB_SQL, ["kafka_partition", "kafka_offset"], {}),
     (P.click_late_drops, P.CLICK_LATE_DROPS_SQL, ["kafka_partition", "kafka_offset"], {}),
+    (P.car_current_state_job, P.CAR_CURRENT_STATE_SQL, ["car_id"], {}),
+    (T.vehicle_trips, T.VEHICLE_TRIPS_SQL, ["vehicle_id", "start_ms"], {}),
+    (V.product_conversion_daily, V.CONVERSION_DAILY_SQL, ["product_id", "day_start"], {}),
+    (B.product_uv_late_corrections, B.LATE_CORRECTIONS_SQL, ["product_id", "window_end"], {}),
     (P.product_uv_bucketed_job, P.BUCKETED_UV_EXACT_SQL, ["product_id", "window_end"], EST),
 ]
 

@@ -73,11 +73,24 @@ def test_overspeed_stream_counts_only_fast_readings(spark, scratch):
 
 def test_repeated_overspeed_stream(spark, scratch):
     _files(spark, f"{scratch}/src", READINGS, TEL)
-    tags = _stream(spark, f"{scratch}/src", TEL).where(F.col("speed") > 80)
-    _run_memory(S.repeated_overspeed_stream(tags), "rep_s", f"{scratch}/ck")
+    _run_memory(S.repeated_overspeed_stream(_stream(spark, f"{scratch}/src", TEL)), "rep_s", f"{scratch}/ck")
     assert sorted(r.telemetry_id for r in spark.table("rep_s").collect()) == [3, 6]
 
 
+@pytest.mark.parametrize("n", [1, 2, 3])
+def test_repeated_overspeed_stream_orders_readings_across_batches(spark, scratch, n):
+    # Made-up over-speed readings, one micro-batch per list, some behind earlier ones.
+    secs = [[(1, "v", 100)], [(2, "v", 98), (3, "w", 101)], [(4, "v", 159)], [(5, "v", 155), (6, "v", 159)],
+            [(7, "w", 300)], [(8, "w", 299), (9, "v", 301)]]
+    batches = [[(i, v, t * 1000, 90.0) for i, v, t in b] for b in secs]
+    _files(spark, f"{scratch}/src", [*batches, [(99, "zz", SENTINEL_MS, 90.0)]], TEL)
+    _run_memory(S.repeated_overspeed_stream(_stream(spark, f"{scratch}/src", TEL), n), f"rep_{n}", f"{scratch}/ck")
+    rows = spark.createDataFrame([r for b in batches for r in b], TEL)
+    want = telemetry.repeated_within(rows, "vehicle_id", "ts_ms", "telemetry_id", n)
+    assert (sorted(r.telemetry_id for r in spark.table(f"rep_{n}").collect())
+            == sorted(r.telemetry_id for r in want.collect()))
+
+
 # p1: visits at 0, 59999, 60000, 3599999 and 3600000 ms; p2: one at 30000 ms.
 VISITS = [("p1", "u1", 0), ("p1", "u2", 59_999), ("p1", "u1", 60_000),
           ("p1", "u3", 3_599_999), ("p1", "u4", 3_600_000), ("p2", "u1", 30_000)]
@@ -150,13 +163,14 @@ def test_observed_metrics_per_batch(spark, scratch):
     schema = "telemetry_id long, vehicle_id string, ts_ms long, speed double, arrival string"
     _files(spark, f"{scratch}/src", rows, schema)
     stream = _stream(spark, f"{scratch}/src", schema).withColumn("arrival_ts", F.col("arrival").cast("timestamp"))
-    observed = S.observe_metrics(stream, "delivery", "arrival_ts", "ts_ms")
+    observed = S.observe_metrics(stream, "delivery", "arrival_ts", "ts_ms", "vehicle_id", "vehicles")
     q = S.start(observed, None, f"{scratch}/ck", fmt="memory", query_name="obs_s")
     q.processAllAvailable()
     metrics = [p["observedMetrics"]["delivery"] for p in q.recentProgress if p.get("observedMetrics")]
     q.stop()
     assert [m["event_count"] for m in metrics] == [1, 1]
     assert sorted(m["latency_max_ms"] for m in metrics) == [1000, 3000]
+    assert [(m["vehicles"], m["latency_p50_ms"], m["latency_p99_ms"]) for m in metrics] == [(1, 1000, 1000), (1, 3000, 3000)]
 
 
 CLICK = ("product_id string, user_id string, ts_ms long, kafka_ts timestamp, "
