@@ -24,7 +24,7 @@ def col(c: str | Column) -> Column:
 def floor_div(c: str | Column, n: int) -> Column:
     """Integer division rounding towards minus infinity (``bigint``)."""
     c = col(c)
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
 
 
 def window_start(ts_ms: str | Column, size_ms: int) -> Column:
