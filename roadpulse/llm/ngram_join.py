@@ -269,13 +269,21 @@ def _sets_of(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _search_cells(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The sets of whole cells that have a candidate in their cell."""
+    """The sets of whole cells that have a candidate in their cell.
+
+    Candidates are mutual, so one search settles all sets that it finds, and a
+    group of near-copies takes one search, not one for each member."""
     kept = []
     for _, part in rows.groupby("cell", sort=False):
         points = np.frombuffer(b"".join(part["point"]), np.int32).reshape(len(part), DIMENSIONS)
         sizes = part["size"].to_numpy()
         tree = CountTree(points, sizes)
-        kept.append(part[[len(tree.search(p, s, percent)) > 1 for p, s in zip(points, sizes)]])  # each finds itself
+        paired = np.zeros(len(part), bool)
+        for k in range(len(part)):
+            if not paired[k]:
+                near = tree.search(points[k], sizes[k], percent)
+                paired[near] = len(near) > 1  # each finds itself
+        kept.append(part[paired])
     return pd.concat(kept)[["cell", "set_id", "doc_id", "size"]]
 
 

@@ -93,7 +93,6 @@ def judge(pages: DataFrame, model: LogisticRegressionModel, rules: Sequence[tupl
     which the model judges like any other."""
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     model.setProbabilityCol("_odds").setRawPredictionCol("").setPredictionCol("")
-    from pyspark.ml.functions import vector_to_array
     scored = model.transform(_vectors(parts)).withColumn("p_block", vector_to_array("_odds")[1])
     rule, says = rule_for(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("p_block") >= 0.5, "block").otherwise("allow")

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,3 +172,18 @@ def test_shards_hold_the_mixture(docs, rows):
     for _, counts in got.groupby("source")["shard"]:
         spread = counts.value_counts().reindex(range(4), fill_value=0)
         assert spread.max() - spread.min() <= 3
+
+
+def test_cell_search_keeps_exactly_the_sets_with_a_candidate():
+    rng = np.random.default_rng(5)
+    sets = []
+    for _ in range(40):
+        base = rng.integers(0, 1 << 63, rng.integers(20, 90)).astype(np.uint64)
+        sets += [base[rng.random(len(base)) > cut] for cut in (0.0, 0.02, 0.3)[:rng.integers(1, 4)]]
+    points, sizes = [ngram_join.count_point(s) for s in sets], [len(s) for s in sets]
+    rows = pd.DataFrame({"cell": 0, "set_id": range(len(sets)), "doc_id": range(len(sets)), "size": sizes,
+                         "point": [p.tobytes() for p in points]})
+    want = [i for i in range(len(sets)) if any(
+        180 * np.minimum(points[i], points[j]).sum() >= 80 * (sizes[i] + sizes[j]) for j in range(len(sets)) if j != i)]
+    got = ngram_join._search_cells(rows, 80)["set_id"].tolist()
+    assert got == want and 0 < len(want) < len(sets)
