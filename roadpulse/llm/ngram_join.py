@@ -1,13 +1,12 @@
 """Join documents whose sets of word n-grams are nearly equal.
 
-Two sets of sizes a and b with a Jaccard similarity of at least ``PERCENT`` %
-differ in at most (100 - PERCENT) / (100 + PERCENT) * (a + b) elements.  Three
-steps use that; none loses a pair.
-
-1. *Meeting.*  A document's n-grams are dealt by hash into more groups than two
-   similar sets can differ in, so at least one group is equal in both.  The
-   contents of each group are a key, and documents with a common key meet in the
-   cell of the smallest of them.  Copies are one set.
+Two sets with a Jaccard similarity of at least ``PERCENT`` % have that share of
+the larger one in common.  Three steps use that; none loses a pair.
+
+1. *Meeting.*  Of each set's n-grams, ordered from rare to frequent, the first
+   (100 - PERCENT) % and one more are keys, so two similar sets have at least one
+   key in common.  Documents with a common key meet in the cell of the smallest of
+   them.  Copies are one set.
 2. *Searching.*  In a cell, each set is a point: its numbers of n-grams in
    ``DIMENSIONS`` hash groups.  The sum of the coordinates' minima bounds the
    overlap of two sets, also of one set with all points in a box, so an R-tree
@@ -35,7 +34,9 @@ PERCENT = 85
 N = 4
 DIMENSIONS = 256
 FANOUT = 16
-SEEDS = 3
+SLOTS = 1 << 20
+SLOT_SHIFT = np.uint64(44)
+SLOT_PART = 1 << 14
 BLOCK_SHINGLES = 1_000_000
 TASK_SHINGLES = 4_000_000
 BLOCK_SETS = 10_000
@@ -62,50 +63,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarr
     return sets
 
 
-class SizeLevels:
-    """Ranges of set sizes whose members are dealt into the same number of groups."""
-
-    def __init__(self, percent: int, ratio: float = 1.7):
-        self.percent, self.ratio, self.starts = percent, ratio, [1]
-
-    def of(self, size: int) -> list[int]:
-        """The level of a size, and the one below if a similar set can be in it."""
-        while self.starts[-1] <= size:
-            self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * self.ratio) + 1))
-        level = int(np.searchsorted(self.starts, size, side="right")) - 1
-        smallest = -(-size * self.percent // 100)
-        return [level, level - 1] if smallest < self.starts[level] else [level]
-
-    def groups(self, level: int) -> tuple[int, int]:
-        """Number of groups, and how many of them more than one are sure to be
-        equal in two similar sets of which the smaller is of this level."""
-        largest = self.starts[level + 1] - 1
-        differ = (100 - self.percent) * (largest + largest * 100 // self.percent) // (100 + self.percent)
-        return differ + 1 + differ // 16, differ // 16
-
-
-def group_keys(own: np.ndarray, levels: SizeLevels) -> np.ndarray:
-    """The keys at which a set meets all similar ones.
-
-    Empty groups are no key, they would be common to unrelated sets.  If two
-    similar sets agree in empty groups alone, both have more of them than the
-    spare ones, and both are dealt out anew; the last time, empty groups count."""
-    keys = []
-    for level in levels.of(len(own)):
-        n, spare = levels.groups(level)
-        edges = np.arange(1, n, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // n)
-        for seed in range(SEEDS):
-            dealt = own if seed == 0 else np.sort(mix(own + np.uint64(seed)))
-            cuts = np.concatenate([[0], np.searchsorted(dealt, edges), [len(dealt)]])
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(dealt + np.uint64(77)), dtype=np.uint64)])
-            found = mix((sums[cuts[1:]] - sums[cuts[:-1]]) * _WEIGHTS[0] + np.arange(n, dtype=np.uint64) * _WEIGHTS[1] + np.uint64(level * SEEDS + seed))
-            filled = cuts[1:] > cuts[:-1]
-            last = seed == SEEDS - 1
-            keys.append(found if last else found[filled])
-            if n - filled.sum() <= spare:
-                keys[-1] = found[filled]
-                break
-    return np.concatenate(keys)
+def rarest(own: np.ndarray, seen_in: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams at which a set meets all similar ones.
+
+    Similar sets have ``percent`` % of the larger one in common.  So in any order
+    that holds for all sets, the first n-grams that exceed the rest by one hold a
+    common one.  With rare n-grams first, a passage that many texts share brings
+    only those together that hold little else."""
+    needed = -(-len(own) * percent // 100)
+    return own[np.argsort(seen_in[own >> SLOT_SHIFT], kind="stable")[:len(own) - needed + 1]]
 
 
 class CountTree:
@@ -169,26 +135,54 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, point`` for every document."""
+    """``doc_id, n_shingles, set_id, point`` for every document, with -1 as ``part``.
+    In the other parts' rows, point is a part of a task's slot counts: how many of
+    its sets have an n-gram in each slot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen_in = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for first, data, offsets in chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, n)
+                for own in sets:
+                    seen_in[own >> SLOT_SHIFT] += 1  # a slot counts once a set
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets).view(np.int64)), pa.array([count_point(s).tobytes() for s in sets], pa.binary())],
-                    names=["doc_id", "n_shingles", "set_id", "point"])
+                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets).view(np.int64)), pa.array([count_point(s).tobytes() for s in sets], pa.binary()), pa.array([-1] * len(sets), pa.int64())],
+                    names=["doc_id", "n_shingles", "set_id", "point", "part"])
+        for part, seen in enumerate(seen_in.reshape(-1, SLOT_PART)):
+            if seen.any():
+                yield pa.RecordBatch.from_arrays([pa.array([0], pa.int64())] * 3 + [pa.array([seen.tobytes()], pa.binary()), pa.array([part], pa.int64())], names=["doc_id", "n_shingles", "set_id", "point", "part"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, point binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, point binary, part long")
 
 
-def _meetings(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+def _slot_counts(described: DataFrame) -> np.ndarray:
+    """In how many documents an n-gram of each slot stands: ``SLOTS`` numbers, whatever the input."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, seen_in in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(seen_in.as_buffer(), np.int64)
+        for part, seen_in in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([seen_in.tobytes()], pa.binary())], names=["part", "seen_in"])
+
+    schema = "part long, seen_in binary"
+    counted = described.where("part >= 0").select("part", "point").mapInArrow(add_up, schema).repartition("part").mapInArrow(add_up, schema)
+    total = np.zeros((SLOTS // SLOT_PART, SLOT_PART), np.float32)
+    for part, seen_in in counted.collect():
+        total[part] = np.frombuffer(seen_in, np.int64)
+    return total.ravel()
+
+
+def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, buckets: int) -> DataFrame:
     """``cell, set_id``: each set with the smallest one that has a key in common.
 
     Keys outnumber documents by far, so they travel packed: one row for all keys
     of a bucket in a batch, 8 bytes each, of which two point into the row's list
     of sets.  Of copies in one task, one has keys."""
+    shared = docs.sparkSession.sparkContext.broadcast(seen_in)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, seen = SizeLevels(percent), set()
+        seen: set[int] = set()
         keys: list[np.ndarray] = []
         ids: list[int] = []
         held = 0
@@ -212,7 +206,7 @@ def _meetings(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
                 sets = shingle_sets(data, offsets, n)
                 for own, i in zip(sets, _set_ids(sets).tolist()):
                     if len(own) and i not in seen:
-                        seen.add(i), ids.append(i), keys.append(group_keys(own, levels))
+                        seen.add(i), ids.append(i), keys.append(rarest(own, shared.value, percent))
                         held += len(keys[-1])
                         if len(ids) == 1 << 16 or held > HELD_KEYS:
                             yield flush()
@@ -335,10 +329,11 @@ def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFra
 
     Large groups of near-copies meet in many cells.  So each set is first linked
     in one cell, and then only cells that still hold unconnected sets are searched."""
-    facts = stored(_describe(docs, n), "ngram-sets")
+    described = stored(_describe(docs, n), "ngram-sets")
+    facts = described.where("part < 0")
     buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
     first = facts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("point").alias("point"))
-    met = _candidates(stored(_meetings(docs, n, percent, buckets).join(first, "set_id"), "ngram-cells"), percent)
+    met = _candidates(stored(_meetings(docs, n, percent, _slot_counts(described), buckets).join(first, "set_id"), "ngram-cells"), percent)
 
     own_cell = met.groupBy("set_id").agg(F.min("cell").alias("cell")).select("cell", "set_id")
     start = own_cell.union(own_cell.select("cell", F.col("cell").alias("set_id"))).distinct()

@@ -187,3 +187,13 @@ def test_cell_search_keeps_exactly_the_sets_with_a_candidate():
         180 * np.minimum(points[i], points[j]).sum() >= 80 * (sizes[i] + sizes[j]) for j in range(len(sets)) if j != i)]
     got = ngram_join._search_cells(rows, 80)["set_id"].tolist()
     assert got == want and 0 < len(want) < len(sets)
+
+
+def test_similar_sets_have_a_rare_element_in_common():
+    rng = np.random.default_rng(8)
+    seen_in = rng.integers(0, 9, ngram_join.SLOTS).astype(np.float32)
+    for size in [*range(1, 40), 300]:
+        base = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
+        for lost in range(size * 20 // 100 + 1):  # down to 80 % of the larger set
+            other = np.sort(rng.permutation(base)[lost:])
+            assert len(np.intersect1d(ngram_join.rarest(base, seen_in, 80), ngram_join.rarest(other, seen_in, 80)))
