@@ -177,14 +177,16 @@ def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, bucket
     """``cell, set_id``: each set with the smallest one that has a key in common.
 
     Keys outnumber documents by far, so they travel packed: one row for all keys
-    of a bucket in a batch, 8 bytes each, of which two point into the row's list
-    of sets.  Of copies in one task, one has keys."""
+    of a bucket in a batch, 8 bytes each, of which two point into the row's lists
+    of sets and their sizes.  Of copies in one task, one has keys.  The sets of a
+    key are parted where the next size is too large for any similar pair across."""
     shared = docs.sparkSession.sparkContext.broadcast(seen_in)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         keys: list[np.ndarray] = []
         ids: list[int] = []
+        lengths: list[int] = []
         held = 0
 
         def flush() -> pa.RecordBatch:
@@ -193,20 +195,20 @@ def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, bucket
             place = (found % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(place, kind="stable")
             packed, place = (found[order] & np.uint64(0xFFFFFFFFFFFF0000)) | owner[order], place[order]
-            names = np.array(ids, np.uint64)
+            names, sizes = np.array(ids, np.uint64), np.array(lengths, np.int64)
             rows = []
             for part in np.split(packed, np.flatnonzero(place[1:] != place[:-1]) + 1):
                 own, at = np.unique(part & np.uint64(0xFFFF), return_inverse=True)
-                rows.append(((part & np.uint64(0xFFFFFFFFFFFF0000) | at.astype(np.uint64)).tobytes(), names[own.astype(np.int64)].tobytes()))
-            keys.clear(), ids.clear()
-            return pa.RecordBatch.from_arrays([pa.array(np.unique(place)), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())], names=["bucket", "keys", "sets"])
+                rows.append(((part & np.uint64(0xFFFFFFFFFFFF0000) | at.astype(np.uint64)).tobytes(), names[own.astype(np.int64)].tobytes(), sizes[own.astype(np.int64)].tobytes()))
+            keys.clear(), ids.clear(), lengths.clear()
+            return pa.RecordBatch.from_arrays([pa.array(np.unique(place)), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())], names=["bucket", "keys", "sets", "sizes"])
 
         for batch in batches:
             for _, data, offsets in chunks(batch.column(1)):
                 sets = shingle_sets(data, offsets, n)
                 for own, i in zip(sets, _set_ids(sets).tolist()):
                     if len(own) and i not in seen:
-                        seen.add(i), ids.append(i), keys.append(rarest(own, shared.value, percent))
+                        seen.add(i), ids.append(i), lengths.append(len(own)), keys.append(rarest(own, shared.value, percent))
                         held += len(keys[-1])
                         if len(ids) == 1 << 16 or held > HELD_KEYS:
                             yield flush()
@@ -216,16 +218,16 @@ def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, bucket
 
     def meet(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
-        sets = [np.frombuffer(i, np.int64)[(k & np.uint64(0xFFFF)).astype(np.int64)] for k, i in zip(keys, rows.column("sets").to_pylist())]
-        key, own = np.concatenate(keys) >> np.uint64(16), np.concatenate(sets)
-        order = np.lexsort((own, key))
-        key, own = key[order], own[order]
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        cell = np.repeat(own[starts], np.diff(np.append(starts, len(key))))
+        own, size = [np.concatenate([np.frombuffer(i, np.int64)[(k & np.uint64(0xFFFF)).astype(np.int64)] for k, i in zip(keys, rows.column(name).to_pylist())]) for name in ("sets", "sizes")]
+        key = np.concatenate(keys) >> np.uint64(16)
+        order = np.lexsort((size, key))
+        key, own, size = key[order], own[order], size[order]
+        starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])))
+        cell = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(key))))
         met = np.unique(np.stack([cell, own])[:, cell != own], axis=1)
         return pa.table({"cell": met[0], "set_id": met[1]})
 
-    packed = docs.select("doc_id", "text").mapInArrow(pack, "bucket long, keys binary, sets binary")
+    packed = docs.select("doc_id", "text").mapInArrow(pack, "bucket long, keys binary, sets binary, sizes binary")
     met = packed.groupBy("bucket").applyInArrow(meet, "cell long, set_id long").distinct()
     return met.union(met.select("cell", F.col("cell").alias("set_id"))).distinct()
 
