@@ -1,129 +1,84 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor model.
 
-Every context is a restaurant, every word a dish.  A context is the class of the
-word before (its last two letters, hashed); all contexts share one parent
-restaurant of words, whose parent is uniform.  A customer of a context opens a
-table with a chance that grows with the parent's probability of the word, and
-every table is a customer of the parent.
-
-Seating is sampled by Gibbs sweeps: each sweep seats all customers of a word
-anew, given the tables of all other words as the sweep before left them.  So
-words are sampled side by side, and only the restaurants' totals pass between
-them.  The predictive probabilities of the last sweeps are averaged.
-
-Counts are kept by word and never by text, so they grow with the vocabulary.
-Words that make up at least 1 / ``COMMON`` of all tokens number ``COMMON`` at
-most; their probabilities are sent to all tasks.  Tokens of the other words are
-dealt out by word to where their probabilities are."""
+Every context is a restaurant, every word a dish.  A context is the word before;
+all contexts share one parent restaurant of words, whose parent is uniform.  A
+customer of a context opens a table with a chance that grows with the parent's
+probability of the word, and every table is a customer of the parent.
+
+Seating is sampled by Gibbs sweeps: each sweep seats all customers of a word in a
+context anew, given the tables of all others as the sweep before left them.  So
+pairs of context and word are sampled side by side, and only the restaurants'
+totals pass between them, by joins.  A lone customer always has one table, so only
+repeated pairs are sampled.  The seatings of the last sweeps are averaged.
+
+Counts are kept by context and word.  Pairs that only texts outside the training
+set have are listed with a count of 0, so that every token finds its probability
+by its pair.  Pairs that make up at least 1 / ``COMMON`` of all tokens number
+``COMMON`` at most; their probabilities are sent to all tasks.  Tokens of the other
+pairs are dealt out by pair to where their probabilities are."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from roadpulse.llm.tables import stored
-from roadpulse.llm.words import chunks, hash_words, mix, word_spans
+from roadpulse.llm.words import chunks, hash_words, mix
 
-CONTEXTS = 32
-CONTEXT_BITS = 5
 COMMON = 50_000
 SWEEPS, AVERAGED = 3, 2
 STRENGTH = 10.0
 ONE_BY_ONE = 24
 HELD_TOKENS = 2_000_000
-TASK_TOKENS = 4_000_000
+TASK_TOKENS = 2_000_000
 BLOCK_BITS = 12
-WORD = np.uint64((1 << 64) - CONTEXTS)
-COUNTS = "word long, total long, codes array<long>, counts array<long>"
 
 
-def token_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(text, code)`` of all tokens in order: the words, then one end each.
+def token_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, context, word)`` of all tokens in order: the words, then one end each.
 
-    A code is the word's hash with the context in its last bits; the end is word 0."""
+    The end is word 0, and a text's first token has context 0."""
     words, first = hash_words(data, offsets)
     n = len(offsets) - 1
-    starts, ends, _ = word_spans(data, offsets)
-    letters = data | np.uint8(32)
-    tail = letters[ends - 1].astype(np.uint64) * np.uint64(256) + np.where(ends - starts > 1, letters[ends - 2], 0).astype(np.uint64) if len(ends) else words
-    kinds = mix(tail + np.uint64(1)) % np.uint64(CONTEXTS - 1) + np.uint64(1)
     # Each text takes one place more than it has words, for its end.
     place = np.arange(len(words)) + np.repeat(np.arange(n), np.diff(first))
-    codes, context = np.zeros(len(words) + n, np.uint64), np.zeros(len(words) + n + 1, np.uint64)
-    codes[place] = words & WORD
-    context[place + 1] = kinds
-    last = first[1:] + np.arange(n)
-    context[last + 1] = 0  # a text's first token has context 0
-    return np.repeat(np.arange(n), np.diff(first) + 1), codes | context[:-1]
+    word, context = np.zeros(len(words) + n, np.uint64), np.zeros(len(words) + n + 1, np.uint64)
+    word[place] = words
+    context[place + 1] = words
+    return np.repeat(np.arange(n), np.diff(first) + 1), context[:-1], word
 
 
-def _total(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    if counts is None:
-        return np.unique(codes, return_counts=True)
-    codes, at = np.unique(codes, return_inverse=True)
-    return codes, np.bincount(at, counts, len(codes)).astype(np.int64)
+def pair_code(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (context << np.uint64(1)) ^ word
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """One row a word: its count and its counts by context."""
+def count_pairs(texts: DataFrame, learnt: Column) -> DataFrame:
+    """``context, word, n`` for every pair in ``texts``, with its count in those that are ``learnt``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            codes, counts = _total(np.concatenate(held))
+            context, word, weight = map(np.concatenate, zip(*held))
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], names=["code", "n"])
+            _, at, pair = np.unique(pair_code(context, word), return_index=True, return_inverse=True)
+            n = np.bincount(pair, weight, len(at)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], names=["context", "word", "n"])
 
         for batch in batches:
-            for _, data, offsets in chunks(batch.column(0)):
-                held.append(token_codes(data, offsets)[1])
-                if sum(map(len, held)) > HELD_TOKENS:
+            weights = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, data, offsets in chunks(batch.column(0)):
+                text, context, word = token_pairs(data, offsets)
+                held.append((context, word, weights[first + text]))
+                if sum(len(h[0]) for h in held) > HELD_TOKENS:
                     yield flush()
         if held:
             yield flush()
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if not parts:
-            return
-        codes, counts = _total(np.concatenate([c for c, _ in parts]).view(np.uint64), np.concatenate([n for _, n in parts]))
-        words = codes & WORD
-        for start in range(0, len(codes), 500_000):  # cut at the first code of a word
-            low, high = (int(np.searchsorted(words, words[at])) if at < len(codes) else at for at in (start, min(start + 500_000, len(codes))))
-            if low < high:
-                cuts = np.flatnonzero(np.append(True, words[low + 1:high] != words[low:high - 1]))
-                ends = pa.array(np.append(cuts, high - low).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words[low:high][cuts].view(np.int64)), pa.array(np.add.reduceat(counts[low:high], cuts)),
-                     pa.ListArray.from_arrays(ends, pa.array(codes[low:high].view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(counts[low:high]))],
-                    names=["word", "total", "codes", "counts"])
-
-    partial = texts.select("text").mapInArrow(count, "code long, n long")
-    return partial.repartition(F.shiftright("code", CONTEXT_BITS)).mapInArrow(gather, COUNTS)
-
-
-@dataclass
-class Totals:
-    """What a sweep knows of all restaurants: customers and tables by context,
-    and the customers and tables of the parent."""
-
-    vocabulary: int
-    customers: np.ndarray
-    discount: float
-    tables: list[np.ndarray] = field(default_factory=list)
-    parents: list[tuple[float, float]] = field(default_factory=list)
-
-    def spare(self, sweep: int) -> np.ndarray:
-        """The share that each context leaves to the parent."""
-        return (STRENGTH + self.discount * self.tables[sweep]) / (STRENGTH + self.customers)
-
-    def spare_parent(self, sweep: int) -> float:
-        customers, tables = self.parents[sweep]
-        return (STRENGTH + self.discount * tables) / (STRENGTH + customers)
+    partial = texts.select("text", F.coalesce(learnt, F.lit(False)).cast("tinyint").alias("learnt")).mapInArrow(count, "context long, word long, n long")
+    return partial.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
@@ -143,116 +98,103 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.nda
     return tables
 
 
-def sample(words: pa.RecordBatch, totals: Totals) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each sweep that ``totals`` allow: tables by code, tables by word in
-    the parent, the words' parent probabilities and the codes' probabilities."""
-    ends = words.column(2).offsets.to_numpy().astype(np.int64)
-    codes = words.column(2).flatten().to_numpy().view(np.uint64)
-    counts = words.column(3).flatten().to_numpy()
-    owner, cuts = np.repeat(np.arange(words.num_rows), np.diff(ends)), ends[:-1] - ends[0]
-    context = (codes & np.uint64(CONTEXTS - 1)).astype(np.int64)
-    parent = words.column(1).to_numpy() / totals.customers.sum()
-    base = 1 / (totals.vocabulary + 1)
-    for sweep in range(len(totals.tables)):
-        pull = (STRENGTH + totals.discount * totals.tables[sweep][context]) * parent[owner]
-        tables = seat(counts, pull, totals.discount, codes + np.uint64(sweep))
-        arrived = np.add.reduceat(tables, cuts)
-        held_customers, held_tables = totals.parents[sweep]
-        own = seat(arrived.astype(np.int64), np.full(len(arrived), (STRENGTH + totals.discount * held_tables) * base), totals.discount, codes[cuts] + np.uint64(997 + sweep))
-        parent = (arrived - totals.discount * own) / (STRENGTH + held_customers) + totals.spare_parent(sweep) * base
-        given = (counts - totals.discount * tables) / (STRENGTH + totals.customers[context]) + totals.spare(sweep)[context] * parent[owner]
-        yield tables, own, parent, given
-
-
-def fit(words: DataFrame) -> tuple[DataFrame, Totals]:
-    """Sample the seating and return the model: ``word, total, p, codes, ps``
-    with the logarithms of the words' and codes' probabilities, and the totals."""
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, counts = batch.column(2).flatten().to_numpy(), batch.column(3).flatten().to_numpy()
-            context = codes & (CONTEXTS - 1)
-            found = [np.bincount(context, counts, CONTEXTS), np.bincount(context, minlength=CONTEXTS), [batch.num_rows, (counts == 1).sum(), (counts == 2).sum()]]
-            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(found).astype(float)])], names=["v"])
-
-    def summed(step) -> np.ndarray:
-        parts = words.mapInArrow(step, "v array<double>").select(F.posexplode("v").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x"))
-        out = np.zeros(2 * CONTEXTS + 3)
-        for at, x in parts.collect():
-            out[at] = x
-        return out
-
-    start = summed(first)
-    vocabulary, once, twice = start[2 * CONTEXTS:]
-    totals = Totals(int(vocabulary), start[:CONTEXTS], min(0.95, max(0.1, once / max(1.0, once + 2 * twice))))
-    totals.tables.append(start[CONTEXTS:2 * CONTEXTS])
-    totals.parents.append((float(start[CONTEXTS:2 * CONTEXTS].sum()), float(vocabulary)))
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *_, (tables, own, _, _) = sample(batch, totals)
-            context = batch.column(2).flatten().to_numpy() & (CONTEXTS - 1)
-            yield pa.RecordBatch.from_arrays([pa.array([np.append(np.bincount(context, tables, CONTEXTS), own.sum())])], names=["v"])
-
-    for _ in range(SWEEPS - 1):
-        found = summed(sweep)
-        totals.tables.append(found[:CONTEXTS])
-        totals.parents.append((float(found[:CONTEXTS].sum()), float(found[CONTEXTS])))
+def seat_pairs(pairs: DataFrame, contexts: DataFrame, words: DataFrame, discount: float, sweep: int) -> DataFrame:
+    """Seat the customers of repeated pairs: ``tables`` of this sweep, and ``mean`` over the averaged ones."""
+    share = 1 / AVERAGED if sweep >= SWEEPS - AVERAGED else 0.0
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            context, word, n, mean, tables, p = (b.column(k).to_numpy() for k in range(6))
+            seeds = mix(pair_code(context.view(np.uint64), word.view(np.uint64))) + np.uint64(sweep)
+            seated = seat(n, (STRENGTH + discount * tables) * p, discount, seeds)
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(mean + share * seated), pa.array(seated)], names=["context", "word", "n", "mean", "tables"])
+
+    rows = (pairs.select("context", "word", "n", "mean")
+            .join(contexts.select("context", F.col("tables").cast("double")).hint("shuffle_hash"), "context")
+            .join(words.select("word", "p").hint("shuffle_hash"), "word"))
+    return rows.select("context", "word", "n", "mean", "tables", "p").mapInArrow(step, "context long, word long, n long, mean double, tables double")
+
+
+def with_tables(totals: DataFrame, key: str, seated: DataFrame, tables: str) -> DataFrame:
+    """``totals`` with all tables by ``key``: one a pair, and those that repeated pairs have besides."""
+    more = seated.groupBy(key).agg(F.sum(F.col(tables) - 1).alias("more"))
+    return totals.join(more, key, "left").withColumn("tables", F.col("pairs") + F.coalesce("more", F.lit(0.0))).drop("more")
+
+
+def seat_parent(words: DataFrame, pull: float, discount: float, sweep: int) -> DataFrame:
+    """Seat the tables of all contexts as the parent's customers: ``own`` tables by word."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            word, arrived = b.column(0).to_numpy().view(np.uint64), b.column(4).to_numpy()
+            own = np.minimum(seat(arrived.astype(np.int64), np.full(len(arrived), pull), discount, mix(word) + np.uint64(997 + sweep)), arrived)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(own)], names=[*b.schema.names, "own"])
+
+    return words.select("word", "total", "pairs", "mean_p", "tables").mapInArrow(step, "word long, total long, pairs long, mean_p double, tables double, own double")
+
+
+def fit(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Sample the seating and return the model, the number of training tokens and of their words.
+
+    The model has ``code, n, total, score`` for each pair: its code and count, its
+    word's count and the logarithm of the word's probability in the context."""
+    seen = F.count_if(F.col("n") > 0).alias("pairs")
+    contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("customers"), seen), "lm-contexts")
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("total"), seen), "lm-words")
+    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    tokens, vocabulary = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
+    discount = min(0.95, max(0.1, once / max(1.0, once + 2 * twice)))
+    base, parent_tables = 1 / (vocabulary + 1), float(vocabulary)
+
+    words = words.withColumn("mean_p", F.lit(0.0)).withColumn("p", F.col("total") / F.lit(float(max(1, tokens))))
+    seated, tables = pairs.where("n > 1").withColumn("mean", F.lit(0.0)), contexts.withColumn("tables", F.col("pairs"))
+    for sweep in range(SWEEPS):
+        seated = stored(seat_pairs(seated, tables, words, discount, sweep), "lm-seated")
+        tables = with_tables(contexts, "context", seated, "tables")
+        words = stored(seat_parent(with_tables(words, "word", seated, "tables"), (STRENGTH + discount * parent_tables) * base, discount, sweep), "lm-words")
+        customers, parent_tables = words.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("own"), F.lit(0.0))).first()
+        spare = (STRENGTH + discount * parent_tables) / (STRENGTH + customers) * base
+        words = words.withColumn("p", (F.col("tables") - discount * F.col("own")) / (STRENGTH + customers) + spare)
+        if sweep >= SWEEPS - AVERAGED:
+            words = words.withColumn("mean_p", F.col("mean_p") + F.col("p") / AVERAGED)
+
+    room = STRENGTH + F.col("customers")
+    shares = with_tables(contexts, "context", seated, "mean").select("context", room.alias("room"), ((STRENGTH + discount * F.col("tables")) / room).alias("spare"))
+    settled = pairs.where("n < 2").withColumn("mean", F.col("n").cast("double")).unionByName(seated.drop("tables"))
+    given = settled.join(shares.hint("shuffle_hash"), "context").select(
+        F.shiftleft("context", 1).bitwiseXOR(F.col("word")).alias("code"), "word", "n", ((F.col("n") - discount * F.col("mean")) / F.col("room")).alias("own"), "spare")
+    model = given.join(words.select("word", "total", "mean_p").hint("shuffle_hash"), "word").select(
+        "code", "n", "total", F.log10(F.col("own") + F.col("spare") * F.col("mean_p")).alias("score"))
+    return model, tokens, vocabulary
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            last = list(sample(batch, totals))[-AVERAGED:]
-            parent, given = (np.log10(np.mean([s[k] for s in last], axis=0)) for k in (2, 3))
-            codes = batch.column(2)
-            ends = pa.array(codes.offsets.to_numpy() - codes.offsets.to_numpy()[0])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(parent), pa.ListArray.from_arrays(ends, codes.flatten()), pa.ListArray.from_arrays(ends, pa.array(given))],
-                names=["word", "total", "p", "codes", "ps"])
 
-    return words.mapInArrow(predict, "word long, total long, p double, codes array<long>, ps array<double>"), totals
+class Lookup:
+    """Word counts and log-probabilities of the pairs in a part of the model."""
 
+    def __init__(self, part: pa.Table, everything: int):
+        codes, total, score = (part.column(c).combine_chunks().to_numpy() for c in ("code", "total", "score"))
+        order = np.argsort(codes.view(np.uint64))
+        self.codes, self.total, self.scores = codes.view(np.uint64)[order], total[order], score[order]
+        self.everything = everything
 
-class Lookup:
-    """Log-probabilities and counts of the tokens whose words are in a part of the model."""
-
-    def __init__(self, part: pa.Table, totals: Totals):
-        column = lambda name: part.column(name).combine_chunks()
-        words = column("word").to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        self.words, self.parent = words[order], column("p").to_numpy()[order]
-        self.counts = column("total").to_numpy()[order]
-        codes = column("codes").flatten().to_numpy().view(np.uint64)
-        order = np.argsort(codes)
-        self.codes, self.given = codes[order], column("ps").flatten().to_numpy()[order]
-        sweeps = range(len(totals.tables))[-AVERAGED:]
-        self.spare = np.log10(np.mean([totals.spare(s) for s in sweeps], axis=0))
-        self.unknown = np.log10(np.mean([totals.spare_parent(s) for s in sweeps]) / (totals.vocabulary + 1))
-        self.all = float(totals.customers.sum() + totals.vocabulary + 1)
-
-    def known(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.words):
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.codes):
             return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-        at = np.minimum(np.searchsorted(self.words, codes & WORD), len(self.words) - 1)
-        return at, self.words[at] == codes & WORD
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return at, self.codes[at] == codes
 
-    def score(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts, base scores and model scores, for words in the model or in no training text."""
-        at, known = self.known(codes)
-        spare = self.spare[(codes & np.uint64(CONTEXTS - 1)).astype(np.int64)]
-        if not len(self.words):
-            return np.zeros(len(codes), np.int64), np.full(len(codes), -np.log10(self.all)), spare + self.unknown
-        counts = np.where(known, self.counts[at], 0)
-        pair = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        score = np.where(self.codes[pair] == codes, self.given[pair], spare + np.where(known, self.parent[at], self.unknown))
-        return counts, np.log10((counts + 1) / self.all), score
+    def score(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, base scores and model scores of the pairs at these places."""
+        return self.total[at], np.log10((self.total[at] + 1) / self.everything), self.scores[at]
 
 
-def score_texts(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs``.
+def score_texts(docs: DataFrame, model: DataFrame, tokens: int, vocabulary: int) -> DataFrame:
+    """``doc_id, n_tokens, n_known, base_score, score`` for every row of
+    ``docs``, all of whose pairs the model must list.
 
     A null or empty text is its end alone.  Repeated ids are scored each."""
-    least = totals.customers.sum() / COMMON
-    common = model.where(F.col("total") >= least).toArrow()  # COMMON words at most, with CONTEXTS codes each
-    shared = docs.sparkSession.sparkContext.broadcast(Lookup(common, totals))
+    least, everything = max(1.0, tokens / COMMON), tokens + vocabulary + 1
+    common = model.where(F.col("n") >= least).toArrow()  # COMMON pairs at most
+    shared = docs.sparkSession.sparkContext.broadcast(Lookup(common, everything))
     sums_of = ["n_tokens", "n_known", "base_score", "score"]
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,26 +202,27 @@ def score_texts(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
         for batch in batches:
             for first, data, offsets in chunks(batch.column(2)):
                 n = len(offsets) - 1
-                text, codes = token_codes(data, offsets)
-                _, here = table.known(codes)
-                counts, base, score = table.score(codes[here])
+                text, context, word = token_pairs(data, offsets)
+                codes = pair_code(context, word)
+                at, here = table.find(codes)
+                counts, base, score = table.score(at[here])
                 rest = ~here
                 ends = np.append(0, np.cumsum(np.bincount(text[rest], minlength=n))).astype(np.int32)
                 own = text[here]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), batch.column(1).slice(first, n), pa.array(np.bincount(text, minlength=n)),
-                     pa.array(np.bincount(own, minlength=n)), pa.array(np.bincount(own, base, n)), pa.array(np.bincount(own, score, n)),
+                     pa.array(np.bincount(own[counts > 0], minlength=n)), pa.array(np.bincount(own, base, n)), pa.array(np.bincount(own, score, n)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[rest].view(np.int64)))],
                     names=["row", "doc_id", *sums_of, "rest"])
 
     begun = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         begin, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rest array<long>"), "lm-begun")
 
-    def finish(tokens: pa.Table, part: pa.Table) -> pa.Table:
+    def finish(late: pa.Table, part: pa.Table) -> pa.Table:
         """Sums by text, as one row of lists for each block of texts."""
-        codes = tokens.column("code").combine_chunks().to_numpy().view(np.uint64)
-        counts, base, score = Lookup(part, totals).score(codes)
-        rows, at = np.unique(tokens.column("row").combine_chunks().to_numpy(), return_inverse=True)
+        table = Lookup(part, everything)
+        counts, base, score = table.score(table.find(late.column("code").combine_chunks().to_numpy().view(np.uint64))[0])
+        rows, at = np.unique(late.column("row").combine_chunks().to_numpy(), return_inverse=True)
         n, blocks = len(rows), rows >> BLOCK_BITS
         cuts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if n else np.zeros(0, np.int64)
         ends = pa.array(np.append(cuts, n).astype(np.int32))
@@ -293,11 +236,11 @@ def score_texts(docs: DataFrame, model: DataFrame, totals: Totals) -> DataFrame:
         sums = [own.column(c).combine_chunks().to_numpy() + np.bincount(at, lists[x], len(rows)) for c, x in (("n_known", "known"), ("base_score", "base"), ("score", "scores"))]
         return pa.Table.from_arrays([own.column("doc_id").combine_chunks(), own.column("n_tokens").combine_chunks(), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], names=["doc_id", *sums_of])
 
-    parts = max(1, int(totals.customers.sum() // TASK_TOKENS))
-    place = lambda code: F.pmod(F.xxhash64(F.shiftright(code, CONTEXT_BITS)), F.lit(parts)).alias("part")
-    tokens = begun.select("row", F.explode("rest").alias("code")).select("row", "code", place("code"))
-    rare = model.where(F.col("total") < least).select("*", place("word"))
-    late = tokens.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(finish, "block long, rows array<long>, known array<double>, base array<double>, scores array<double>")
+    parts = max(1, tokens // TASK_TOKENS)
+    part = lambda code: F.pmod(F.xxhash64(code), F.lit(parts)).alias("part")
+    rest = begun.select("row", F.explode("rest").alias("code")).select("row", "code", part("code"))
+    rare = model.where(F.col("n") < least).select("code", "total", "score", part("code"))
+    late = rest.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(finish, "block long, rows array<long>, known array<double>, base array<double>, scores array<double>")
     own = begun.select(F.shiftright("row", BLOCK_BITS).alias("block"), "row", "doc_id", *sums_of)
     return own.groupBy("block").cogroup(late.groupBy("block")).applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
@@ -310,6 +253,6 @@ def held_out() -> Column:
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model and smoothed-count log-probabilities of all documents."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    model, totals = fit(stored(count_words(docs.where(~held_out())), "lm-words"))
-    scored = score_texts(docs, stored(model, "lm-model"), totals)
-    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(int(totals.customers.sum())).cast("long").alias("train_tokens"), "base_score", "score")
+    model, tokens, vocabulary = fit(stored(count_pairs(docs, ~held_out()), "lm-pairs"))
+    scored = score_texts(docs, stored(model, "lm-model"), tokens, vocabulary)
+    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

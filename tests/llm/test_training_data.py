@@ -144,14 +144,36 @@ def test_toxicity_on_unseen_texts(spark):
     assert spark.createDataFrame([(None,), ("",)], "text string").select(nothing("text")).distinct().collect()[0][0] == 0.5
 
 
-def test_language_model_adds_up(spark, docs):
-    model, totals = lm_scoring.fit(lm_scoring.count_words(docs))
-    parts = lm_scoring.Lookup(model.toArrow(), totals)
-    # In each context the known words and the unknown one share a probability of about 1.
-    for context in range(3):
-        codes = np.append(parts.words, np.uint64(12345 << 5)) | np.uint64(context)
-        assert abs((10 ** parts.score(codes)[2]).sum() - 1) < 0.05
-    assert lm_scoring.score_texts(docs, model, totals).where("score < 0 and n_known = n_tokens").count() == docs.count()
+def _language_model(texts, learnt):
+    return lm_scoring.fit(lm_scoring.count_pairs(texts, learnt).localCheckpoint())
+
+
+def test_language_model_adds_up(spark, docs, rows):
+    words = sorted({w.decode() for r in rows for w in (r[1] or "").encode().lower().split()}) + ["unseen"]
+    contexts = ["one", "edited", "unseen"]
+    probes = spark.createDataFrame([(-1 - i, f"{c} {w}") for i, (c, w) in enumerate((c, w) for c in contexts for w in words)], "doc_id long, text string")
+    texts = docs.select("doc_id", "text").union(probes)
+    model, tokens, vocabulary = _language_model(texts, F.col("doc_id") > 0)
+    assert vocabulary == len(words)  # the end of a text counts, the unseen word does not
+    scores = {r.code: r.score for r in model.collect()}
+    known = lm_scoring.hash_words(np.frombuffer(" ".join(words).encode(), np.uint8), np.array([0, len(" ".join(words).encode())]))[0]
+    # In each context all words, the end and the unseen word share a probability of 1.
+    for context in contexts:
+        before = np.full(len(words) + 1, known[words.index(context)])
+        codes = lm_scoring.pair_code(before, np.append(known, np.uint64(0))).view(np.int64)
+        assert abs(sum(10 ** scores[c] for c in codes.tolist()) - 1) < 1e-9
+    scored = lm_scoring.score_texts(texts, model, tokens, vocabulary)
+    assert scored.where("doc_id > 0 and score < 0 and n_known = n_tokens").count() == docs.count()
+    assert scored.where("doc_id < 0 and n_known = n_tokens").count() == (len(words) - 1) * 2
+
+
+def test_language_model_tells_previous_words_apart(spark):
+    # Made-up texts: the words before have their last letters in common.
+    seen = [(i, f"w{i % 50}ter t{i % 50}") for i in range(2000)]
+    texts = spark.createDataFrame([*seen, (-1, "w7ter t7"), (-2, "w8ter t7")], "doc_id long, text string")
+    model, tokens, vocabulary = _language_model(texts, F.col("doc_id") >= 0)
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(texts, model, tokens, vocabulary).where("doc_id < 0").collect()}
+    assert got[-1] > got[-2] + 1
 
 
 def test_exact_search(spark):
