@@ -77,10 +77,17 @@ def overspeed_stats_stream(readings: DataFrame, threshold: float = telemetry.OVE
 
     Every reading moves the watermark, so the filter is folded into the
     aggregate (a filter before ``withWatermark`` would stop slow readings
-    from closing windows); windows without an over-speed are dropped."""
-    r = _timed(with_event_time(readings, "ts_ms"), "event_ts", delay, position)
+    from closing windows); windows without an over-speed are dropped.
+
+    Where the topic position's columns are named, copies that a replay
+    delivers are dropped.  A position is known until its window closes, so a
+    reading behind the watermark still counts while its window is open."""
+    r = with_event_time(readings, "ts_ms").withWatermark("event_ts", delay)
+    r = r.withColumn("window", F.window("event_ts", size)).drop("event_ts")
+    if position:
+        r = r.dropDuplicates([*position, "window"])
     over = fleet.above("speed", threshold)
-    agg = (r.groupBy("vehicle_id", F.window("event_ts", size))
+    agg = (r.groupBy("vehicle_id", "window")
            .agg(F.avg(F.when(over, F.col("speed"))).alias("avg_speed"),
                 F.count_if(over).alias("reading_count")))
     return agg.where(F.col("reading_count") > 0).select(
@@ -92,10 +99,11 @@ def overspeed_results_stream(frames: DataFrame, threshold: float = telemetry.OVE
     """The over-speed job from the raw topic to its published rows: bare
     Avro frames are decoded (an undecodable frame fails the query), the
     per-vehicle minute statistics of over-speed readings are computed, and
-    each row becomes a JSON object keyed by vehicle id.  Started into the
-    file sink with a checkpoint, each row is written exactly once."""
-    decoded = frames.select(avro.decode_telemetry("value").alias("t")).select("t.*")
-    return results.row_json(overspeed_stats_stream(decoded, threshold, delay=delay), "vehicle_id")
+    each row becomes a JSON object keyed by vehicle id.  Frames that a replay
+    repeats count once.  Started into the file sink with a checkpoint, each
+    row is written exactly once."""
+    stats = overspeed_stats_stream(decoded_frames(frames), threshold, delay=delay, position=POSITION)
+    return results.row_json(stats, "vehicle_id")
 
 
 # ---------------------------------------------------------------- cars

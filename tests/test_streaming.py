@@ -296,6 +296,22 @@ def test_overspeed_results_stream_publishes_each_row_once(spark, scratch):
         ("v1", 0, 95.0, 2), ("v1", 60000, 110.0, 1), ("v2", 0, 85.0, 1)]
 
 
+def test_overspeed_results_stream_counts_repeated_frames_once(spark, scratch):
+    def frame(off, ts, speed):
+        return (0, off, dt.datetime(2026, 1, 1), b"v1", avro.encode_telemetry_datum("v1", ts, speed, 50, None))
+
+    # Made-up readings: offset 0 comes again in its own and in a later
+    # micro-batch.  Offset 3 is new, and behind the watermark in an open window.
+    batches = [[frame(0, 1_000, 90.0), frame(0, 1_000, 90.0), frame(1, 40_000, 100.0)],
+               [frame(2, 41_000, 50.0)],
+               [frame(0, 1_000, 90.0), frame(1, 40_000, 100.0), frame(3, 2_000, 110.0)],
+               [frame(4, SENTINEL_MS, 1.0)]]
+    _files(spark, f"{scratch}/frames", batches, FRAME)
+    _run_memory(S.overspeed_results_stream(_stream(spark, f"{scratch}/frames", FRAME)), "repeated_s", f"{scratch}/ck")
+    got = [json.loads(r.value) for r in spark.table("repeated_s").collect()]
+    assert [(v["window_start"], v["avg_speed"], v["reading_count"]) for v in got] == [(0, 100.0, 3)]
+
+
 CHG = "change_id long, vehicle_id string, updated_ms long, model string, owner string"
 
 
