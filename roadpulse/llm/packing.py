@@ -18,6 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from roadpulse.llm.tables import stored
+
 CAPACITY = 8192
 GROUP_ROWS = 4096
 PLACES = "doc_id long, piece int, start long, length long, sequence_id string, offset long"
@@ -88,9 +90,16 @@ def content_cluster() -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"\s+", " "))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, source, text`` with a number of its own for every row, written once so that it stays."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), "numbered-texts")
+
+
 def sequences(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The packed texts: ``sequence_id, text, doc_ids, n_chars``, from documents with unique ids."""
-    parts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(places, "doc_id").select(
+    """The packed texts: ``sequence_id, text, doc_ids, n_chars``.
+
+    ``row`` tells the rows of ``docs`` apart and joins them to their ``places``."""
+    parts = docs.select("row", "doc_id", F.coalesce("text", F.lit("")).alias("text")).join(places, "row").select(
         "sequence_id", F.struct("offset", "length", "doc_id", F.substring("text", F.col("start").cast("int") + 1, F.col("length").cast("int")).alias("text")).alias("part"))
     whole = parts.groupBy("sequence_id").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     text = F.array_join(F.col("parts.text"), "")
@@ -104,5 +113,9 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
-    """The documents as packed sequences of 8,192 characters."""
-    return sequences(docs, pack(docs, F.length(F.coalesce("text", F.lit(""))), content_cluster()))
+    """The documents as packed sequences of 8,192 characters.
+
+    Ids may be null or repeated: each row is packed once, by a key written with it."""
+    rows = numbered(docs)
+    places = pack(rows.withColumn("doc_id", F.col("row")), F.length(F.coalesce("text", F.lit(""))), content_cluster())
+    return sequences(rows, places.withColumnRenamed("doc_id", "row"))

@@ -97,14 +97,18 @@ def scan_unseen(texts: DataFrame, id_col: str, ledger: DataFrame | None, rules:
     return addressed.join(blobs, one).select("blob", "versions", spans.alias("spans")).dropDuplicates(["blob"])
 
 
+def _spans_by_blob(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``blob, _spans`` of the texts in which the rules found something, in order of start, then of rule."""
+    current = [r.version for r in rules]
+    return (ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("_all"))
+            .select("blob", F.array_sort(F.filter("_all", lambda s: s["version"].isin(current))).alias("_spans")))
+
+
 def findings(texts: DataFrame, id_col: str, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``id_col, spans`` for every row of ``texts``, from the ledger; spans are
     in order of start, then of rule.  Rows without a finding have an empty list."""
-    current = [r.version for r in rules]
-    held = (ledger.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("_all"))
-            .select("blob", F.array_sort(F.filter("_all", lambda s: s["version"].isin(current))).alias("_spans")))
     rows = texts.select(id_col, blob_of(F.col("text")).alias("blob"))
-    return rows.join(held, "blob", "left").select(id_col, F.coalesce("_spans", F.array().cast(SPANS)).alias("spans"))
+    return rows.join(_spans_by_blob(ledger, rules), "blob", "left").select(id_col, F.coalesce("_spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def mask(text: Column, spans: Column, mark: str = "[secret]") -> Column:
@@ -127,11 +131,11 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def scanned(spark: SparkSession, texts: DataFrame, id_col: str) -> DataFrame:
-    """``id_col, spans`` of all rows, through a new ledger in the shared folder."""
+def new_ledger(spark: SparkSession, texts: DataFrame, id_col: str) -> DataFrame:
+    """The ledger of all texts, written to the shared folder."""
     path = new_checkpoint_path(spark, "secret-ledger")
     scan_unseen(texts, id_col, None).write.parquet(path)
-    return findings(texts, id_col, spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def scan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,17 +144,18 @@ def scan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_RULES))
     counts = [_count(F.col("spans"), r.kind) for r in BASE_RULES]
-    return scanned(spark, docs, "doc_id").select(
+    return findings(docs, "doc_id", new_ledger(spark, docs, "doc_id")).select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents with their secrets masked; ``n_chars`` follows the new text.
 
-    Documents without a secret are returned as they are."""
-    found = scanned(spark, docs, "doc_id").where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    masked = docs.join(found, "doc_id", "left").withColumn(
-        "_clean", F.when(F.col("spans").isNotNull(), mask(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
-    changed = F.when(F.col("spans").isNotNull(), F.length("_clean").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    Documents without a secret are returned as they are.  Findings are joined by
+    the text's content, so ids may be null or repeated."""
+    found = _spans_by_blob(new_ledger(spark, docs, "doc_id"), RULES).withColumnRenamed("blob", "_blob")
+    masked = docs.withColumn("_blob", blob_of(F.col("text"))).join(found, "_blob", "left").withColumn(
+        "_clean", F.when(F.col("_spans").isNotNull(), mask(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
+    changed = F.when(F.col("_spans").isNotNull(), F.length("_clean").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     new = {"text": F.col("_clean").alias("text"), "n_chars": changed.alias("n_chars")}
     return masked.select(*[new.get(c, F.col(c)) for c in docs.columns])

@@ -123,6 +123,16 @@ def test_packing_keeps_all_text_without_conflicts(docs, rows):
     assert (got["offset"] + got["length"]).max() <= 300
 
 
+def test_null_and_repeated_ids_are_packed_and_masked_once(spark):
+    # Made-up passwords.
+    texts = [(None, "aaa token: abcdefgh1"), (None, "bbb"), (7, "ccc token: abcdefgh2"), (7, "dddd clean text of the same id")]
+    docs = spark.createDataFrame([(i, t, "en", None, len(t)) for i, t in texts], SCHEMA)
+    packed = "".join(r.text for r in packing.packed_texts(docs).collect())
+    assert len(packed) == sum(len(t) for _, t in texts) and all(packed.count(t) == 1 for _, t in texts)
+    masked = sorted(r.text for r in secrets.mask_documents(spark, docs).collect())
+    assert masked == ["aaa [secret]", "bbb", "ccc [secret]", "dddd clean text of the same id"]
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://A.example.NET/en/x?y", "http://b.net/", "http://c.org/fr/", "https://cheap-pills-online.shop/en/4", "https://city-library.gov/en/4", None, "no url"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
