@@ -128,5 +128,6 @@ def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that score below the threshold."""
-    return docs.where(scorer(spark, learned(spark, docs, base_dir))("text") < THRESHOLD)
+    """The documents that score below the threshold; all of them if no label taught the model."""
+    model = learned(spark, docs, base_dir)
+    return docs.where(scorer(spark, model)("text") < THRESHOLD) if len(model[0]) else docs

@@ -154,6 +154,11 @@ def test_toxicity_on_unseen_texts(spark):
     assert spark.createDataFrame([(None,), ("",)], "text string").select(nothing("text")).distinct().collect()[0][0] == 0.5
 
 
+def test_no_labels_drop_no_documents(spark, docs, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert toxicity.drop_toxic(spark, docs, scratch).count() == docs.count()
+
+
 def _language_model(texts, learnt):
     return lm_scoring.fit(lm_scoring.count_pairs(texts, learnt).localCheckpoint())
 
