@@ -32,6 +32,14 @@ WANTED_HOSTS = ("library.edu", "science-news.org", "blog.maria.dev", "recipes.fo
                 "books.review", "www.village-school.org", "theatre.arts", "m.north-coast.com", "the-other-thing.blog",
                 "www.mathematics.org", "thin-ice.com", "blog.birthday-cakes.com", "station.radio", "www.nation.com")
 LABELLED_PATHS = ("/en/12", "/de/345.html", "/fr/7/", "/articles/2024/08", "")
+# Hosts that have both kinds of pages, so that only the path tells them apart.
+NEUTRAL_HOSTS = ("north-hill.com", "pages.maria-k.net", "www.openspace.io", "my-site.co", "users.hosting.org", "blue-river.info")
+UNWANTED_PATHS = ("/online-casino/welcome", "/casino/free-spins", "/cheap-pills/order", "/buy-viagra/now", "/adult-videos/new",
+                  "/xxx/cams.html", "/porn/free", "/betting/tips", "/payday-loans/apply", "/warez/crack-download",
+                  "/replica-watches/sale", "/phishing/verify-login", "/spam/links", "/poker/bonus", "/adult-dating/join")
+WANTED_PATHS = ("/library/books", "/science/news", "/recipes/soup.html", "/museum/visit", "/weather/today", "/history/towns",
+                "/garden/roses", "/health/advice", "/school/timetable", "/docs/install", "/music/lessons", "/travel/notes",
+                "/council/minutes", "/theatre/plays", "/about/contact")
 
 FEATURES = 1 << 12
 NGRAM = 4
@@ -75,7 +83,9 @@ def _vectors(urls: DataFrame) -> DataFrame:
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """``url, unwanted``: the small table that the model learns from."""
     hosts = [(h, 1.0) for h in UNWANTED_HOSTS] + [(h, 0.0) for h in WANTED_HOSTS]
-    return spark.createDataFrame([(f"https://{h}{p}", y) for h, y in hosts for p in LABELLED_PATHS], "url string, unwanted double")
+    paths = [(p, 1.0) for p in UNWANTED_PATHS] + [(p, 0.0) for p in WANTED_PATHS + LABELLED_PATHS]
+    rows = [(f"https://{h}{p}", y) for h, y in hosts for p in LABELLED_PATHS] + [(f"https://{h}{p}", y) for h in NEUTRAL_HOSTS for p, y in paths]
+    return spark.createDataFrame(rows, "url string, unwanted double")
 
 
 def train(labelled: DataFrame, strength: float = 0.01) -> LogisticRegressionModel:

@@ -142,6 +142,13 @@ def test_url_rules_and_model(spark):
     assert (got[0].host, got[0].path, got[5].host, got[6].path) == ("a.example.net", "/en/x", "", "")
 
 
+def test_paths_decide_on_neutral_hosts(spark):
+    urls = ["https://green-lake.com/online-casino/bonus", "https://green-lake.com/cheap-pills/7", "https://green-lake.com/library/opening-hours", "https://green-lake.com/en/12"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, url_filter.train(url_filter.labelled_urls(spark)), url_filter.PAGE_RULES).collect()}
+    assert [got[i] for i in range(4)] == ["block", "block", "allow", "allow"]
+
+
 def test_toxicity_on_unseen_texts(spark):
     rnd = random.Random(8)
     # Made-up labels: texts with the word "rotten" count as toxic.
