@@ -80,12 +80,17 @@ def car_current_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def overspeed_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vehicle and minute, mean and count of the over-speed readings that
-    were on time.  Every frame moves time, over-speed or not; the vehicle
-    lookup of the streaming job does not change these statistics, so the
-    batch form leaves it out."""
+    were on time.  Every frame moves time, over-speed or not.  Each reading
+    gets the model and owner current at its time.  The statistics do not return
+    them; how many readings have none is observed as ``overspeed_lookup``."""
     frames = topic_jobs.telemetry_frames(spark, base_dir)
     kept = _on_time(frames, "ts_ms", MINUTE_MS, FLEET_LATENESS_MS)
-    return telemetry.speed_stats(telemetry.tag_overspeed(kept))
+    changes = read_landed(spark, base_dir, VEHICLE_INFO,
+                          ["vehicle_id", "updated_ms", "model", "owner"])
+    known = enrichment.enrich_as_of(telemetry.tag_overspeed(kept), changes).observe(
+        "overspeed_lookup", F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("model").isNull() & F.col("owner").isNull()).alias("unknown_vehicle"))
+    return telemetry.speed_stats(known)
 
 
 def overspeed_stats_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ def test_overspeed_messages_round_trip(spark, sf001):
         assert want[(obj["vehicle_id"], obj["window_start"])] == obj
 
 
+def test_overspeed_job_looks_up_vehicles(spark, sf001):
+    files = pipelines.overspeed_stats_job(spark, sf001).inputFiles()
+    assert any("vehicle_info" in f for f in files)
+
+
 def test_streamed_uv_results_read_back(spark, scratch):
     # Made-up visits; the far-future row closes every window.
     visits = [("p", "u1", 1_000), ("p", "u2", 61_000), ("q", "u1", 62_000),
