@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from roadpulse.llm import ngram_join
 from roadpulse.llm.tables import stored
 
 CAPACITY = 8192
@@ -95,6 +96,17 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), "numbered-texts")
 
 
+def with_clusters(docs: DataFrame) -> DataFrame:
+    """``doc_id, source, length, cluster`` of every row, near-duplicates sharing a
+    cluster: five-word sequences, a similarity of 0.8 or more, in any case.  Texts
+    without words share one if they are equal but for white space."""
+    rows = numbered(docs)
+    alike = ngram_join.join_similar(rows.select(F.col("row").alias("doc_id"), F.lower("text").alias("text")), n=5, percent=80)
+    groups = alike.where("n_shingles > 0").select(F.col("doc_id").alias("row"), F.concat(F.lit("near-"), "component_id").alias("near"))
+    own = rows.select("row", "doc_id", "source", F.length(F.coalesce("text", F.lit(""))).alias("length"), content_cluster().cast("string").alias("same"))
+    return own.join(groups, "row", "left").select("doc_id", "source", "length", F.coalesce("near", "same").alias("cluster"))
+
+
 def sequences(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The packed texts: ``sequence_id, text, doc_ids, n_chars``.
 
@@ -108,8 +120,8 @@ def sequences(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of all documents in sequences of 8,192 characters."""
-    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "source", "text")
-    return pack(docs, F.length(F.coalesce("text", F.lit(""))), content_cluster())
+    docs = with_clusters(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    return pack(docs, F.col("length"), F.col("cluster"))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:

@@ -123,6 +123,15 @@ def test_packing_keeps_all_text_without_conflicts(docs, rows):
     assert (got["offset"] + got["length"]).max() <= 300
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    rnd = random.Random(4)
+    words = _text(rnd, 80).split(" ")
+    texts = [" ".join([*words[:k], "edited", *words[k + 1:]]) for k in range(0, 3)] + [_text(rnd, 80) for _ in range(3)]
+    spark.createDataFrame([(i, t, "en", f"s{i}", len(t)) for i, t in enumerate(texts)], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.sequence_id for r in packing.pack_documents(spark, scratch).collect()}
+    assert len(got) == 6 and len({got[i] for i in range(3)}) == 3
+
+
 def test_null_and_repeated_ids_are_packed_and_masked_once(spark):
     # Made-up passwords.
     texts = [(None, "aaa token: abcdefgh1"), (None, "bbb"), (7, "ccc token: abcdefgh2"), (7, "dddd clean text of the same id")]
