@@ -176,7 +176,7 @@ def test_no_labels_drop_no_documents(spark, docs, scratch):
 
 
 def _language_model(texts, learnt):
-    return lm_scoring.fit(lm_scoring.count_pairs(texts, learnt).localCheckpoint())
+    return lm_scoring.fit(lm_scoring.count_pairs(texts, learnt).checkpoint())
 
 
 def test_language_model_adds_up(spark, docs, rows):
