@@ -60,10 +60,13 @@ def _only_fields(value: Column, fields: Sequence[str]) -> Column:
 def _one_value(value: Column) -> Column:
     """True when ``value`` is one JSON value with nothing behind it.  The JSON
     functions stop at the end of the first value, so the text is put into an
-    object in front of a closing field, which then must be found."""
+    object in front of a closing field, which then must be found.  Further
+    fields would fit in there too; in a list they would not, nor would a list
+    with further values have one."""
     closed = F.concat(F.lit('{"message":'), value, F.lit(',"_end_of_message_":1}'))
     found = F.from_json(closed, "message string, _end_of_message_ int", {"allowUnquotedFieldNames": "false", "allowSingleQuotes": "false"})
-    return F.coalesce(found["message"].isNotNull() & found["_end_of_message_"].isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(found["message"].isNotNull() & found["_end_of_message_"].isNotNull() & alone, F.lit(False))
 
 
 def _is_object(parsed: Column, value: Column) -> Column:
