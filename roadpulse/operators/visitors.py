@@ -88,24 +88,42 @@ def rollup_sketches(panes: DataFrame, size_ms: int) -> DataFrame:
             .select("product_id", "window_start", "window_end", "sketch"))
 
 
+def window_unions(panes: DataFrame, ends: DataFrame, n: int) -> DataFrame:
+    """``product_id, end, sketch``: for every row of ``ends`` (``product_id, end``) the
+    union of the panes (``product_id, p, sketch``) from ``end - n + 1`` to ``end``.
+    Windows without a pane are left out.
+
+    Time is cut into blocks of ``n`` panes, so a window touches two blocks at most.
+    Running unions go forward from each block's start and back from its end; a window
+    is the union of one of either kind.  A task sorts one product's block, whatever
+    the product's share of events and the length of the input."""
+    no_sketch = F.lit(None).cast("binary")
+    first = F.col("end") - F.lit(n - 1)
+    asked = ends.select("product_id", F.explode(F.array(
+        F.struct(F.col("end").alias("p"), F.lit(True).alias("forward"), F.col("end").alias("end")),
+        F.struct(first.alias("p"), F.lit(False).alias("forward"), F.col("end").alias("end")))).alias("r")).select("product_id", "r.*", no_sketch.alias("sketch"))
+    rows = panes.select("product_id", "p", "sketch").unionByName(asked, allowMissingColumns=True).withColumn("block", floor_div("p", n))
+    block = Window.partitionBy("product_id", "block")
+    so_far = lambda order: block.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def union(order: Column) -> Column:
+        # The union of no sketch is an empty one of another size, so it is not taken.
+        return F.when(F.count("sketch").over(so_far(order)) > 0, sketches.merge_of("sketch").over(so_far(order)))
+
+    halves = (rows.withColumns({"_to": union(F.col("p").asc()), "_from": union(F.col("p").desc())}).where("end IS NOT NULL")
+              .select("product_id", "end", F.when(F.col("forward"), F.col("_to")).otherwise(F.col("_from")).alias("sketch")))
+    return halves.where("sketch IS NOT NULL").groupBy("product_id", "end").agg(sketches.merge_of("sketch").alias("sketch"))
+
+
 def trailing_uv(panes: DataFrame, window_ms: int = HOUR_MS, bucket_ms: int = MINUTE_MS,
                 out: str = "uv_count") -> DataFrame:
-    """For every pane ending at ``E``, the estimate over ``[E - window, E)``.
-
-    A range frame over the pane index unions the panes of the trailing
-    window; a product's partition holds one row per active bucket, so its
-    size is bounded by the time span whatever the product's share of events.
-    """
+    """For every pane ending at ``E``, the estimate over ``[E - window, E)``."""
     n = _check_multiple(window_ms, bucket_ms)
-    idx = floor_div("window_start", bucket_ms)
-    w = (Window.partitionBy("product_id").orderBy(idx)
-         .rangeBetween(-(n - 1), 0))
-    return panes.select(
-        "product_id",
-        (F.col("window_end") - F.lit(window_ms)).alias("window_start"),
-        "window_end",
-        sketches.estimate(sketches.merge_of("sketch").over(w)).alias(out),
-    )
+    placed = panes.select("product_id", floor_div("window_start", bucket_ms).alias("p"), "sketch")
+    end = (F.col("end") + 1) * F.lit(bucket_ms)
+    return window_unions(placed, placed.select("product_id", F.col("p").alias("end")), n).select(
+        "product_id", (end - F.lit(window_ms)).alias("window_start"), end.alias("window_end"),
+        sketches.estimate("sketch").alias(out))
 
 
 def trailing_uv_revisions(visits: DataFrame, arrival: list[str], high_water: str = "high_water",
@@ -213,34 +231,20 @@ def sliding_uv(panes: DataFrame, window_ms: int = HOUR_MS, slide_ms: int = MINUT
     A pane at index ``p`` belongs to the windows starting at ``p - n + 1`` to
     ``p``, so the set of panes in a window changes only where a pane enters
     (``p - n + 1``) or leaves (``p + 1``).  The union is computed once per
-    such breakpoint with a forward range frame, and the value is repeated for
-    the windows up to the next breakpoint.  Only output rows are generated;
-    events are never copied per window.
+    such breakpoint, and the value is repeated for the windows up to the next.
+    The start of a block of ``n`` is a breakpoint too, so that no run of windows
+    crosses it.  Only output rows are generated; events are never copied per window.
     """
     n = _check_multiple(window_ms, slide_ms)
-    p = floor_div("window_start", slide_ms)
-    # Each pane travels with its two breakpoints, so the panes are read in
-    # one pass.  Panes sharing a breakpoint repeat its mark; the repeats
-    # have the same union and are dropped below as empty segments.
-    no_sketch = F.lit(None).cast("binary")
-    rows = panes.select("product_id", F.explode(F.array(
-        F.struct(p.alias("pos"), F.col("sketch").alias("sketch"), F.lit(False).alias("mark")),
-        F.struct((p - F.lit(n - 1)).alias("pos"), no_sketch.alias("sketch"), F.lit(True).alias("mark")),
-        F.struct((p + F.lit(1)).alias("pos"), no_sketch.alias("sketch"), F.lit(True).alias("mark")),
-    )).alias("r")).select("product_id", "r.pos", "r.sketch", "r.mark")
-    w = Window.partitionBy("product_id").orderBy("pos")
-    frame = w.rangeBetween(0, n - 1)
-    at_marks = (rows
-                .withColumn("merged", sketches.merge_of("sketch").over(frame))
-                .where("mark")
-                .select("product_id", "pos", "merged"))
-    segs = (at_marks
-            .withColumn("next_pos", F.lead("pos").over(w))
-            .where(F.col("merged").isNotNull() & (F.col("next_pos") > F.col("pos")))
-            .select("product_id", "pos", "next_pos",
-                    sketches.estimate("merged").alias(out))
-            .where(F.col(out) > 0))
-    return _expand_segments(segs, "pos", "next_pos", window_ms, slide_ms, out)
+    placed = panes.select("product_id", floor_div("window_start", slide_ms).alias("p"), "sketch")
+    p = F.col("p")
+    marks = placed.select("product_id", F.explode(F.array(p - F.lit(n - 1), p - F.pmod(p, F.lit(n)), p + F.lit(1))).alias("pos")).distinct()
+    merged = window_unions(placed, marks.select("product_id", (F.col("pos") + F.lit(n - 1)).alias("end")), n)
+    at_marks = marks.join(merged.select("product_id", (F.col("end") - F.lit(n - 1)).alias("pos"), sketches.estimate("sketch").alias(out)),
+                          ["product_id", "pos"], "left")
+    w = Window.partitionBy("product_id", floor_div("pos", n)).orderBy("pos")
+    segs = at_marks.withColumn("next_pos", F.coalesce(F.lead("pos").over(w), (floor_div("pos", n) + 1) * F.lit(n)))
+    return _expand_segments(segs.where(F.col(out).isNotNull()), "pos", "next_pos", window_ms, slide_ms, out)
 
 
 def _expand_segments(segs: DataFrame, start: str, end: str, window_ms: int, slide_ms: int,

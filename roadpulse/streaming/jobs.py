@@ -21,8 +21,10 @@ loses nor repeats output.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,15 +32,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roadpulse.functions import avro, sketches
+from roadpulse.functions import avro, registers, sketches
+from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, floor_div
 from roadpulse.operators import enrichment, fleet, telemetry
 from roadpulse.sinks import results
 from roadpulse.sinks.tables import merge_new_rows, read_existing, upsert_by_key
 from roadpulse.sources import messages
 
-# The grouped-state function below runs in Python workers, which may not
+# The grouped-state functions below run in Python workers, which may not
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(registers)
+
+
+POSITION = ["kafka_partition", "kafka_offset"]
 
 
 def with_event_time(df: DataFrame, ms_col: str, out: str = "event_ts") -> DataFrame:
@@ -119,6 +126,58 @@ def car_means_arrival_stream(cars: DataFrame, arrival: str = "kafka_ts",
     return agg.select("car_id", *_bounds(), "avg_speed")
 
 
+LIVE_MEANS = "car_id string, window_start long, window_end long, avg_speed double"
+LIVE_STATE = "start long, total double, readings long, partitions array<int>, offsets array<long>"
+
+
+def _live_means_fn(size_ms: int, remember_ms: int) -> Callable:
+    def means(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        start, total, readings, partitions, offsets = state.get if state.exists else (0, 0.0, 0, [], [])
+        last = dict(zip(partitions, offsets))
+        if readings and start + size_ms <= now:
+            yield pd.DataFrame([(key[0], start, start + size_ms, total / readings)],
+                               columns=["car_id", "window_start", "window_end", "avg_speed"])
+            readings = 0
+        new = [pdf for pdf in batches if len(pdf)]
+        if new:
+            rows = pd.concat(new).drop_duplicates(POSITION)
+            # A topic partition is read in order, so what lies behind is a copy.
+            rows = rows[rows["kafka_offset"] > rows["kafka_partition"].map(last).fillna(-1)]
+            last |= rows.groupby("kafka_partition")["kafka_offset"].max().to_dict()
+            if len(rows):
+                if not readings:
+                    start, total = now - now % size_ms, 0.0
+                total, readings = total + float(rows["speed"].sum(skipna=False)), readings + len(rows)
+        elif not readings and state.hasTimedOut and start + size_ms + remember_ms <= now:
+            state.remove()
+            return
+        state.update((start, total, readings, [int(p) for p in last], [int(o) for o in last.values()]))
+        state.setTimeoutDuration(start + size_ms - now if readings else max(1, start + size_ms + remember_ms - now))
+    return means
+
+
+def car_means_live_stream(cars: DataFrame, size_ms: int = 10_000, remember_ms: int = HOUR_MS) -> DataFrame:
+    """Mean speed per car and window of the clock at which the job reads a message.
+
+    A timer closes each window, so its row comes out without a later message, within
+    one trigger of the window's end.  A message that comes late, because its topic
+    partition lags, counts in the window in which it is read; none is lost.  Spark
+    stores the time of each micro-batch, so one that runs again gives the same rows.
+
+    ``cars`` has the topic position.  A position counts once: a car's last offsets
+    are known until ``remember_ms`` after its last window."""
+    return (cars.select("car_id", "speed", *POSITION).groupBy("car_id")
+            .applyInPandasWithState(_live_means_fn(size_ms, remember_ms), LIVE_MEANS, LIVE_STATE,
+                                    "append", GroupStateTimeout.ProcessingTimeTimeout))
+
+
+def car_speed_results_stream(topic: DataFrame, size_ms: int = 10_000) -> DataFrame:
+    """The live mean-speed job from the car topic to its rows.  A malformed message or
+    an unknown field fails the query.  Start it with a trigger of about a second."""
+    return car_means_live_stream(messages.parse_cars(topic.select(*POSITION, "value")), size_ms)
+
+
 def car_window_stream(cars: DataFrame, size: str = "5 minutes", delay: str = "5 seconds",
                       violations_only: bool = False,
                       limit: float = fleet.SPEED_LIMIT_KMH,
@@ -143,15 +202,69 @@ def temperature_alert_stream(cars: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- visitors
 
+DENSE_OUT = "product_id string, window_start long, window_end long, uv long"
+DENSE_STATE = "done long, minutes array<long>, users array<binary>"
+
+
+def _dense_fn(n: int, slide_ms: int) -> Callable:
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        passed = state.getCurrentWatermarkMs()
+        closed = passed // slide_ms - n  # the last window that has closed, by its first minute
+        done, minutes, users = state.get if state.exists else (closed, [], [])
+        held = {m: np.frombuffer(zlib.decompress(u), np.uint8) for m, u in zip(minutes, users)}
+        out = []
+        for s in sorted({s for m in held for s in range(max(m - n, done) + 1, min(m, closed) + 1)}):
+            union = np.maximum.reduce([u for m, u in held.items() if s <= m < s + n])
+            out.append((key[0], s * slide_ms, (s + n) * slide_ms, registers.estimate(union)))
+        held = {m: u for m, u in held.items() if m > closed}
+        for pdf in batches:
+            for m, hashes in pdf.groupby("minute")["user"]:
+                if m > closed:  # a late event still counts where its windows are open
+                    held[m] = held[m].copy() if m in held else np.zeros(registers.PLACES, np.uint8)
+                    registers.add(held[m], hashes.to_numpy())
+        if held:
+            state.update((max(done, closed), [int(m) for m in held], [zlib.compress(u.tobytes(), 1) for u in held.values()]))
+            wake = (max(min(held) - n, closed) + 1 + n) * slide_ms
+            state.setTimeoutTimestamp(max(wake - 1, passed + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["product_id", "window_start", "window_end", "uv"])
+    return count
+
+
 def sliding_uv_stream(events: DataFrame, user: str = "user_id", product: str = "product_id",
-                      ts_ms: str = "ts_ms", delay: str = "30 seconds") -> DataFrame:
-    """Sketch estimates per product for one-hour windows sliding by a minute;
-    each window is emitted once when it closes."""
-    r = with_event_time(events.where(F.col(user).isNotNull() & F.col(product).isNotNull()), ts_ms)
-    r = r.withWatermark("event_ts", delay)
-    agg = (r.groupBy(F.col(product).alias("product_id"), F.window("event_ts", "1 hour", "1 minute"))
-           .agg(sketches.sketch_of(user).alias("sketch")))
-    return agg.select("product_id", *_bounds(), sketches.estimate("sketch").alias("uv"))
+                      ts_ms: str = "ts_ms", delay: str = "30 seconds", window_ms: int = HOUR_MS,
+                      slide_ms: int = MINUTE_MS) -> DataFrame:
+    """Estimated distinct users per product for one-hour windows sliding by a minute;
+    each window is emitted once, when the watermark passes its end.
+
+    State holds one set of registers per product and minute, and an event goes into
+    its minute only.  A window is the union of its minutes, made when it closes.  An
+    event behind the watermark is left out of the windows that have closed.  Copies of
+    an event change nothing."""
+    # Spark drops what lies behind the watermark, so an event's time is that of its last
+    # window's end, and the delay is longer by as much.
+    kept = events.where(F.col(user).isNotNull() & F.col(product).isNotNull())
+    r = (kept.withColumn("open_until", F.timestamp_millis(F.col(ts_ms) + F.lit(window_ms)))
+         .withWatermark("open_until", f"{delay} {window_ms} milliseconds"))
+    return (r.select(F.col(product).alias("product_id"), floor_div(ts_ms, slide_ms).alias("minute"),
+                     F.xxhash64(user).alias("user"), "open_until").groupBy("product_id")
+            .applyInPandasWithState(_dense_fn(window_ms // slide_ms, slide_ms), DENSE_OUT, DENSE_STATE,
+                                    "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def product_uv_results_stream(topic: DataFrame, delay: str = "30 seconds") -> DataFrame:
+    """The dense unique-visitor job from behaviour messages to its text lines.
+
+    Messages that cannot be parsed are left out; :func:`behavior_rejects_stream` has them."""
+    accepted, _ = messages.split_behavior(topic.select(*POSITION, "value"))
+    return results.uv_text(sliding_uv_stream(accepted, delay=delay))
+
+
+def behavior_rejects_stream(topic: DataFrame) -> DataFrame:
+    """The behaviour messages that cannot be parsed, with their topic position."""
+    return messages.split_behavior(topic.select(*POSITION, "value"))[1]
 
 
 def minute_sketch_stream(events: DataFrame, user: str = "user_id", product: str = "product_id",
@@ -319,9 +432,6 @@ def ingest_behavior_batches(spark: SparkSession, events_path: str,
     return handle
 
 
-POSITION = ["kafka_partition", "kafka_offset"]
-
-
 def ingest_batches(spark: SparkSession, parse: Callable[[DataFrame], DataFrame],
                    path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that parses each micro-batch of topic
@@ -354,17 +464,18 @@ def ingest_telemetry_batches(spark: SparkSession, path: str) -> Callable[[DataFr
     return ingest_batches(spark, decoded_frames, path)
 
 
-def start(result: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
+def start(result: DataFrame, path: str | None, checkpoint: str, output_mode: str = "append",
           fmt: str = "parquet", trigger: dict | None = None,
-          query_name: str | None = None) -> StreamingQuery:
-    """Start ``result`` into a file (or memory/console) sink with a checkpoint."""
-    writer = (result.writeStream.outputMode(output_mode).format(fmt)
+          query_name: str | None = None, options: Mapping[str, str] | None = None) -> StreamingQuery:
+    """Start ``result`` into a sink with a checkpoint.  ``options`` are the sink's own,
+    such as ``kafka.bootstrap.servers`` and ``topic``; sinks other than files take no path."""
+    writer = (result.writeStream.outputMode(output_mode).format(fmt).options(**(options or {}))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:
         writer = writer.trigger(**trigger)
-    if fmt in ("memory", "console"):
+    if path is None or fmt in ("memory", "console"):
         return writer.start()
     return writer.start(path)
 

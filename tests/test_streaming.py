@@ -7,7 +7,10 @@ import json
 import os
 import random
 import shutil
+import time
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
@@ -449,3 +452,84 @@ def test_topic_ingest_streams_resume_and_drop_copies(spark, sf0001, scratch, tab
     got = sorted(repr(tuple(r)) for r in spark.read.parquet(out).select(*cols).collect())
     want = sorted(repr(tuple(r)) for r in want_df.collect())
     assert got == want and got
+
+
+def _resumed(spark, src, schema, batches, start):
+    """Run a query over the first micro-batch, and again from its checkpoint over the others."""
+    _files(spark, src, batches[:1], schema)
+    for k, more in enumerate([[], batches[1:]]):
+        _files(spark, f"{src}-{k}", more, schema)
+        for f in sorted(glob.glob(f"{src}-{k}/*.parquet")):
+            shutil.copy(f, f"{src}/{os.path.basename(f).replace('part-', 'part-1')}")
+        q = start(_stream(spark, src, schema))
+        yield q
+        q.stop()
+
+
+def _written(spark, out, schema):
+    return spark.read.schema(schema).parquet(out).collect() if os.path.isdir(f"{out}/_spark_metadata") else []
+
+
+CAR_TOPIC = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string"
+
+
+def test_live_means_come_out_when_their_window_closes(spark, scratch):
+    def message(partition, offset, hours_ago, car, speed):
+        return (partition, offset, dt.datetime(2026, 1, 2) - dt.timedelta(hours=hours_ago), json.dumps({"carId": car, "speed": speed}))
+
+    # Made-up messages.  The second run brings a copy, and partition 1, which lags by a day.
+    first = [message(0, 5, 0, "a", 80.0), message(0, 6, 0, "a", 100.0), message(0, 6, 0, "a", 100.0), message(0, 7, 0, "b", 10.0)]
+    second = [message(0, 6, 0, "a", 100.0), message(1, 0, 24, "a", 40.0), message(1, 1, 24, "c", 30.0)]
+    out = f"{scratch}/out"
+    start = lambda stream: S.start(S.car_speed_results_stream(stream, 2_000), out, f"{scratch}/ck", trigger={"processingTime": "500 milliseconds"})
+    for q, rows in zip(_resumed(spark, f"{scratch}/cars", CAR_TOPIC, [first, second], start), (2, 4)):
+        until = time.time() + 90
+        while time.time() < until and len(_written(spark, out, "car_id string, avg_speed double")) < rows:
+            assert q.exception() is None
+            time.sleep(0.5)
+        time.sleep(3)  # nothing else may follow
+    got = spark.read.parquet(out).collect()
+    assert sorted((r.car_id, r.avg_speed) for r in got) == [("a", 40.0), ("a", 90.0), ("b", 10.0), ("c", 30.0)]
+    assert all(r.window_end - r.window_start == 2_000 and r.window_start % 2_000 == 0 for r in got)
+
+
+def test_dense_uv_stream_equals_batch_through_a_restart(spark, scratch):
+    def messages(rows):
+        values = [v if isinstance(v, str) else json.dumps({"userId": v[1], "productId": v[0], "timestamp": v[2]}) for v in rows]
+        return [(0, next(offsets), dt.datetime(2026, 1, 1), v) for v in values]
+
+    offsets = iter(range(1000))
+    # Made-up events; the last of the second batch is late for some of its windows only.
+    batches = [[*VISITS, "{bad"], [("p1", "u9", 3_700_000), ("p1", "", 7_300_000)], [("p1", "u8", 3_650_000), "[1]"], [("zz", "x", SENTINEL_MS)], [("zz", "x", SENTINEL_MS)]]
+    batches = [messages(b) for b in batches]
+    out = f"{scratch}/out"
+    start = lambda stream: S.start(S.product_uv_results_stream(stream), out, f"{scratch}/ck")
+    for q in _resumed(spark, f"{scratch}/topic", CAR_TOPIC, batches, start):
+        q.processAllAvailable()
+    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    users, want = defaultdict(set), []
+    passed = 0
+    for batch in batches[:3]:
+        events = [json.loads(v) for *_, v in batch if v.startswith("{\"")]
+        for e in events:
+            for start_minute in range(e["timestamp"] // 60_000 - 59, e["timestamp"] // 60_000 + 1):
+                if (start_minute + 60) * 60_000 > passed:
+                    users[e["productId"], start_minute].add(e["userId"])
+        passed = max([passed, *(e["timestamp"] - 30_000 for e in events)])
+    for (product, s), who in users.items():
+        want.append(f"ProductUVResult{{productId='{product}', uv={len(who)}, windowStart={s * 60_000}, windowEnd={(s + 60) * 60_000}}}")
+    assert got == sorted(want)
+    rejects = S.behavior_rejects_stream(_stream(spark, f"{scratch}/topic", CAR_TOPIC))
+    _run_memory(rejects, "rejects_s", f"{scratch}/ck-rejects")
+    assert sorted(r.value for r in spark.table("rejects_s").collect()) == ["[1]", "{bad"]
+
+
+def test_registers_estimate_within_bound():
+    from roadpulse.functions import registers
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 50, 5_000, 40_000, 60_000, 400_000):
+        own = np.zeros(registers.PLACES, np.uint8)
+        hashes = rng.integers(-2**63, 2**63 - 1, n)
+        registers.add(own, hashes)
+        registers.add(own, hashes[:100])
+        assert abs(registers.estimate(own) - n) <= max(1, 0.025 * n)

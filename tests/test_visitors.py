@@ -96,3 +96,22 @@ def test_hours_from_stored_sketches_equal_hours_in_the_plan(spark, sf001, scratc
     in_plan = {(r.product_id, r.window_start): r.uv_estimate for r in
                visitors.with_estimate(visitors.rollup_sketches(panes, 3_600_000)).collect()}
     assert stored == job == in_plan and stored
+
+
+@pytest.mark.parametrize("n", [1, 7, 60])
+def test_windows_across_block_edges_equal_a_union_of_all_their_panes(spark, n):
+    import random
+    rnd = random.Random(n)
+    # Far fewer users than registers, so that estimates are exact.
+    rows = [(rnd.choice("pq"), f"u{rnd.randrange(30)}", rnd.choice([rnd.randrange(-200, 400), 3 * n, 3 * n - 1]) * 60_000) for _ in range(150)]
+    minutes = {(p, ts // 60_000): set() for p, _, ts in rows}
+    for p, u, ts in rows:
+        minutes[p, ts // 60_000].add(u)
+    count = lambda p, e: len(set().union(*(users for (q, m), users in minutes.items() if q == p and e - n < m <= e)))
+    panes = visitors.minute_sketches(_events(spark, rows))
+    got = {(r.product_id, r.window_end // 60_000 - 1): r.uv_count for r in visitors.trailing_uv(panes, n * 60_000).collect()}
+    assert got == {(p, m): count(p, m) for p, m in minutes}
+    slid = visitors.sliding_uv(panes, n * 60_000).collect()
+    ends = {(p, m + k) for p, m in minutes for k in range(n)}
+    assert len(slid) == len(ends)
+    assert {(r.product_id, r.window_end // 60_000 - 1): r.uv for r in slid} == {(p, e): count(p, e) for p, e in ends}
