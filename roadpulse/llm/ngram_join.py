@@ -6,7 +6,8 @@ the larger one in common.  Three steps use that; none loses a pair.
 1. *Meeting.*  Of each set's n-grams, ordered from rare to frequent, the first
    (100 - PERCENT) % and one more are keys, so two similar sets have at least one
    key in common.  Documents with a common key meet in the cell of the smallest of
-   them.  Copies are one set.
+   them.  Copies are one set.  Most keys in common are so by chance, in two sets;
+   their outlines, counts in ``OUTLINE`` hash groups, part them at once.
 2. *Searching.*  In a cell, each set is a point: its numbers of n-grams in
    ``DIMENSIONS`` hash groups.  The sum of the coordinates' minima bounds the
    overlap of two sets, also of one set with all points in a box, so an R-tree
@@ -18,13 +19,12 @@ no comparison between blocks; the few others are taken to every block."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse.llm.components import components
 from roadpulse.llm.tables import stored
@@ -40,9 +40,10 @@ SLOT_PART = 1 << 14
 BLOCK_SHINGLES = 1_000_000
 TASK_SHINGLES = 4_000_000
 BLOCK_SETS = 10_000
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 8_000_000
+OUTLINE = 32
+OUTLINED = 1 << 16  # n-grams; larger sets have no outline
 HELD_KEYS = 1_000_000
-FILTER_BITS = 1 << 25
 _WEIGHTS = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0x2545F4914F6CDD1D, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -173,20 +174,36 @@ def _slot_counts(described: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
+def outline(own: np.ndarray) -> np.ndarray:
+    """A set's numbers of n-grams in few hash groups; zeros if it is too large for them."""
+    return np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=OUTLINE).astype(np.uint16) * (len(own) < OUTLINED)
+
+
+def may_be_similar(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the outlines (pair, 2, group) and sizes (pair, 2) of two sets allow the similarity."""
+    overlap = outlines.min(axis=1).sum(axis=1, dtype=np.int64)
+    return ((100 + percent) * overlap >= percent * sizes.sum(axis=1)) | (sizes.max(axis=1) >= OUTLINED)
+
+
 def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, buckets: int) -> DataFrame:
     """``cell, set_id``: each set with the smallest one that has a key in common.
 
     Keys outnumber documents by far, so they travel packed: one row for all keys
     of a bucket in a batch, 8 bytes each, of which two point into the row's lists
-    of sets and their sizes.  Of copies in one task, one has keys.  The sets of a
-    key are parted where the next size is too large for any similar pair across."""
+    of sets, their sizes and outlines.  Of copies in one task, one has keys.  The sets
+    of a key are parted where the next size is too large for any similar pair across.
+
+    Near-copies have many keys in common and meet once in every bucket, so buckets
+    are as large as a task can hold."""
     shared = docs.sparkSession.sparkContext.broadcast(seen_in)
+    columns = ["keys", "sets", "sizes", "outlines"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         keys: list[np.ndarray] = []
         ids: list[int] = []
         lengths: list[int] = []
+        outlines: list[np.ndarray] = []
         held = 0
 
         def flush() -> pa.RecordBatch:
@@ -195,20 +212,20 @@ def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, bucket
             place = (found % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(place, kind="stable")
             packed, place = (found[order] & np.uint64(0xFFFFFFFFFFFF0000)) | owner[order], place[order]
-            names, sizes = np.array(ids, np.uint64), np.array(lengths, np.int64)
+            facts = np.array(ids, np.uint64), np.array(lengths, np.int64), np.array(outlines)
             rows = []
             for part in np.split(packed, np.flatnonzero(place[1:] != place[:-1]) + 1):
                 own, at = np.unique(part & np.uint64(0xFFFF), return_inverse=True)
-                rows.append(((part & np.uint64(0xFFFFFFFFFFFF0000) | at.astype(np.uint64)).tobytes(), names[own.astype(np.int64)].tobytes(), sizes[own.astype(np.int64)].tobytes()))
-            keys.clear(), ids.clear(), lengths.clear()
-            return pa.RecordBatch.from_arrays([pa.array(np.unique(place)), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())], names=["bucket", "keys", "sets", "sizes"])
+                rows.append([(part & np.uint64(0xFFFFFFFFFFFF0000) | at.astype(np.uint64)).tobytes(), *[fact[own.astype(np.int64)].tobytes() for fact in facts]])
+            keys.clear(), ids.clear(), lengths.clear(), outlines.clear()
+            return pa.RecordBatch.from_arrays([pa.array(np.unique(place)), *[pa.array(column, pa.binary()) for column in zip(*rows)]], names=["bucket", *columns])
 
         for batch in batches:
-            for _, data, offsets in chunks(batch.column(1)):
+            for _, data, offsets in chunks(batch.column(0)):
                 sets = shingle_sets(data, offsets, n)
                 for own, i in zip(sets, _set_ids(sets).tolist()):
                     if len(own) and i not in seen:
-                        seen.add(i), ids.append(i), lengths.append(len(own)), keys.append(rarest(own, shared.value, percent))
+                        seen.add(i), ids.append(i), lengths.append(len(own)), outlines.append(outline(own)), keys.append(rarest(own, shared.value, percent))
                         held += len(keys[-1])
                         if len(ids) == 1 << 16 or held > HELD_KEYS:
                             yield flush()
@@ -217,37 +234,28 @@ def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, bucket
             yield flush()
 
     def meet(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in rows.column("keys").to_pylist()]
-        own, size = [np.concatenate([np.frombuffer(i, np.int64)[(k & np.uint64(0xFFFF)).astype(np.int64)] for k, i in zip(keys, rows.column(name).to_pylist())]) for name in ("sets", "sizes")]
-        key = np.concatenate(keys) >> np.uint64(16)
-        order = np.lexsort((size, key))
-        key, own, size = key[order], own[order], size[order]
+        packed, ids, sizes, outlines = ([np.frombuffer(cell.as_buffer(), kind) for cell in rows.column(name)] for name, kind in zip(columns, (np.uint64, np.int64, np.int64, np.uint16)))
+        before = np.cumsum([0, *map(len, ids[:-1])])
+        own = np.concatenate([(k & np.uint64(0xFFFF)).astype(np.int64) + start for k, start in zip(packed, before)])
+        ids, sizes, outlines = np.concatenate(ids), np.concatenate(sizes), np.concatenate(outlines).reshape(-1, OUTLINE)
+        key = np.concatenate(packed) >> np.uint64(16)
+        order = np.lexsort((sizes[own], key))
+        key, own = key[order], own[order]
+        size = sizes[own]
         starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])))
-        cell = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(key))))
-        met = np.unique(np.stack([cell, own])[:, cell != own], axis=1)
+        count = np.diff(np.append(starts, len(key)))
+        cell = np.repeat(np.minimum.reduceat(ids[own], starts), count)
+        two = starts[count == 2]
+        pairs, at = np.unique(np.stack([own[two], own[two + 1]]), axis=1, return_inverse=True)
+        apart = two[~may_be_similar(outlines[pairs.T], sizes[pairs.T], percent)[at.ravel()]]
+        kept = cell != ids[own]
+        kept[apart] = kept[apart + 1] = False
+        cell, own = cell[kept], ids[own][kept]
+        met = np.unique(np.stack([np.append(cell, cell), np.append(own, cell)]), axis=1)  # the cell's own set too
         return pa.table({"cell": met[0], "set_id": met[1]})
 
-    packed = docs.select("doc_id", "text").mapInArrow(pack, "bucket long, keys binary, sets binary, sizes binary")
-    met = packed.groupBy("bucket").applyInArrow(meet, "cell long, set_id long").distinct()
-    return met.union(met.select("cell", F.col("cell").alias("set_id"))).distinct()
-
-
-def maybe_among(ids: DataFrame) -> Callable[[str], Column]:
-    """A column function that is true for every doc_id in ``ids``, and for some
-    others: ids are looked up in a bitmap of fixed size."""
-    slot = F.pmod("doc_id", F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count from 1
-    parts = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, held in parts:
-        bits[(part - 1) * 4096:part * 4096] = np.frombuffer(held, np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(bits)
-
-    @F.arrow_udf(BooleanType())
-    def among(column: pa.Array) -> pa.Array:
-        at = column.fill_null(0).to_numpy(zero_copy_only=False) % FILTER_BITS
-        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return among
+    packed = docs.select("text").mapInArrow(pack, "bucket long, keys binary, sets binary, sizes binary, outlines binary")
+    return packed.groupBy("bucket").applyInArrow(meet, "cell long, set_id long").distinct()
 
 
 def _sets_of(docs: DataFrame, n: int) -> DataFrame:
@@ -307,7 +315,8 @@ def _links(docs: DataFrame, met: DataFrame, n: int, percent: int) -> DataFrame:
     places = places.withColumn("block", F.explode(F.when(F.col("block").isNotNull(), F.array("block")).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def with_sets(places: DataFrame) -> DataFrame:
-        meant = docs.where(maybe_among(places.select("doc_id"))("doc_id"))
+        # Written, so that Spark knows the size and sends few ids to the texts, not the texts to the ids.
+        meant = docs.join(stored(places.select("doc_id").distinct(), "ngram-meant"), "doc_id", "left_semi")
         return places.join(_sets_of(meant, n), "doc_id").select("cell", "blocks", "block", "set_id", "shingles")
 
     def linked(rows: DataFrame) -> DataFrame:
@@ -334,8 +343,10 @@ def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFra
     described = stored(_describe(docs, n), "ngram-sets")
     facts = described.where("part < 0")
     buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
-    first = facts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("point").alias("point"))
-    met = _candidates(stored(_meetings(docs, n, percent, _slot_counts(described), buckets).join(first, "set_id"), "ngram-cells"), percent)
+    cells = stored(_meetings(docs, n, percent, _slot_counts(described), buckets), "ngram-meetings")
+    first = facts.join(stored(cells.select("set_id").distinct(), "ngram-met"), "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("point").alias("point"))
+    met = _candidates(stored(cells.join(first, "set_id"), "ngram-cells"), percent)
 
     own_cell = met.groupBy("set_id").agg(F.min("cell").alias("cell")).select("cell", "set_id")
     start = own_cell.union(own_cell.select("cell", F.col("cell").alias("set_id"))).distinct()
@@ -357,9 +368,12 @@ def join_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates:
-    five-word sequences, a similarity of 0.8 or more."""
-    dropped = stored(join_similar(docs, n=5, percent=80).where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    maybe = maybe_among(dropped)("doc_id")
-    # Only the texts that may go cross the network.
-    return docs.where(~maybe).union(docs.where(maybe).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    """The first row of every group of near-duplicates: five-word sequences, a
+    similarity of 0.8 or more.
+
+    Rows are told apart by a number written with them, so ids may be null or
+    repeated.  Equal rows are near-duplicates too.  Texts without words all stay."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered-texts")
+    alike = join_similar(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), n=5, percent=80)
+    dropped = stored(alike.where("doc_id <> component_id").select(F.col("doc_id").alias("row")), "near-duplicates")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

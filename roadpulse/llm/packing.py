@@ -98,12 +98,13 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def with_clusters(docs: DataFrame) -> DataFrame:
     """``doc_id, source, length, cluster`` of every row, near-duplicates sharing a
-    cluster: five-word sequences, a similarity of 0.8 or more, in any case.  Texts
-    without words share one if they are equal but for white space."""
+    cluster: five-word sequences, a similarity of 0.8 or more, A-Z as a-z.  Of the
+    texts without words, the empty ones share one, and so do the blank ones."""
     rows = numbered(docs)
-    alike = ngram_join.join_similar(rows.select(F.col("row").alias("doc_id"), F.lower("text").alias("text")), n=5, percent=80)
+    alike = ngram_join.join_similar(rows.select(F.col("row").alias("doc_id"), "text"), n=5, percent=80)
     groups = alike.where("n_shingles > 0").select(F.col("doc_id").alias("row"), F.concat(F.lit("near-"), "component_id").alias("near"))
-    own = rows.select("row", "doc_id", "source", F.length(F.coalesce("text", F.lit(""))).alias("length"), content_cluster().cast("string").alias("same"))
+    length = F.length(F.coalesce("text", F.lit("")))
+    own = rows.select("row", "doc_id", "source", length.alias("length"), F.when(length > 0, "blank").otherwise("empty").alias("same"))
     return own.join(groups, "row", "left").select("doc_id", "source", "length", F.coalesce("near", "same").alias("cluster"))
 
 

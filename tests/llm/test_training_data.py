@@ -250,3 +250,27 @@ def test_similar_sets_have_a_rare_element_in_common():
         for lost in range(size * 20 // 100 + 1):  # down to 80 % of the larger set
             other = np.sort(rng.permutation(base)[lost:])
             assert len(np.intersect1d(ngram_join.rarest(base, seen_in, 80), ngram_join.rarest(other, seen_in, 80)))
+
+
+def test_outlines_part_no_similar_sets():
+    rng = np.random.default_rng(3)
+    for size in [*range(2, 60, 3), 4000]:
+        base = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
+        other = np.union1d(rng.permutation(base)[len(base) * 8 // 100:], rng.integers(0, 1 << 63, len(base) * 7 // 100).astype(np.uint64))
+        common = len(np.intersect1d(base, other))
+        sizes, outlines = np.array([[len(base), len(other)]]), np.array([[ngram_join.outline(base), ngram_join.outline(other)]])
+        assert ngram_join.may_be_similar(outlines, sizes, 100 * common // (sizes.sum() - common)).all()
+    strange = np.array([[ngram_join.outline(base), ngram_join.outline(np.unique(rng.integers(0, 1 << 62, 300).astype(np.uint64)))]])
+    assert not ngram_join.may_be_similar(strange, np.array([[4000, 300]]), 80).any()
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rnd = random.Random(6)
+    text, other = _text(rnd, 60), _text(rnd, 40)
+    near = text.replace(text.split(" ")[-1], "edited")
+    rows = [(3, text), (7, near), (7, other), (None, "a b c d e f"), (None, "a b c d e f"), (9, "g h i"), (9, "g h i"), (1, None), (1, None), (2, " ")]
+    docs = spark.createDataFrame([(i, t, "en", "clash", k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, lang string, row string, part long").coalesce(1)
+    kept = ngram_join.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.part for r in kept.collect()) == [0, 2, 3, 5, 7, 8, 9]
+    assert ngram_join.keep_one(docs.limit(0)).count() == 0
