@@ -2,12 +2,11 @@
 
 Words are runs of digits, letters and characters beyond ASCII, with A-Z as a-z.
 Every ``N`` words in a row of a test item are one window; an item with fewer words
-is a window as a whole.  The windows are hashed into a table of their own.  Spark
-knows its size, so it sends the table to every task below
-``spark.sql.autoBroadcastJoinThreshold`` and joins by shuffling beyond.  All windows
-of a text are looked up by hash, and those found are compared word by word.
-
-Texts never leave the task that reads them; only found windows do."""
+is a window as a whole.  The windows are hashed into a table of their own, which goes
+to every task if it measures ``SENT_BYTES`` at most.  All windows of a text are looked
+up there by hash, and those found are compared word by word, so texts never leave the
+task that reads them.  Beyond that size, two hashes of every window of the texts are
+joined with the table instead."""
 
 from __future__ import annotations
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from roadpulse.llm.tables import stored
 
 N = 10
+SENT_BYTES = 32_000_000
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,8 +69,14 @@ def find_passages(rows: DataFrame, keys: list[str], items: DataFrame, n: int = N
     hashes = F.concat(F.array().cast("array<bigint>"), *[_window_hashes(F.col("all"), size) for size in sizes])
     looked_up = texts.select(*keys, "all", F.size("all").alias("n_words"), F.posexplode_outer(hashes).alias("place", "own"))
     start = F.col("place") % F.col("n_words")
-    same = (F.col("own") == F.col("hash")) & (F.slice("all", start + 1, F.size("words")) == F.col("words"))
-    found = looked_up.join(windows, same, "left").where(F.col("hash").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
+    if (windows.agg(F.sum(F.octet_length(F.to_json(F.struct("words", "items"))))).first()[0] or 0) <= SENT_BYTES:
+        windows = F.broadcast(windows)
+        same = F.slice("all", start + 1, F.size("words")) == F.col("words")
+    else:
+        size = F.element_at(F.array(*map(F.lit, sizes)), (F.col("place") / F.col("n_words")).cast("int") + 1)
+        looked_up = looked_up.withColumn("proof", F.xxhash64(F.lit(1), F.slice("all", start + 1, size))).drop("all")
+        same = F.col("proof") == F.xxhash64(F.lit(1), F.col("words"))
+    found = looked_up.join(windows, (F.col("own") == F.col("hash")) & same, "left").where(F.col("hash").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
     span = F.when(F.col("hash").isNotNull(), F.struct(start.alias("start"), (start + F.size("words")).alias("end")))
     return found.select(*keys, "n_words", span.alias("span"), "items").groupBy(*keys).agg(
         F.first("n_words").cast("long").alias("n_words"), _covered(F.collect_set("span")).alias("spans"),

@@ -40,7 +40,9 @@ def _expected(items, text, n=10):
     return len(words), sorted(hit), sorted(found)
 
 
-def test_passages_equal_a_search_word_by_word(spark, tables):
+@pytest.mark.parametrize("sent_bytes", [decontamination.SENT_BYTES, 0])
+def test_passages_equal_a_search_word_by_word(spark, tables, monkeypatch, sent_bytes):
+    monkeypatch.setattr(decontamination, "SENT_BYTES", sent_bytes)
     items, docs = tables
     rows = spark.createDataFrame([(k, t) for k, (_, t, *_) in enumerate(docs)], "row long, text string")
     got = decontamination.find_passages(rows, ["row"], spark.createDataFrame(items, "item_id long, text string")).collect()
