@@ -17,7 +17,9 @@ State lives in Parquet tables below the job folder ``root``:
 * ``feed``: the rows published by a batch (``product_id, window_start,
   window_end, uv_count, revision, key, value``);
 * ``late``: the visits a batch dropped, with how far behind they were;
-* ``commits``: one row per finished batch with the high water after it.
+* ``commits``: one row per finished batch with the high water after it, the
+  query and its own number of the batch.  A query with a new checkpoint counts
+  its batches from 0 again; the job's ``batch_id`` goes on.
 
 Every table is partitioned by ``batch_id`` and ``run`` (one id per attempt),
 and readers only see runs listed in ``commits``, which a batch writes last.
@@ -62,7 +64,8 @@ FEED = StructType([StructField("product_id", StringType()), StructField("window_
                    StructField("window_end", LongType()), StructField("uv_count", LongType()),
                    StructField("revision", IntegerType()), StructField("key", StringType()),
                    StructField("value", StringType()), *_RUN])
-COMMITS = StructType([StructField("high_water", LongType()), *_RUN])
+COMMITS = StructType([StructField("high_water", LongType()), StructField("query", StringType()),
+                      StructField("query_batch", LongType()), *_RUN])
 
 
 def _data(schema: StructType) -> StructType:
@@ -114,14 +117,18 @@ def trailing_uv_feed_batches(root: str, fire_ms: int = 5_000, allowed_ms: int =
     if n * bucket_ms != window_ms:
         raise ValueError("the window must be a whole number of buckets")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, query_batch: int) -> None:
         spark = batch.sparkSession
         commits = read_existing(spark, f"{root}/commits", COMMITS)
-        if commits.where(F.col("batch_id") == batch_id).limit(1).count():
+        # The id stays with the checkpoint.  Outside a query, any query's batch counts.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        same = (F.col("query_batch") == query_batch) & (F.lit(query is None) | (F.col("query") == F.lit(query)))
+        if commits.where(same).limit(1).count():
             return
         run = uuid.uuid4().hex
-        # One value: the high water after the last committed batch.
-        hw0 = commits.agg(F.max("high_water")).first()[0]
+        # One row: the high water after the last committed batch, and its number.
+        hw0, last = commits.agg(F.max("high_water"), F.max("batch_id")).first()
+        batch_id = 0 if last is None else last + 1
 
         clicks = (batch.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
                   .select("product_id", "user_id", "ts_ms", *arrival).distinct())
@@ -188,7 +195,7 @@ def trailing_uv_feed_batches(root: str, fire_ms: int = 5_000, allowed_ms: int =
                         F.coalesce(F.col("seen"), F.lit(0)).cast("int").alias("revision")))
         results.uv_json(rows).write.parquet(f"{root}/feed/batch_id={batch_id}/run={run}")
         # Written last: the batch's output becomes visible all at once.
-        spark.createDataFrame([(hw1,)], _data(COMMITS)) \
+        spark.createDataFrame([(hw1, query, query_batch)], _data(COMMITS)) \
             .write.parquet(f"{root}/commits/batch_id={batch_id}/run={run}")
 
     return handle

@@ -533,3 +533,16 @@ def test_registers_estimate_within_bound():
         registers.add(own, hashes)
         registers.add(own, hashes[:100])
         assert abs(registers.estimate(own) - n) <= max(1, 0.025 * n)
+
+
+def test_revision_feed_goes_on_with_a_new_checkpoint(spark, scratch):
+    # Made-up clicks; the second query starts from a checkpoint of its own.
+    root, at = f"{scratch}/feed", dt.datetime(2026, 1, 1)
+    runs = [[[("p", "u1", 1_000, at, 0, 0)]], [[("p", "u2", 2_000, at, 0, 1)], [("zz", "x", SENTINEL_MS, at, 0, 2)]]]
+    for k, batches in enumerate(runs):
+        _files(spark, f"{scratch}/clicks{k}", batches, CLICK)
+        q = S.start_batches(_stream(spark, f"{scratch}/clicks{k}", CLICK), feed.trailing_uv_feed_batches(root), f"{scratch}/ck{k}")
+        q.processAllAvailable()
+        q.stop()
+    got = [(r.product_id, r.window_end, r.revision, r.uv_count, r.batch_id) for r in feed.read_feed(spark, root).collect()]
+    assert got == [("p", 60_000, 0, 2, 2)]
