@@ -3,15 +3,19 @@ repeated over-speed detection and delivery metrics."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.timecols import MINUTE_MS, epoch_millis_floor, floor_div, window_start
+from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, epoch_millis_floor, floor_div, window_start
 from roadpulse.operators.fleet import above
 
 # Speed above which a telemetry reading is an over-speed event, km/h.
 OVERSPEED_KMH = 80.0
 OVERSPEED_EVENT = "over_speed"
+# A vehicle without a reading for longer than this was parked, ms.
+PARKED_MS = 300_000
 
 
 def tag_overspeed(readings: DataFrame, threshold: float = OVERSPEED_KMH) -> DataFrame:
@@ -83,3 +87,38 @@ def delivery_metrics(events: DataFrame, arrival: str, ts: str, distinct_of: str,
     events is folded on the map side before the shuffle."""
     minute = window_start(epoch_millis_floor(arrival), MINUTE_MS).alias("minute_start")
     return events.groupBy(minute).agg(*delivery_measures(latency_ms(arrival, ts), distinct_of, uv_name))
+
+
+def is_finite(c: str) -> Column:
+    """False for NaN, the infinities and null."""
+    return F.coalesce(F.abs(F.col(c)) < F.lit(float("inf")), F.lit(False))
+
+
+def odometer(readings: DataFrame, order: Sequence[str], pause_ms: int = PARKED_MS,
+             block_ms: int = HOUR_MS) -> DataFrame:
+    """Add ``odometer_km``: the distance that a vehicle has covered since its first
+    reading.  From one reading to the next it drives at the first one's speed, unless
+    more than ``pause_ms`` lie between them.
+
+    ``order`` is a total order of a vehicle's readings that starts with ``ts_ms``.
+    Steps are added up within ``(vehicle, block)``, and one row per block carries the
+    distance on, so a vehicle with a third of all readings is spread over its blocks."""
+    def driven(from_ms: Column, speed: Column, to_ms: Column | str) -> Column:
+        since = F.col(to_ms) - from_ms
+        return F.when(since <= pause_ms, speed * since / F.lit(float(HOUR_MS))).otherwise(F.lit(0.0))
+
+    in_block = Window.partitionBy("vehicle_id", "_block").orderBy(*order)
+    rows = (readings.withColumn("_block", floor_div("ts_ms", block_ms))
+            .withColumn("_step", driven(F.lag("ts_ms").over(in_block), F.lag("speed").over(in_block), "ts_ms"))
+            .withColumn("_so_far", F.sum("_step").over(in_block.rowsBetween(Window.unboundedPreceding, 0))))
+    blocks = rows.groupBy("vehicle_id", "_block").agg(
+        F.sum("_step").alias("_km"), F.min("ts_ms").alias("_first"),
+        F.max_by(F.struct("ts_ms", "speed"), F.struct(*order)).alias("_last"))
+    w = Window.partitionBy("vehicle_id").orderBy("_block")
+    linked = blocks.withColumn("_link", driven(F.lag("_last.ts_ms").over(w), F.lag("_last.speed").over(w), "_first"))
+    before = (F.sum("_link").over(w.rowsBetween(Window.unboundedPreceding, 0))
+              + F.coalesce(F.sum("_km").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+    carried = linked.select("vehicle_id", "_block", before.alias("_before"))
+    return (rows.join(carried, ["vehicle_id", "_block"])
+            .withColumn("odometer_km", F.col("_before") + F.col("_so_far"))
+            .drop("_block", "_step", "_so_far", "_before"))

@@ -121,6 +121,16 @@ def overspeed_incidents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrichment.enrich_as_of(spells, changes, fact_time="started_ms")
 
 
+def vehicle_odometer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vehicle's running distance, one row per frame that was on time.
+    Every frame moves time; frames without a finite speed give no row."""
+    frames = topic_jobs.telemetry_frames(spark, base_dir).select(*ARRIVAL, "vehicle_id", "ts_ms", "speed")
+    late = F.coalesce(lateness.late_by("high_water", "ts_ms", FLEET_LATENESS_MS), F.lit(False))
+    kept = lateness.arrival_high_water(frames, ARRIVAL, "ts_ms").where(~late & telemetry.is_finite("speed"))
+    return telemetry.odometer(kept, ["ts_ms", *topic_jobs.POSITION]).select(
+        *topic_jobs.POSITION, "vehicle_id", "ts_ms", "odometer_km")
+
+
 # ---------------------------------------------------------------- visitors
 
 def product_uv_dense_job(spark: SparkSession, base_dir: str,
