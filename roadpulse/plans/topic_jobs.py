@@ -7,13 +7,16 @@ kafka_offset)`` is one message delivered twice by a consumer replay.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import avro
 from roadpulse.session import new_checkpoint_path
+from roadpulse.sinks import topics
 from roadpulse.sinks.tables import merge_new_rows
 from roadpulse.sources import messages
 from roadpulse.sources.tables import (BEHAVIOR_MESSAGES, CAR_MESSAGES, CAR_READINGS,
@@ -82,14 +85,13 @@ def decode_telemetry_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     return telemetry_frames(spark, base_dir).drop("kafka_ts")
 
 
-def starting_offset(start: Mapping[int, int], partition: str = "kafka_partition") -> Column:
-    """Starting offset of each row's partition (0, the earliest, when absent)."""
-    if not start:
-        return F.lit(0).cast("long")
-    pairs = []
-    for p, o in sorted(start.items()):
-        pairs += [F.lit(int(p)), F.lit(int(o)).cast("long")]
-    return F.coalesce(F.element_at(F.create_map(*pairs), F.col(partition)), F.lit(0).cast("long"))
+def from_offsets(start: Mapping[int, int]) -> Column:
+    """True from the starting offset of each row's partition on; a partition without one
+    is read from its beginning.  Plain comparisons, which a Parquet scan checks against
+    the statistics of files and row groups."""
+    others = ~F.col("kafka_partition").isin(*start)
+    return reduce(or_, [(F.col("kafka_partition") == p) & (F.col("kafka_offset") >= o)
+                        for p, o in sorted(start.items())], others)
 
 
 def topic_replay_from_offsets(spark: SparkSession, base_dir: str,
@@ -97,10 +99,9 @@ def topic_replay_from_offsets(spark: SparkSession, base_dir: str,
                               topic: str = BEHAVIOR_MESSAGES) -> DataFrame:
     """Each message once, from the given starting offset of its partition.
 
-    The starting offsets are a literal map in the filter, so they cost no
-    join and the offset bound can be pushed to the scan."""
+    The offsets are pushed to the scan, which skips row groups that lie before them."""
     raw = read_landed(spark, base_dir, topic, ["kafka_ts", "value"])
-    kept = raw.where(F.col("kafka_offset") >= starting_offset(start or {}))
+    kept = raw.where(from_offsets(start)) if start else raw
     return kept.select(*POSITION, "kafka_ts", "value")
 
 
@@ -127,9 +128,15 @@ def upsert_behavior_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return land_behavior_events(spark, base_dir, new_checkpoint_path(spark, "behavior-events"))
 
 
-def car_json(readings: DataFrame) -> DataFrame:
+CAR_FIELDS = ["car_id", "ts_ms", "latitude", "longitude", "speed", "fuel_level", "engine_temperature",
+              "status", "heading", "engine_rpm", "acceleration", "brake_engaged", "battery_level", "alerts"]
+TELEMETRY_FIELDS = ["vehicle_id", "ts_ms", "speed", "soc", "event"]
+
+
+def car_json(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``key, value``: car readings as JSON keyed by car id; nulls are
-    written as JSON null and NaN as the string ``"NaN"``."""
+    written as JSON null and NaN as the string ``"NaN"``.  The columns in
+    ``keep`` stay beside them."""
     payload = F.struct(
         F.col("car_id").alias("carId"), F.col("ts_ms").alias("timestamp"),
         "latitude", "longitude", "speed", F.col("fuel_level").alias("fuelLevel"),
@@ -137,28 +144,41 @@ def car_json(readings: DataFrame) -> DataFrame:
         F.col("engine_rpm").alias("engineRpm"), "acceleration",
         F.col("brake_engaged").alias("brakeEngaged"),
         F.col("battery_level").alias("batteryLevel"), "alerts")
-    return readings.select(F.col("car_id").alias("key"),
+    return readings.select(*keep, F.col("car_id").alias("key"),
                            F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def publish_car_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed car readings as JSON messages keyed by car id."""
-    readings = read_landed_exactly(spark, base_dir, CAR_READINGS, [
-        "car_id", "ts_ms", "latitude", "longitude", "speed", "fuel_level",
-        "engine_temperature", "status", "heading", "engine_rpm", "acceleration",
-        "brake_engaged", "battery_level", "alerts"])
-    return car_json(readings)
+    return car_json(read_landed_exactly(spark, base_dir, CAR_READINGS, CAR_FIELDS))
+
 
+def write_car_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    """Publish the landed car readings to the topic folder ``topic``, each car's in order of
+    time, and return the topic.  A repeated run adds nothing."""
+    order = ["ts_ms", "reading_id"]
+    readings = read_landed_exactly(spark, base_dir, CAR_READINGS, CAR_FIELDS)
+    topics.publish(spark, car_json(readings, order), topic, order)
+    return topics.read_topic(spark, topic)
 
-def telemetry_avro(readings: DataFrame) -> DataFrame:
-    """``key, value``: telemetry as bare Avro datums keyed by vehicle id bytes."""
+
+def telemetry_avro(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``key, value``: telemetry as bare Avro datums keyed by vehicle id bytes.
+    The columns in ``keep`` stay beside them."""
     return readings.select(
-        F.encode("vehicle_id", "UTF-8").alias("key"),
+        *keep, F.encode("vehicle_id", "UTF-8").alias("key"),
         avro.encode_telemetry("vehicle_id", "ts_ms", "speed", "soc", "event").alias("value"))
 
 
 def publish_telemetry_avro(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed telemetry as bare Avro datums keyed by vehicle id."""
-    readings = read_landed_exactly(spark, base_dir, VEHICLE_TELEMETRY,
-                                   ["vehicle_id", "ts_ms", "speed", "soc", "event"])
-    return telemetry_avro(readings)
+    return telemetry_avro(read_landed_exactly(spark, base_dir, VEHICLE_TELEMETRY, TELEMETRY_FIELDS))
+
+
+def write_telemetry_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    """Publish the landed telemetry to the topic folder ``topic``, each vehicle's in order of
+    time, and return the topic.  A repeated run adds nothing."""
+    order = ["ts_ms", "telemetry_id"]
+    readings = read_landed_exactly(spark, base_dir, VEHICLE_TELEMETRY, TELEMETRY_FIELDS)
+    topics.publish(spark, telemetry_avro(readings, order), topic, order)
+    return topics.read_topic(spark, topic)

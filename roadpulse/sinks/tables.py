@@ -5,9 +5,10 @@ Without a transactional table format, re-runs are made safe by keys:
 * :func:`merge_new_rows` appends only rows whose key is not in the table
   yet, so merging the same input twice changes nothing (landed events keyed
   by topic position, quarantined messages).
-* :func:`upsert_by_key` writes a new snapshot of a keyed table (one row per
-  key, the latest by a sequence column) into a fresh version folder and
-  leaves older versions untouched; readers take the highest version.
+* :func:`upsert_by_key` keeps a table of one row per key, the latest by a
+  sequence, in hash buckets.  A batch writes the buckets that it touches into a
+  fresh version folder and leaves older versions untouched; readers take each
+  bucket from the highest version that has it.
 
 Both read the existing table with the same schema and let Spark plan the
 anti-join or the union: nothing is collected to the driver.
@@ -23,7 +24,8 @@ from pyspark.sql.utils import AnalysisException
 
 from roadpulse.session import ensure_checkpoint_dir
 
-VERSION_PREFIX = "version="
+VERSION_PREFIX, BUCKET_PREFIX = "version=", "bucket="
+FULL_EVERY = 64
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append",
@@ -89,26 +91,49 @@ def _versions(spark: SparkSession, path: str, complete_only: bool = True) -> lis
     return sorted(found)
 
 
+def _folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """Where the newest rows of each bucket are.  Looks back to the last full version."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found: dict[int, str] = {}
+    for version in reversed(_versions(spark, path)):
+        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{VERSION_PREFIX}{version}")
+        for status in p.getFileSystem(conf).listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith(BUCKET_PREFIX):
+                found.setdefault(int(name[len(BUCKET_PREFIX):]), status.getPath().toString())
+        if version % FULL_EVERY == 0:
+            break
+    return found
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest complete snapshot of a versioned keyed table, or None."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/{VERSION_PREFIX}{versions[-1]}")
+    """The current rows of a keyed table, or None before its first row."""
+    folders = _folders(spark, path)
+    return spark.read.parquet(*folders.values()) if folders else None
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str,
-                  seq: str) -> int:
+                  seq: str | Sequence[str], buckets: int = 64) -> int | None:
     """Merge ``batch`` into the keyed table at ``path``: per key the row with
-    the largest ``seq`` wins, nulls included.  Writes the result as a new
-    version and returns its number."""
-    current = read_current(spark, path)
-    rows = batch if current is None else current.unionByName(batch)
-    latest = (rows.groupBy(key)
-              .agg(F.max_by(F.struct(*[c for c in batch.columns if c != key]), F.col(seq)).alias("_r"))
-              .select(key, "_r.*"))
-    # Numbered past any snapshot, finished or not.
+    the largest ``seq`` wins, nulls included.
+
+    Keys are dealt into ``buckets``, a number that stays the same for a table's life.  A
+    version holds the buckets that its batch touches, read and written anew, and each
+    ``FULL_EVERY``-th version holds all, so readers look at few folders and older ones may
+    expire.  Returns the version's number, or None where there was nothing to merge."""
+    order = [seq] if isinstance(seq, str) else list(seq)
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    # Numbered past any version, finished or not.
     versions = _versions(spark, path, complete_only=False)
-    nxt = (versions[-1] + 1) if versions else 0
-    write_table(latest, f"{path}/{VERSION_PREFIX}{nxt}", "errorifexists")
-    return nxt
+    number = versions[-1] + 1 if versions else 0
+    touched = {r[0] for r in batch.select(bucket).distinct().collect()}  # ``buckets`` at most
+    if not touched:
+        return None
+    folders = [f for b, f in _folders(spark, path).items() if b in touched or number % FULL_EVERY == 0]
+    rows = spark.read.parquet(*folders).unionByName(batch) if folders else batch
+    latest = (rows.withColumn("bucket", bucket).repartition("bucket").groupBy("bucket", key)
+              .agg(F.max_by(F.struct(*[c for c in batch.columns if c != key]), F.struct(*order)).alias("_r"))
+              .select("bucket", key, "_r.*"))
+    write_table(latest, f"{path}/{VERSION_PREFIX}{number}", "errorifexists", ["bucket"])
+    return number

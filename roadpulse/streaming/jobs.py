@@ -403,16 +403,22 @@ def current_state_batches(spark: SparkSession, path: str, key: str = "vehicle_id
                           seq: str = "change_id") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch of dimension
     changes into the current-state table at ``path``: one row per ``key``,
-    the change with the largest ``seq`` winning, nulls included.  Each batch
-    writes a new snapshot (:func:`roadpulse.sinks.tables.upsert_by_key`) and
-    readers take the newest complete one, so a re-run batch leaves the
-    content as it was.  The whole state is rewritten per batch, which suits
-    a dimension of up to some millions of keys."""
+    the change with the largest ``seq`` winning, nulls included.  A batch reads
+    and writes only the buckets of its keys (:func:`roadpulse.sinks.tables.upsert_by_key`),
+    and one that runs again leaves the content as it was."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(*CHANGE_COLUMNS)
-        if changes.isEmpty():
-            return
-        upsert_by_key(spark, changes, path, key, seq)
+        upsert_by_key(spark, batch.select(*CHANGE_COLUMNS), path, key, seq)
+    return handle
+
+
+def current_car_batches(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function over the car topic that keeps every car's newest message
+    in the table at ``path``: the largest event time and, among equal ones, the last arrival.
+    A malformed message fails the query; one without a car id gives no row."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrival = ["kafka_ts", *POSITION]
+        cars = messages.parse_cars(batch.select(*arrival, "value")).where(F.col("car_id").isNotNull())
+        upsert_by_key(spark, cars.select("car_id", *fleet.STATE_COLUMNS, *arrival), path, "car_id", ["ts_ms", *arrival])
     return handle
 
 
