@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.timecols import HOUR_MS, MINUTE_MS, window_start
+from roadpulse.functions.timecols import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, window_start
 from roadpulse.operators import enrichment, lateness, sessions, telemetry
+from roadpulse.operators.prefix import prefix_aggregate
 from roadpulse.sources.tables import (VEHICLE_INFO, VEHICLE_TELEMETRY, one_per_key,
                                       read_landed, read_table)
 
@@ -121,6 +122,22 @@ def enrich_telemetry_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("telemetry_id", "vehicle_id", "ts_ms", "model", "owner")
 
 
+def fleet_owner_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per owner and UTC day: vehicles, distance, distance driven too fast and hard braking.
+
+    A reading counts for the owner of its time, with the way to the vehicle's next reading."""
+    readings = _telemetry(spark, base_dir, ["vehicle_id", "ts_ms", "speed", "event"]).where(telemetry.is_finite("speed"))
+    ahead = prefix_aggregate(readings, "ts_ms", ["ts_ms", "telemetry_id"], floor_div("ts_ms", HOUR_MS), "next_ms",
+                             how="min", keys=["vehicle_id"], following=True)
+    since = F.col("next_ms") - F.col("ts_ms")
+    km = F.when(since <= telemetry.PARKED_MS, F.col("speed") * since / F.lit(float(HOUR_MS))).otherwise(F.lit(0.0))
+    owned = enrichment.enrich_as_of(ahead.withColumn("km", km), _changes(spark, base_dir))
+    return (owned.groupBy("owner", window_start("ts_ms", DAY_MS).alias("day_start"))
+            .agg(F.count_distinct("vehicle_id").alias("vehicles"), F.sum("km").alias("distance_km"),
+                 F.sum(F.when(telemetry.above("speed", telemetry.OVERSPEED_KMH), F.col("km")).otherwise(0.0)).alias("overspeed_km"),
+                 F.count_if(F.col("event") == "hard_brake").alias("hard_brakes")))
+
+
 def _overspeed_stats_by(spark: SparkSession, base_dir: str, dim: str,
                         threshold: float) -> DataFrame:
     tags = vehicle_overspeed_tags(spark, base_dir, threshold).select(
@@ -282,3 +299,17 @@ SELECT vehicle_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms,
        last(soc ORDER BY ts_ms, telemetry_id) AS end_soc
 FROM t GROUP BY vehicle_id, trip
 """
+
+# Distance, fast distance and hard braking per owner and UTC day (DuckDB SQL).
+OWNER_SCORECARD_SQL = """
+WITH r AS (SELECT DISTINCT telemetry_id, vehicle_id, ts_ms, speed, event FROM vehicle_telemetry WHERE isfinite(speed)),
+n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY vehicle_id ORDER BY ts_ms, telemetry_id) - ts_ms AS ms FROM r),
+c AS (SELECT DISTINCT change_id, vehicle_id, updated_ms, owner FROM vehicle_info),
+p AS (SELECT r.telemetry_id, max(struct_pack(u := c.updated_ms, i := c.change_id)) AS best
+      FROM r JOIN c ON c.vehicle_id = r.vehicle_id AND c.updated_ms <= r.ts_ms GROUP BY r.telemetry_id),
+k AS (SELECT n.*, c.owner, CASE WHEN ms <= 300000 THEN speed * ms / 3600000 ELSE 0 END AS km
+      FROM n LEFT JOIN p USING (telemetry_id) LEFT JOIN c ON c.change_id = p.best.i)
+SELECT owner, ts_ms // 86400000 * 86400000 AS day_start, count(DISTINCT vehicle_id) AS vehicles, sum(km) AS distance_km,
+       sum(CASE WHEN speed > 80 THEN km ELSE 0 END) AS overspeed_km, count(*) FILTER (event = 'hard_brake') AS hard_brakes
+FROM k GROUP BY ALL
+"""

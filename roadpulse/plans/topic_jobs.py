@@ -63,9 +63,9 @@ def behavior_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame
     return rejected.select(*POSITION, "value")
 
 
-def click_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def click_messages(spark: SparkSession, base_dir: str, topic: str = CLICK_MESSAGES) -> DataFrame:
     """Parsed click topic, one row per message; fails on a bad message."""
-    return one_per_key(messages.parse_clicks(_topic(spark, base_dir, CLICK_MESSAGES)), POSITION)
+    return one_per_key(messages.parse_clicks(_topic(spark, base_dir, topic)), POSITION)
 
 
 def ingest_click_messages(spark: SparkSession, base_dir: str) -> DataFrame:

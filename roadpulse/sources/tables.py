@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 USER_BEHAVIOR = "user_behavior"
 BEHAVIOR_MESSAGES = "behavior_messages"
 CLICK_MESSAGES = "click_messages"
+SALE_CLICK_MESSAGES = "sale_click_messages"
 CAR_READINGS = "car_readings"
 CAR_MESSAGES = "car_messages"
 VEHICLE_TELEMETRY = "vehicle_telemetry"
@@ -29,6 +30,7 @@ LANDING_KEYS = {
     VEHICLE_INFO: ("change_id",),
     BEHAVIOR_MESSAGES: ("kafka_partition", "kafka_offset"),
     CLICK_MESSAGES: ("kafka_partition", "kafka_offset"),
+    SALE_CLICK_MESSAGES: ("kafka_partition", "kafka_offset"),
     CAR_MESSAGES: ("kafka_partition", "kafka_offset"),
     TELEMETRY_FRAMES: ("kafka_partition", "kafka_offset"),
 }

@@ -5,6 +5,7 @@ import pytest
 
 from roadpulse.plans import behavior_timeliness as B
 from roadpulse.plans import fleet_reports as FR
+from roadpulse.plans import journey_reports as J
 from roadpulse.plans import pipelines as P
 from roadpulse.plans import telemetry_reports as T
 from roadpulse.plans import visitor_reports as V
@@ -48,6 +49,9 @@ CASES = [
     (T.vehicle_trips, T.VEHICLE_TRIPS_SQL, ["vehicle_id", "start_ms"], {}),
     (V.product_conversion_daily, V.CONVERSION_DAILY_SQL, ["product_id", "day_start"], {}),
     (B.product_uv_late_corrections, B.LATE_CORRECTIONS_SQL, ["product_id", "window_end"], {}),
+    (J.user_visits, J.USER_VISITS_SQL, ["user_id", "start_ms"], {}),
+    (J.abandoned_carts_job, J.ABANDONED_CARTS_SQL, ["user_id", "product_id", "carted_ms"], {}),
+    (T.fleet_owner_scorecard, T.OWNER_SCORECARD_SQL, ["owner", "day_start"], {}),
     (P.product_uv_bucketed_job, P.BUCKETED_UV_EXACT_SQL, ["product_id", "window_end"], EST),
 ]
 
