@@ -5,8 +5,8 @@ into every window that holds it (60 copies for a one-hour window sliding by
 a minute) and counting distinct members per copy.  The sweep avoids the
 copies: each member of a group covers a set of integer positions (window
 starts or window ends, in units of the slide).  Overlapping ranges of one
-member are merged, each merged range adds +1 at its first position and -1
-after its last, and a running sum per group gives the exact number of
+member are made disjoint, each adds +1 at its first position and -1 after its
+last, and a running sum per group gives the exact number of
 distinct members at every position.  The counts are piecewise constant, so
 the result is a list of segments.
 
@@ -23,35 +23,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def merged_ranges(ranges: DataFrame, group: str, member: str,
-                  lo: str = "lo", hi: str = "hi") -> DataFrame:
-    """Union the inclusive ranges ``[lo, hi]`` of each ``(group, member)``.
-
-    Returns ``group, member, lo, hi`` with disjoint, non-adjacent ranges.
-    """
-    reduced = ranges.groupBy(group, member, hi).agg(F.min(lo).alias(lo))
-    w = Window.partitionBy(group, member).orderBy(lo, hi)
-    prev_hi = F.max(hi).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = reduced.withColumn(
-        "_new", F.when(prev_hi.isNull() | (F.col(lo) > prev_hi + 1), 1).otherwise(0))
-    labelled = starts.withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (labelled.groupBy(group, member, "_run")
-            .agg(F.min(lo).alias(lo), F.max(hi).alias(hi))
-            .drop("_run"))
-
-
 def coverage_deltas(ranges: DataFrame, group: str, member: str,
                     lo: str = "lo", hi: str = "hi") -> DataFrame:
-    """``group, pos, delta``: the +1/-1 steps of each member's merged ranges."""
-    merged = merged_ranges(ranges, group, member, lo, hi)
-    steps = merged.select(
+    """``group, pos, delta, first``: the +1/-1 steps of each member's disjoint
+    ranges.  ``first`` marks the first position of every given range.
+
+    A range keeps the positions before the first one of any range that ends
+    later, so one pass over a member's ranges is enough; one that keeps none
+    steps by 0."""
+    reduced = ranges.groupBy(group, member, hi).agg(F.min(lo).alias(lo))
+    later = (Window.partitionBy(group, member).orderBy(F.desc(hi))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    stop = F.least(F.col(hi) + 1, F.min(lo).over(later))
+    kept = reduced.select(group, lo, stop.alias("stop")).withColumn("step", (F.col(lo) < F.col("stop")).cast("int"))
+    steps = kept.select(
         group,
         F.explode(F.array(
-            F.struct(F.col(lo).alias("pos"), F.lit(1).alias("delta")),
-            F.struct((F.col(hi) + 1).alias("pos"), F.lit(-1).alias("delta")),
+            F.struct(F.col(lo).alias("pos"), F.col("step").alias("delta"), F.lit(True).alias("first")),
+            F.struct(F.col("stop").alias("pos"), (-F.col("step")).alias("delta"), F.lit(False).alias("first")),
         )).alias("s"))
-    return steps.select(group, "s.pos", "s.delta")
+    return steps.select(group, "s.*")
 
 
 def coverage_segments(ranges: DataFrame, group: str, member: str,
@@ -59,7 +50,7 @@ def coverage_segments(ranges: DataFrame, group: str, member: str,
     """``group, seg_start, seg_end, members``: positions ``[seg_start, seg_end)``
     are covered by exactly ``members`` distinct members (only segments with
     at least one member are returned)."""
-    per_pos = (coverage_deltas(ranges, group, member, lo, hi)
+    per_pos = (coverage_deltas(ranges, group, member, lo, hi).where("delta != 0")
                .groupBy(group, "pos").agg(F.sum("delta").alias("delta")))
     w = Window.partitionBy(group).orderBy("pos")
     running = per_pos.select(
@@ -71,18 +62,21 @@ def coverage_segments(ranges: DataFrame, group: str, member: str,
     return running.where(F.col("members") > 0)
 
 
-def coverage_at(ranges: DataFrame, probes: DataFrame, group: str, member: str,
+def coverage_at(ranges: DataFrame, probes: DataFrame | None, group: str, member: str,
                 lo: str = "lo", hi: str = "hi") -> DataFrame:
     """Distinct members covering each probe position.
 
     ``probes`` holds ``group, pos``; the result is ``group, pos, members``
-    with one row per distinct probe.
+    with one row per distinct probe.  Without probes, the first positions of
+    the ranges are probed; no two ranges of a member may then differ in their
+    first position alone.
     """
-    steps = coverage_deltas(ranges, group, member, lo, hi).withColumn("probe", F.lit(False))
-    marks = probes.select(group, "pos").distinct().select(
-        group, "pos", F.lit(0).alias("delta"), F.lit(True).alias("probe"))
-    per_pos = (steps.unionByName(marks)
-               .groupBy(group, "pos")
+    steps = coverage_deltas(ranges, group, member, lo, hi).withColumnRenamed("first", "probe")
+    if probes is not None:
+        # Repeated probes fall together with the steps of their position.
+        steps = steps.withColumn("probe", F.lit(False)).unionByName(
+            probes.select(group, "pos", F.lit(0).alias("delta"), F.lit(True).alias("probe")))
+    per_pos = (steps.groupBy(group, "pos")
                .agg(F.sum("delta").alias("delta"), F.max("probe").alias("probe")))
     w = Window.partitionBy(group).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     return (per_pos

@@ -295,13 +295,12 @@ def trailing_uv_exact(visits: DataFrame, product: str = "product_id", user: str
 
     Positions are bucket indexes ``M`` (window ``[M - n + 1, M]``); a visit in
     bucket ``k`` covers ``M`` from ``k`` to ``k + n - 1``.  The active buckets
-    are probed on the sweep."""
+    are the first positions of these ranges, where the sweep is probed."""
     n = _check_multiple(window_ms, bucket_ms)
     k = _visit_minutes(visits, product, user, ts, bucket_ms)
     ranges = k.select("product_id", "user_id", F.col("k").alias("lo"),
                       (F.col("k") + F.lit(n - 1)).alias("hi"))
-    probes = k.select("product_id", F.col("k").alias("pos"))
-    counts = coverage_at(ranges, probes, "product_id", "user_id")
+    counts = coverage_at(ranges, None, "product_id", "user_id")
     end = (F.col("pos") + 1) * F.lit(bucket_ms)
     return counts.select("product_id", (end - F.lit(window_ms)).alias("window_start"),
                          end.alias("window_end"), F.col("members").alias(out))
