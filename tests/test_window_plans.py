@@ -3,7 +3,7 @@ the sorts and hash tables of its stage, so each step may have only those it need
 
 import pytest
 
-from roadpulse.plans import visitor_reports
+from roadpulse.plans import behavior_timeliness, visitor_reports
 
 
 @pytest.fixture()
@@ -19,3 +19,8 @@ def test_exact_trailing_hour_sends_its_minutes_once(spark, sf0001, count_steps):
     df = visitor_reports.product_trailing_uv_exact(spark, sf0001)
     # Visits by minute, by user, by position and by product.
     assert count_steps(df, " Exchange ") == 4
+
+
+def test_late_corrections_read_the_visits_once_a_sweep(spark, sf0001, count_steps):
+    df = behavior_timeliness.product_uv_late_corrections(spark, sf0001)
+    assert count_steps(df, "Union") == 0
