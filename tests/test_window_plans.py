@@ -3,6 +3,7 @@ the sorts and hash tables of its stage, so each step may have only those it need
 
 import pytest
 
+from roadpulse.operators.coverage import coverage_segments
 from roadpulse.plans import behavior_timeliness, visitor_reports
 
 
@@ -24,3 +25,11 @@ def test_exact_trailing_hour_sends_its_minutes_once(spark, sf0001, count_steps):
 def test_late_corrections_read_the_visits_once_a_sweep(spark, sf0001, count_steps):
     df = behavior_timeliness.product_uv_late_corrections(spark, sf0001)
     assert count_steps(df, "Union") == 0
+
+
+def test_a_sweep_has_one_hash_table_for_users_and_one_for_positions(spark, count_steps):
+    ranges = spark.createDataFrame([("p", "u", 0, 5), ("p", "u", 3, 9), ("p", "v", 5, 5)], "g string, m string, lo long, hi long")
+    df = coverage_segments(ranges, "g", "m")
+    # Each is filled before and after its exchange.
+    assert count_steps(df, "HashAggregate(") == 4
+    assert {(r.seg_start + i): r.members for r in df.collect() for i in range(r.seg_end - r.seg_start)} == {i: 1 + (i == 5) for i in range(10)}
