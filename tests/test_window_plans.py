@@ -33,3 +33,7 @@ def test_a_sweep_has_one_hash_table_for_users_and_one_for_positions(spark, count
     # Each is filled before and after its exchange.
     assert count_steps(df, "HashAggregate(") == 4
     assert {(r.seg_start + i): r.members for r in df.collect() for i in range(r.seg_end - r.seg_start)} == {i: 1 + (i == 5) for i in range(10)}
+
+
+def test_exact_sliding_hours_sort_users_and_positions_once(spark, sf0001, count_steps):
+    assert count_steps(visitor_reports.product_uv_sliding_hour_exact(spark, sf0001), "Window ") == 2
