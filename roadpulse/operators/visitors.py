@@ -53,6 +53,10 @@ def daily_conversion(events: DataFrame) -> DataFrame:
         F.count("bought").alias("buyers"), F.count_if(F.col("bought") >= F.col("viewed")).alias("converted"))
 
 
+# Length of a time block, in windows.
+BLOCK_WINDOWS = 24
+
+
 def _check_multiple(window_ms: int, slide_ms: int) -> int:
     if window_ms % slide_ms:
         raise ValueError("the window must be a whole number of slides")
@@ -88,40 +92,31 @@ def rollup_sketches(panes: DataFrame, size_ms: int) -> DataFrame:
             .select("product_id", "window_start", "window_end", "sketch"))
 
 
-def window_unions(panes: DataFrame, ends: DataFrame, n: int) -> DataFrame:
-    """``product_id, end, sketch``: for every row of ``ends`` (``product_id, end``) the
-    union of the panes (``product_id, p, sketch``) from ``end - n + 1`` to ``end``.
-    Windows without a pane are left out.
-
-    Time is cut into blocks of ``n`` panes, so a window touches two blocks at most.
-    Running unions go forward from each block's start and back from its end; a window
-    is the union of one of either kind.  A task sorts one product's block, whatever
-    the product's share of events and the length of the input."""
-    no_sketch = F.lit(None).cast("binary")
-    first = F.col("end") - F.lit(n - 1)
-    asked = ends.select("product_id", F.explode(F.array(
-        F.struct(F.col("end").alias("p"), F.lit(True).alias("forward"), F.col("end").alias("end")),
-        F.struct(first.alias("p"), F.lit(False).alias("forward"), F.col("end").alias("end")))).alias("r")).select("product_id", "r.*", no_sketch.alias("sketch"))
-    rows = panes.select("product_id", "p", "sketch").unionByName(asked, allowMissingColumns=True).withColumn("block", floor_div("p", n))
-    block = Window.partitionBy("product_id", "block")
-    so_far = lambda order: block.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def union(order: Column) -> Column:
-        # The union of no sketch is an empty one of another size, so it is not taken.
-        return F.when(F.count("sketch").over(so_far(order)) > 0, sketches.merge_of("sketch").over(so_far(order)))
+def window_unions(panes: DataFrame, n: int) -> DataFrame:
+    """``product_id, block, p, sketch``: for every row of ``panes`` (``product_id, p,
+    sketch, asked``) that is ``asked``, the union of the sketches from ``p - n + 1``
+    to ``p``; null without any.
 
-    halves = (rows.withColumns({"_to": union(F.col("p").asc()), "_from": union(F.col("p").desc())}).where("end IS NOT NULL")
-              .select("product_id", "end", F.when(F.col("forward"), F.col("_to")).otherwise(F.col("_from")).alias("sketch")))
-    return halves.where("sketch IS NOT NULL").groupBy("product_id", "end").agg(sketches.merge_of("sketch").alias("sketch"))
+    Time is cut into blocks of ``BLOCK_WINDOWS * n`` panes.  Panes near a block's end
+    are copied to the next, whose first windows reach back to them, so a task sorts one
+    product's block, whatever the product's share of events and the length of the input."""
+    own, last = (floor_div(p, BLOCK_WINDOWS * n) for p in ("p", F.col("p") + F.lit(n - 1)))
+    rows = panes.select("product_id", "p", "sketch", F.explode(F.array_compact(F.array(
+        F.struct(own.alias("block"), F.col("asked").alias("asked")),
+        F.when((last > own) & F.col("sketch").isNotNull(), F.struct(last.alias("block"), F.lit(False).alias("asked")))))).alias("r")).select("product_id", "p", "sketch", "r.*")
+    reach = Window.partitionBy("product_id", "block").orderBy("p").rangeBetween(-(n - 1), 0)
+    # The union of no sketch is an empty one of another size, so it is not taken.
+    union = F.when(F.count("sketch").over(reach) > 0, sketches.merge_of("sketch").over(reach))
+    return rows.withColumn("sketch", union).where("asked").select("product_id", "block", "p", "sketch")
 
 
 def trailing_uv(panes: DataFrame, window_ms: int = HOUR_MS, bucket_ms: int = MINUTE_MS,
                 out: str = "uv_count") -> DataFrame:
     """For every pane ending at ``E``, the estimate over ``[E - window, E)``."""
     n = _check_multiple(window_ms, bucket_ms)
-    placed = panes.select("product_id", floor_div("window_start", bucket_ms).alias("p"), "sketch")
-    end = (F.col("end") + 1) * F.lit(bucket_ms)
-    return window_unions(placed, placed.select("product_id", F.col("p").alias("end")), n).select(
+    placed = panes.select("product_id", floor_div("window_start", bucket_ms).alias("p"), "sketch", F.lit(True).alias("asked"))
+    end = (F.col("p") + 1) * F.lit(bucket_ms)
+    return window_unions(placed, n).select(
         "product_id", (end - F.lit(window_ms)).alias("window_start"), end.alias("window_end"),
         sketches.estimate("sketch").alias(out))
 
@@ -228,23 +223,25 @@ def sliding_uv(panes: DataFrame, window_ms: int = HOUR_MS, slide_ms: int = MINUT
     """Estimates for every window of ``window_ms`` sliding by ``slide_ms`` that
     holds a pane (``panes`` must be bucketed by ``slide_ms``).
 
-    A pane at index ``p`` belongs to the windows starting at ``p - n + 1`` to
-    ``p``, so the set of panes in a window changes only where a pane enters
-    (``p - n + 1``) or leaves (``p + 1``).  The union is computed once per
-    such breakpoint, and the value is repeated for the windows up to the next.
-    The start of a block of ``n`` is a breakpoint too, so that no run of windows
-    crosses it.  Only output rows are generated; events are never copied per window.
+    A pane at index ``p`` belongs to the windows whose last pane is ``p`` to
+    ``p + n - 1``, so the set of panes in a window changes only where a pane enters
+    (``p``) or has left (``p + n``).  The union is computed once per such breakpoint,
+    and the value is repeated for the windows up to the next.  The start of a block
+    is a breakpoint too, so that no run of windows crosses it.  Only output rows are
+    generated; events are never copied per window.
     """
     n = _check_multiple(window_ms, slide_ms)
-    placed = panes.select("product_id", floor_div("window_start", slide_ms).alias("p"), "sketch")
+    size = F.lit(BLOCK_WINDOWS * n)
+    placed = panes.select("product_id", floor_div("window_start", slide_ms).alias("p"), "sketch", F.lit(True).alias("asked"))
     p = F.col("p")
-    marks = placed.select("product_id", F.explode(F.array(p - F.lit(n - 1), p - F.pmod(p, F.lit(n)), p + F.lit(1))).alias("pos")).distinct()
-    merged = window_unions(placed, marks.select("product_id", (F.col("pos") + F.lit(n - 1)).alias("end")), n)
-    at_marks = marks.join(merged.select("product_id", (F.col("end") - F.lit(n - 1)).alias("pos"), sketches.estimate("sketch").alias(out)),
-                          ["product_id", "pos"], "left")
-    w = Window.partitionBy("product_id", floor_div("pos", n)).orderBy("pos")
-    segs = at_marks.withColumn("next_pos", F.coalesce(F.lead("pos").over(w), (floor_div("pos", n) + 1) * F.lit(n)))
-    return _expand_segments(segs.where(F.col(out).isNotNull()), "pos", "next_pos", window_ms, slide_ms, out)
+    edge = floor_div(p + F.lit(n - 1), BLOCK_WINDOWS * n) * size
+    marks = placed.select("product_id", F.explode(F.array_compact(F.array(p + F.lit(n), F.when(edge > p, edge)))).alias("p"), F.lit(None).cast("binary").alias("sketch"), "asked")
+    merged = window_unions(placed.unionByName(marks), n)
+    # Of marks at the same place, all but the last have no windows up to the next.
+    w = Window.partitionBy("product_id", "block").orderBy("p")
+    segs = merged.select("product_id", (p - F.lit(n - 1)).alias("pos"), sketches.estimate("sketch").alias(out),
+                         (F.coalesce(F.lead("p").over(w), (F.col("block") + 1) * size) - F.lit(n - 1)).alias("next_pos"))
+    return _expand_segments(segs.where(F.col(out).isNotNull() & (F.col("pos") < F.col("next_pos"))), "pos", "next_pos", window_ms, slide_ms, out)
 
 
 def _expand_segments(segs: DataFrame, start: str, end: str, window_ms: int, slide_ms: int,

@@ -3,6 +3,7 @@ the sorts and hash tables of its stage, so each step may have only those it need
 
 import pytest
 
+from roadpulse.operators import visitors
 from roadpulse.operators.coverage import coverage_segments
 from roadpulse.plans import behavior_timeliness, visitor_reports
 
@@ -37,3 +38,8 @@ def test_a_sweep_has_one_hash_table_for_users_and_one_for_positions(spark, count
 
 def test_exact_sliding_hours_sort_users_and_positions_once(spark, sf0001, count_steps):
     assert count_steps(visitor_reports.product_uv_sliding_hour_exact(spark, sf0001), "Window ") == 2
+
+
+def test_sliding_estimates_sort_the_panes_once(spark, count_steps):
+    visits = spark.createDataFrame([("p", "u", 0), ("p", "v", 90_000)], "product_id string, user_id string, ts_ms long")
+    assert count_steps(visitors.sliding_uv(visitors.minute_sketches(visits)), " Sort ") == 1
