@@ -43,3 +43,8 @@ def test_exact_sliding_hours_sort_users_and_positions_once(spark, sf0001, count_
 def test_sliding_estimates_sort_the_panes_once(spark, count_steps):
     visits = spark.createDataFrame([("p", "u", 0), ("p", "v", 90_000)], "product_id string, user_id string, ts_ms long")
     assert count_steps(visitors.sliding_uv(visitors.minute_sketches(visits)), " Sort ") == 1
+
+
+def test_trailing_estimates_sort_the_panes_once(spark, count_steps):
+    visits = spark.createDataFrame([("p", "u", 0), ("p", "v", 90_000)], "product_id string, user_id string, ts_ms long")
+    assert count_steps(visitors.trailing_uv(visitors.minute_sketches(visits)), " Sort ") == 1
