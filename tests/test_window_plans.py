@@ -17,15 +17,25 @@ def count_steps(capsys):
     return count
 
 
-def test_exact_trailing_hour_sends_its_minutes_once(spark, sf0001, count_steps):
-    df = visitor_reports.product_trailing_uv_exact(spark, sf0001)
+@pytest.fixture()
+def tables(spark, scratch):
+    # Made-up events; the second comes too late for its minute.
+    rows = [(1, "u", "p", 600_000, 1), (2, "v", "p", 30_000, 2), (3, "u", "p", 660_000, 3)]
+    events = spark.createDataFrame(rows, "event_id long, user_id string, product_id string, ts_ms long, kafka_offset long")
+    events.selectExpr("*", "timestamp_seconds(kafka_offset) AS ingest_ts", "0 AS kafka_partition").write.parquet(f"{scratch}/user_behavior.parquet")
+    return scratch
+
+
+def test_exact_trailing_hour_sends_its_minutes_once(spark, tables, count_steps):
+    df = visitor_reports.product_trailing_uv_exact(spark, tables)
     # Visits by minute, by user, by position and by product.
     assert count_steps(df, " Exchange ") == 4
 
 
-def test_late_corrections_read_the_visits_once_a_sweep(spark, sf0001, count_steps):
-    df = behavior_timeliness.product_uv_late_corrections(spark, sf0001)
+def test_late_corrections_read_the_visits_once_a_sweep(spark, tables, count_steps):
+    df = behavior_timeliness.product_uv_late_corrections(spark, tables)
     assert count_steps(df, "Union") == 0
+    assert sorted((r.window_end, r.live_uv, r.complete_uv) for r in df.collect()) == [(60_000, None, 1), (660_000, 1, 2), (720_000, 1, 2)]
 
 
 def test_a_sweep_has_one_hash_table_for_users_and_one_for_positions(spark, count_steps):
@@ -36,8 +46,8 @@ def test_a_sweep_has_one_hash_table_for_users_and_one_for_positions(spark, count
     assert {(r.seg_start + i): r.members for r in df.collect() for i in range(r.seg_end - r.seg_start)} == {i: 1 + (i == 5) for i in range(10)}
 
 
-def test_exact_sliding_hours_sort_users_and_positions_once(spark, sf0001, count_steps):
-    assert count_steps(visitor_reports.product_uv_sliding_hour_exact(spark, sf0001), "Window ") == 2
+def test_exact_sliding_hours_sort_users_and_positions_once(spark, tables, count_steps):
+    assert count_steps(visitor_reports.product_uv_sliding_hour_exact(spark, tables), "Window ") == 2
 
 
 def test_sliding_estimates_sort_the_panes_once(spark, count_steps):
