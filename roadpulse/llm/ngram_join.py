@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse.llm.components import components
-from roadpulse.llm.tables import stored
+from roadpulse.llm.tables import rows_among, stored
 from roadpulse.llm.words import chunks, hash_words, mix
 
 PERCENT = 85
@@ -42,7 +42,7 @@ TASK_SHINGLES = 4_000_000
 BLOCK_SETS = 10_000
 BUCKET_SHINGLES = 8_000_000
 OUTLINE = 32
-OUTLINED = 1 << 16  # n-grams; larger sets have no outline
+OUTLINED = 1 << 12  # n-grams; larger sets have no outline, as chance alone fills all groups alike
 HELD_KEYS = 1_000_000
 _WEIGHTS = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63, 0x2545F4914F6CDD1D, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -104,6 +104,16 @@ def count_point(own: np.ndarray) -> np.ndarray:
     return np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=DIMENSIONS).astype(np.int32)
 
 
+def packed_point(own: np.ndarray) -> bytes:
+    """``count_point`` in the fewest bytes a number that hold all of them."""
+    point = count_point(own)
+    return point.astype(np.min_scalar_type(point.max())).tobytes()
+
+
+def unpacked_points(packed: pd.Series) -> np.ndarray:
+    return np.array([np.frombuffer(p, f"u{len(p) // DIMENSIONS}") for p in packed], np.int32)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first of those that links join it to, directly or not."""
     sizes = np.array([len(s) for s in sets])
@@ -132,7 +142,10 @@ def _link_cells(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
-    return np.array([mix(mix(s + np.uint64(5)).sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], np.uint64)
+    lengths = np.array([len(s) for s in sets], np.uint64)
+    ends = np.cumsum(lengths).astype(np.int64)
+    sums = np.append(np.uint64(0), np.cumsum(mix(np.concatenate(sets) + np.uint64(5)), dtype=np.uint64))
+    return np.where(lengths > 0, mix(sums[ends] - sums[ends - lengths.astype(np.int64)] + lengths), np.uint64(0))
 
 
 def _describe(docs: DataFrame, n: int) -> DataFrame:
@@ -147,7 +160,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                 for own in sets:
                     seen_in[own >> SLOT_SHIFT] += 1  # a slot counts once a set
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets).view(np.int64)), pa.array([count_point(s).tobytes() for s in sets], pa.binary()), pa.array([-1] * len(sets), pa.int64())],
+                    [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets).view(np.int64)), pa.array([packed_point(s) for s in sets], pa.binary()), pa.array([-1] * len(sets), pa.int64())],
                     names=["doc_id", "n_shingles", "set_id", "point", "part"])
         for part, seen in enumerate(seen_in.reshape(-1, SLOT_PART)):
             if seen.any():
@@ -176,7 +189,7 @@ def _slot_counts(described: DataFrame) -> np.ndarray:
 
 def outline(own: np.ndarray) -> np.ndarray:
     """A set's numbers of n-grams in few hash groups; zeros if it is too large for them."""
-    return np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=OUTLINE).astype(np.uint16) * (len(own) < OUTLINED)
+    return np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=OUTLINE).astype(np.uint8) * (len(own) < OUTLINED)
 
 
 def may_be_similar(outlines: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -212,7 +225,7 @@ def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, bucket
             place = (found % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(place, kind="stable")
             packed, place = (found[order] & np.uint64(0xFFFFFFFFFFFF0000)) | owner[order], place[order]
-            facts = np.array(ids, np.uint64), np.array(lengths, np.int64), np.array(outlines)
+            facts = np.array(ids, np.uint64), np.array(lengths, np.int32), np.array(outlines)
             rows = []
             for part in np.split(packed, np.flatnonzero(place[1:] != place[:-1]) + 1):
                 own, at = np.unique(part & np.uint64(0xFFFF), return_inverse=True)
@@ -234,10 +247,10 @@ def _meetings(docs: DataFrame, n: int, percent: int, seen_in: np.ndarray, bucket
             yield flush()
 
     def meet(rows: pa.Table) -> pa.Table:
-        packed, ids, sizes, outlines = ([np.frombuffer(cell.as_buffer(), kind) for cell in rows.column(name)] for name, kind in zip(columns, (np.uint64, np.int64, np.int64, np.uint16)))
+        packed, ids, sizes, outlines = ([np.frombuffer(cell.as_buffer(), kind) for cell in rows.column(name)] for name, kind in zip(columns, (np.uint64, np.int64, np.int32, np.uint8)))
         before = np.cumsum([0, *map(len, ids[:-1])])
         own = np.concatenate([(k & np.uint64(0xFFFF)).astype(np.int64) + start for k, start in zip(packed, before)])
-        ids, sizes, outlines = np.concatenate(ids), np.concatenate(sizes), np.concatenate(outlines).reshape(-1, OUTLINE)
+        ids, sizes, outlines = np.concatenate(ids), np.concatenate(sizes).astype(np.int64), np.concatenate(outlines).reshape(-1, OUTLINE)
         key = np.concatenate(packed) >> np.uint64(16)
         order = np.lexsort((sizes[own], key))
         key, own = key[order], own[order]
@@ -279,7 +292,7 @@ def _search_cells(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     group of near-copies takes one search, not one for each member."""
     kept = []
     for _, part in rows.groupby("cell", sort=False):
-        points = np.frombuffer(b"".join(part["point"]), np.int32).reshape(len(part), DIMENSIONS)
+        points = unpacked_points(part["point"])
         sizes = part["size"].to_numpy()
         tree = CountTree(points, sizes)
         paired = np.zeros(len(part), bool)
@@ -316,7 +329,7 @@ def _links(docs: DataFrame, met: DataFrame, n: int, percent: int) -> DataFrame:
 
     def with_sets(places: DataFrame) -> DataFrame:
         # Written, so that Spark knows the size and sends few ids to the texts, not the texts to the ids.
-        meant = docs.join(stored(places.select("doc_id").distinct(), "ngram-meant"), "doc_id", "left_semi")
+        meant = rows_among(docs, stored(places.select("doc_id").distinct(), "ngram-meant"), "doc_id")
         return places.join(_sets_of(meant, n), "doc_id").select("cell", "blocks", "block", "set_id", "shingles")
 
     def linked(rows: DataFrame) -> DataFrame:
@@ -344,7 +357,7 @@ def join_similar(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFra
     facts = described.where("part < 0")
     buckets = 1 + (facts.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
     cells = stored(_meetings(docs, n, percent, _slot_counts(described), buckets), "ngram-meetings")
-    first = facts.join(stored(cells.select("set_id").distinct(), "ngram-met"), "set_id", "left_semi").groupBy("set_id").agg(
+    first = rows_among(facts, stored(cells.select("set_id").distinct(), "ngram-met"), "set_id").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("point").alias("point"))
     met = _candidates(stored(cells.join(first, "set_id"), "ngram-cells"), percent)
 

@@ -96,11 +96,12 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), "numbered-texts")
 
 
-def with_clusters(docs: DataFrame) -> DataFrame:
+def with_clusters(rows: DataFrame) -> DataFrame:
     """``doc_id, source, length, cluster`` of every row, near-duplicates sharing a
     cluster: five-word sequences, a similarity of 0.8 or more, A-Z as a-z.  Of the
-    texts without words, the empty ones share one, and so do the blank ones."""
-    rows = numbered(docs)
+    texts without words, the empty ones share one, and so do the blank ones.
+
+    ``row`` tells the rows apart and must be the same whenever they are read."""
     alike = ngram_join.join_similar(rows.select(F.col("row").alias("doc_id"), "text"), n=5, percent=80)
     groups = alike.where("n_shingles > 0").select(F.col("doc_id").alias("row"), F.concat(F.lit("near-"), "component_id").alias("near"))
     length = F.length(F.coalesce("text", F.lit("")))
@@ -121,7 +122,9 @@ def sequences(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of all documents in sequences of 8,192 characters."""
-    docs = with_clusters(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    # A row's place in its file names it, so the texts need not be written again with a number.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    docs = with_clusters(spark.read.parquet(f"{base_dir}/documents.parquet").select(place.alias("row"), "doc_id", "source", "text"))
     return pack(docs, F.col("length"), F.col("cluster"))
 
 

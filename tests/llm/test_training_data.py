@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import (bpe, components, fingerprints, lm_scoring, ngram_join, packing, secrets, sharding, topk,
                            toxicity, url_filter)
+from roadpulse.llm.tables import rows_among, stored
 
 WORDS = "road lorry engine the of driver fuel is a brakes tyre map été straße".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -242,6 +243,37 @@ def test_cell_search_keeps_exactly_the_sets_with_a_candidate():
     assert got == want and 0 < len(want) < len(sets)
 
 
+def test_packed_points_keep_all_counts():
+    sets = [np.arange(n, dtype=np.uint64) for n in (3, 300, 70_000)]  # all in one hash group
+    packed = pd.Series([ngram_join.packed_point(s) for s in sets])
+    assert [len(p) // ngram_join.DIMENSIONS for p in packed] == [1, 2, 4]
+    assert (ngram_join.unpacked_points(packed) == [ngram_join.count_point(s) for s in sets]).all()
+
+
+def test_rows_are_dropped_before_the_exact_join(spark):
+    table = spark.range(5000).select(F.when(F.col("id") % 50 > 0, F.col("id")).alias("k"), F.col("id").alias("wide"))
+    wanted = spark.createDataFrame([(k,) for k in (None, -1, 0, 1, 7, 51, 4999)], "k long")
+    found = rows_among(table.union(table.where("k = 7")), wanted, "k")
+    assert found.columns == ["k", "wide"]
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (7, 7), (7, 7), (51, 51), (4999, 4999)]
+    assert rows_among(table, wanted.limit(0), "k").count() == 0
+
+
+def test_packing_writes_no_text_again(spark, docs, scratch, monkeypatch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    written = []
+
+    def recorded(df, name):
+        written.extend(df.columns)
+        return stored(df, name)
+
+    monkeypatch.setattr(packing, "stored", recorded)
+    monkeypatch.setattr(ngram_join, "stored", recorded)
+    places = packing.pack_documents(spark, scratch)
+    assert places.select("doc_id").distinct().count() == docs.count()
+    assert "set_id" in written and "text" not in written
+
+
 def test_similar_sets_have_a_rare_element_in_common():
     rng = np.random.default_rng(8)
     seen_in = rng.integers(0, 9, ngram_join.SLOTS).astype(np.float32)
