@@ -15,17 +15,19 @@ Counts are kept by context and word.  Pairs that only texts outside the training
 set have are listed with a count of 0, so that every token finds its probability
 by its pair.  Pairs that make up at least 1 / ``COMMON`` of all tokens number
 ``COMMON`` at most; their probabilities are sent to all tasks.  Tokens of the other
-pairs are dealt out by pair to where their probabilities are."""
+pairs are dealt out by pair to where their probabilities are, one slice of all pairs
+after the other: only a slice's tokens and probabilities are on disk at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadpulse.llm.tables import stored
+from roadpulse.llm.tables import free_shuffles, stored
 from roadpulse.llm.words import chunks, hash_words, mix
 
 COMMON = 50_000
@@ -35,6 +37,7 @@ ONE_BY_ONE = 24
 HELD_TOKENS = 2_000_000
 TASK_TOKENS = 2_000_000
 BLOCK_BITS = 12
+SLICES, PART_SHIFT = 6, 20
 
 
 def token_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,6 +68,8 @@ def count_pairs(texts: DataFrame, learnt: Column) -> DataFrame:
             held.clear()
             _, at, pair = np.unique(pair_code(context, word), return_index=True, return_inverse=True)
             n = np.bincount(pair, weight, len(at)).astype(np.int64)
+            order = np.argsort(context[at])  # equal contexts side by side take less room on disk
+            at, n = at[order], n[order]
             return pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(n)], names=["context", "word", "n"])
 
         for batch in batches:
@@ -148,6 +153,7 @@ def fit(pairs: DataFrame) -> tuple[DataFrame, int, int]:
     words = words.withColumn("mean_p", F.lit(0.0)).withColumn("p", F.col("total") / F.lit(float(max(1, tokens))))
     seated, tables = pairs.where("n > 1").withColumn("mean", F.lit(0.0)), contexts.withColumn("tables", F.col("pairs"))
     for sweep in range(SWEEPS):
+        free_shuffles(pairs.sparkSession)
         seated = stored(seat_pairs(seated, tables, words, discount, sweep), "lm-seated")
         tables = with_tables(contexts, "context", seated, "tables")
         words = stored(seat_parent(with_tables(words, "word", seated, "tables"), (STRENGTH + discount * parent_tables) * base, discount, sweep), "lm-words")
@@ -158,7 +164,7 @@ def fit(pairs: DataFrame) -> tuple[DataFrame, int, int]:
             words = words.withColumn("mean_p", F.col("mean_p") + F.col("p") / AVERAGED)
 
     room = STRENGTH + F.col("customers")
-    shares = with_tables(contexts, "context", seated, "mean").select("context", room.alias("room"), ((STRENGTH + discount * F.col("tables")) / room).alias("spare"))
+    shares = stored(with_tables(contexts, "context", seated, "mean").select("context", room.alias("room"), ((STRENGTH + discount * F.col("tables")) / room).alias("spare")), "lm-shares")
     settled = pairs.where("n < 2").withColumn("mean", F.col("n").cast("double")).unionByName(seated.drop("tables"))
     given = settled.join(shares.hint("shuffle_hash"), "context").select(
         F.shiftleft("context", 1).bitwiseXOR(F.col("word")).alias("code"), "word", "n", ((F.col("n") - discount * F.col("mean")) / F.col("room")).alias("own"), "spare")
@@ -167,6 +173,11 @@ def fit(pairs: DataFrame) -> tuple[DataFrame, int, int]:
     return model, tokens, vocabulary
 
 
+def sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sums of ``values`` by place; numpy counts in integers where there are none."""
+    return np.bincount(at, values, n).astype(float)
+
+
 class Lookup:
     """Word counts and log-probabilities of the pairs in a part of the model."""
 
@@ -191,58 +202,99 @@ def score_texts(docs: DataFrame, model: DataFrame, tokens: int, vocabulary: int)
     """``doc_id, n_tokens, n_known, base_score, score`` for every row of
     ``docs``, all of whose pairs the model must list.
 
-    A null or empty text is its end alone.  Repeated ids are scored each."""
+    A null or empty text is its end alone.  Repeated ids are scored each.  ``docs`` is
+    read once a slice and must give its rows in the same order, as a stored table does."""
     least, everything = max(1.0, tokens / COMMON), tokens + vocabulary + 1
     common = model.where(F.col("n") >= least).toArrow()  # COMMON pairs at most
     shared = docs.sparkSession.sparkContext.broadcast(Lookup(common, everything))
-    sums_of = ["n_tokens", "n_known", "base_score", "score"]
+    sums_of, late_sums = ["n_tokens", "n_known", "base_score", "score"], ["rows", "known", "base", "scores"]
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of each text over its common pairs."""
         table = shared.value
         for batch in batches:
             for first, data, offsets in chunks(batch.column(2)):
                 n = len(offsets) - 1
                 text, context, word = token_pairs(data, offsets)
-                codes = pair_code(context, word)
-                at, here = table.find(codes)
+                at, here = table.find(pair_code(context, word))
                 counts, base, score = table.score(at[here])
-                rest = ~here
-                ends = np.append(0, np.cumsum(np.bincount(text[rest], minlength=n))).astype(np.int32)
                 own = text[here]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, n), batch.column(1).slice(first, n), pa.array(np.bincount(text, minlength=n)),
-                     pa.array(np.bincount(own[counts > 0], minlength=n)), pa.array(np.bincount(own, base, n)), pa.array(np.bincount(own, score, n)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[rest].view(np.int64)))],
-                    names=["row", "doc_id", *sums_of, "rest"])
-
-    begun = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        begin, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rest array<long>"), "lm-begun")
-
-    def finish(late: pa.Table, part: pa.Table) -> pa.Table:
+                     pa.array(np.bincount(own[counts > 0], minlength=n)), pa.array(sums(own, base, n)), pa.array(sums(own, score, n))],
+                    names=["row", "doc_id", *sums_of])
+
+    parts = max(1, tokens // TASK_TOKENS // SLICES)
+
+    def deal(number: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Codes and rows of the slice's tokens whose pairs are not common, as lists for each part."""
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table, held = shared.value, []
+
+            def flush() -> pa.RecordBatch:
+                rows, codes = map(np.concatenate, zip(*held))
+                held.clear()
+                part = (codes >> np.uint64(PART_SHIFT)) // np.uint64(SLICES) % np.uint64(parts)
+                order = np.argsort(part, kind="stable")
+                found, starts = np.unique(part[order], return_index=True)
+                ends = pa.array(np.append(starts, len(order)).astype(np.int32))
+                start = rows.min() if len(rows) else 0
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(found.astype(np.int64)), pa.array(np.full(len(found), start)), pa.ListArray.from_arrays(ends, pa.array((rows[order] - start).astype(np.int32))),
+                     pa.ListArray.from_arrays(ends, pa.array(codes[order].view(np.int64)))], names=["part", "start", "rows", "codes"])
+
+            for batch in batches:
+                numbers = batch.column(0).to_numpy()
+                for first, data, offsets in chunks(batch.column(1)):
+                    text, context, word = token_pairs(data, offsets)
+                    codes = pair_code(context, word)
+                    own = np.flatnonzero((codes >> np.uint64(PART_SHIFT)) % np.uint64(SLICES) == number)
+                    own = own[~table.find(codes[own])[1]]
+                    held.append((numbers[first + text[own]], codes[own]))
+                    if sum(len(h[0]) for h in held) > HELD_TOKENS:
+                        yield flush()
+            if held:
+                yield flush()
+        return step
+
+    def by_block(rows: np.ndarray, *values: np.ndarray) -> pa.Table:
         """Sums by text, as one row of lists for each block of texts."""
-        table = Lookup(part, everything)
-        counts, base, score = table.score(table.find(late.column("code").combine_chunks().to_numpy().view(np.uint64))[0])
-        rows, at = np.unique(late.column("row").combine_chunks().to_numpy(), return_inverse=True)
+        rows, at = np.unique(rows, return_inverse=True)
         n, blocks = len(rows), rows >> BLOCK_BITS
         cuts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if n else np.zeros(0, np.int64)
         ends = pa.array(np.append(cuts, n).astype(np.int32))
-        lists = [rows, np.bincount(at[counts > 0], minlength=n).astype(float), np.bincount(at, base, n), np.bincount(at, score, n)]
-        return pa.Table.from_arrays([pa.array(blocks[cuts]), *[pa.ListArray.from_arrays(ends, pa.array(x)) for x in lists]], names=["block", "rows", "known", "base", "scores"])
+        lists = [rows, *[sums(at, v, n) for v in values]]
+        return pa.Table.from_arrays([pa.array(blocks[cuts]), *[pa.ListArray.from_arrays(ends, pa.array(x)) for x in lists]], names=["block", *late_sums])
+
+    def finish(late: pa.Table, part: pa.Table) -> pa.Table:
+        table, lists = Lookup(part, everything), late.column("rows").combine_chunks()
+        rows = lists.flatten().to_numpy() + np.repeat(late.column("start").to_numpy(), lists.value_lengths().to_numpy())
+        counts, base, score = table.score(table.find(late.column("codes").combine_chunks().flatten().to_numpy().view(np.uint64))[0])
+        return by_block(rows, counts > 0, base, score)
+
+    def merge(late: pa.Table) -> pa.Table:
+        return by_block(*[late.column(c).combine_chunks().flatten().to_numpy() for c in late_sums])
 
     def add(own: pa.Table, late: pa.Table) -> pa.Table:
         order = np.argsort(rows := own.column("row").combine_chunks().to_numpy())
-        lists = {c: late.column(c).combine_chunks().flatten().to_numpy() for c in ("rows", "known", "base", "scores")}
+        lists = {c: late.column(c).combine_chunks().flatten().to_numpy() for c in late_sums}
         at = order[np.searchsorted(rows, lists["rows"], sorter=order)]
         sums = [own.column(c).combine_chunks().to_numpy() + np.bincount(at, lists[x], len(rows)) for c, x in (("n_known", "known"), ("base_score", "base"), ("score", "scores"))]
         return pa.Table.from_arrays([own.column("doc_id").combine_chunks(), own.column("n_tokens").combine_chunks(), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], names=["doc_id", *sums_of])
 
-    parts = max(1, tokens // TASK_TOKENS)
-    part = lambda code: F.pmod(F.xxhash64(code), F.lit(parts)).alias("part")
-    rest = begun.select("row", F.explode("rest").alias("code")).select("row", "code", part("code"))
-    rare = model.where(F.col("n") < least).select("code", "total", "score", part("code"))
-    late = rest.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(finish, "block long, rows array<long>, known array<double>, base array<double>, scores array<double>")
-    own = begun.select(F.shiftright("row", BLOCK_BITS).alias("block"), "row", "doc_id", *sums_of)
-    return own.groupBy("block").cogroup(late.groupBy("block")).applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    place = F.shiftrightunsigned("code", PART_SHIFT)
+    late, lists = [], "block long, rows array<long>, known array<double>, base array<double>, scores array<double>"
+    for number in range(SLICES):
+        free_shuffles(docs.sparkSession)
+        dealt = numbered.select("row", "text").mapInArrow(deal(number), "part long, start long, rows array<int>, codes array<long>")
+        rare = model.where((F.col("n") < least) & (place % SLICES == number)).select("code", "total", "score", (F.floor(place / SLICES) % parts).alias("part"))
+        late.append(stored(dealt.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(finish, lists)
+                           .groupBy("block").applyInArrow(merge, lists), "lm-late"))
+    free_shuffles(docs.sparkSession)
+    own = numbered.mapInArrow(begin, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return (own.withColumn("block", F.shiftright("row", BLOCK_BITS)).groupBy("block").cogroup(reduce(DataFrame.unionByName, late).groupBy("block"))
+            .applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
 
 
 def held_out() -> Column:
@@ -253,6 +305,6 @@ def held_out() -> Column:
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model and smoothed-count log-probabilities of all documents."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    model, tokens, vocabulary = fit(stored(count_pairs(docs, ~held_out()), "lm-pairs"))
-    scored = score_texts(docs, stored(model, "lm-model"), tokens, vocabulary)
+    model, tokens, vocabulary = fit(stored(count_pairs(docs, ~held_out()).sortWithinPartitions("context"), "lm-pairs"))
+    scored = score_texts(docs, model, tokens, vocabulary)
     return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

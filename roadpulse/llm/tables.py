@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import gc
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadpulse.session import new_checkpoint_path
 
@@ -17,6 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so when the driver collects garbage, which a calm driver seldom does."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def rows_among(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a wide ``table`` whose ``key`` is in ``wanted``, which has each key once.
 

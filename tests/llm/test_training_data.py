@@ -2,6 +2,8 @@
 recomputations: odd ids, null and empty texts, ties, copies and empty tables."""
 
 import hashlib
+import itertools
+import pathlib
 import random
 import re
 
@@ -10,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (bpe, components, fingerprints, lm_scoring, ngram_join, packing, secrets, sharding, topk,
+from roadpulse.llm import (bpe, components, fingerprints, lm_scoring, ngram_join, packing, secrets, sharding, tables, topk,
                            toxicity, url_filter)
 from roadpulse.llm.tables import rows_among, stored
 
@@ -208,6 +210,18 @@ def test_language_model_tells_previous_words_apart(spark):
     assert got[-1] > got[-2] + 1
 
 
+def test_language_model_keeps_little_on_disk(spark, scratch, monkeypatch):
+    # Made-up texts of random numbers: nearly every pair of words is new.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100)), lambda k: F.pmod(F.xxhash64("id", k), F.lit(20_000)).cast("string")), " ")
+    spark.range(0, 4000, 1, 4).select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{scratch}/documents.parquet")
+    number = itertools.count()
+    monkeypatch.setattr(tables, "new_checkpoint_path", lambda _, name: f"{scratch}/kept/{name}-{next(number)}")
+    scored = lm_scoring.score_documents(spark, scratch)
+    assert scored.where("score < 0 and n_tokens = 101").count() == 4000
+    kept = sum(p.stat().st_size for p in pathlib.Path(scratch, "kept").rglob("*.parquet"))
+    assert kept < 24 * 4000 * 101  # bytes a token
+
+
 def test_exact_search(spark):
     rnd = np.random.default_rng(2)
     vectors = rnd.integers(-9, 9, (300, 6))
