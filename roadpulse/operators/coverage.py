product_uv_late_corrections: count both sets of visitors in one sweep

Symptom: product_uv_late_corrections shuffled 565 MB for 0.04 GB of events.
Evidence: The complete and the live counts each had their own sweep over all visits, with four shuffles each, and were then joined.
Fix: The exact trailing-hour sweep can count marked visits beside all visits in the same pass, so there is one sweep and no join.
Effect: at 1 GB of input CPU 1048 -> 698 s, shuffle 6.53 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.94 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 5567 -> 3092 s, shuffle 40.74 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 5.64 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1082 -> 673 s, shuffle 5.76 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.92 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 604 -> 638 MB.

@@ -19,30 +19,39 @@ produces at most one row per slide.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def coverage_deltas(ranges: DataFrame, group: str, member: str,
-                    lo: str = "lo", hi: str = "hi") -> DataFrame:
+                    lo: str = "lo", hi: str = "hi", marked: str | None = None) -> DataFrame:
     """``group, pos, delta, first``: the +1/-1 steps of each member's disjoint
     ranges.  ``first`` marks the first position of every given range.
 
     A range keeps the positions before the first one of any range that ends
     later, so one pass over a member's ranges is enough; one that keeps none
-    steps by 0."""
-    reduced = ranges.groupBy(group, member, hi).agg(F.min(lo).alias(lo))
+    steps by 0.
+
+    ``marked`` names a boolean column.  The ranges for which it is true are then
+    also swept on their own, in the same pass: ``marked_delta, marked_first``."""
+    firsts = {"": F.col(lo)}
+    if marked:
+        firsts["marked_"] = F.when(F.col(marked), F.col(lo))
+    reduced = ranges.groupBy(group, member, hi).agg(*[F.min(c).alias(f"{k}lo") for k, c in firsts.items()])
     later = (Window.partitionBy(group, member).orderBy(F.desc(hi))
              .rowsBetween(Window.unboundedPreceding, -1))
-    stop = F.least(F.col(hi) + 1, F.min(lo).over(later))
-    kept = reduced.select(group, lo, stop.alias("stop")).withColumn("step", (F.col(lo) < F.col("stop")).cast("int"))
-    steps = kept.select(
-        group,
-        F.explode(F.array(
-            F.struct(F.col(lo).alias("pos"), F.col("step").alias("delta"), F.lit(True).alias("first")),
-            F.struct(F.col("stop").alias("pos"), (-F.col("step")).alias("delta"), F.lit(False).alias("first")),
-        )).alias("s"))
-    return steps.select(group, "s.*")
+    kept = reduced.select(group, *[f"{k}lo" for k in firsts],
+                          *[F.least(F.col(hi) + 1, F.min(f"{k}lo").over(later)).alias(f"{k}stop") for k in firsts])
+
+    def step(k: str, pos: str, sign: int) -> Column:
+        delta = (F.col(f"{k}lo") < F.col(f"{k}stop")).cast("int") * sign
+        return F.struct(F.col(pos).alias("pos"), *[c for own in firsts for c in (
+            (delta if own == k else F.lit(0)).alias(f"{own}delta"), F.lit(own == k and sign > 0).alias(f"{own}first"))])
+
+    steps = kept.select(group, F.explode(F.array(
+        *[s for k in firsts for s in (step(k, f"{k}lo", 1), step(k, f"{k}stop", -1))])).alias("s")).select(group, "s.*")
+    # Ranges that are not marked have no marked steps.
+    return steps.where("marked_delta IS NOT NULL") if marked else steps
 
 
 def coverage_segments(ranges: DataFrame, group: str, member: str,
@@ -63,23 +72,30 @@ def coverage_segments(ranges: DataFrame, group: str, member: str,
 
 
 def coverage_at(ranges: DataFrame, probes: DataFrame | None, group: str, member: str,
-                lo: str = "lo", hi: str = "hi") -> DataFrame:
+                lo: str = "lo", hi: str = "hi", marked: str | None = None) -> DataFrame:
     """Distinct members covering each probe position.
 
     ``probes`` holds ``group, pos``; the result is ``group, pos, members``
     with one row per distinct probe.  Without probes, the first positions of
     the ranges are probed; no two ranges of a member may then differ in their
     first position alone.
+
+    With ``marked`` (see :func:`coverage_deltas`), which takes no probes,
+    ``marked_members`` counts the members of marked ranges; it is null where no
+    marked range begins.
     """
-    steps = coverage_deltas(ranges, group, member, lo, hi).withColumnRenamed("first", "probe")
+    if marked and probes is not None:
+        raise ValueError("marked ranges are counted at their own first positions")
+    steps = coverage_deltas(ranges, group, member, lo, hi, marked).withColumnRenamed("first", "probe")
     if probes is not None:
         # Repeated probes fall together with the steps of their position.
         steps = steps.withColumn("probe", F.lit(False)).unionByName(
             probes.select(group, "pos", F.lit(0).alias("delta"), F.lit(True).alias("probe")))
+    also = [F.sum("marked_delta").alias("marked_delta"), F.max("marked_first").alias("marked_first")] if marked else []
     per_pos = (steps.groupBy(group, "pos")
-               .agg(F.sum("delta").alias("delta"), F.max("probe").alias("probe")))
+               .agg(F.sum("delta").alias("delta"), F.max("probe").alias("probe"), *also))
     w = Window.partitionBy(group).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    return (per_pos
-            .withColumn("members", F.sum("delta").over(w))
-            .where("probe")
-            .select(group, "pos", "members"))
+    members = [F.sum("delta").over(w).alias("members")]
+    if marked:
+        members.append(F.when(F.col("marked_first"), F.sum("marked_delta").over(w)).alias("marked_members"))
+    return per_pos.select(group, "pos", "probe", *members).where("probe").drop("probe")

@@ -257,10 +257,10 @@ def _expand_segments(segs: DataFrame, start: str, end: str, window_ms: int, slid
 # ---------------------------------------------------------------- exact
 
 def _visit_minutes(visits: DataFrame, product: str, user: str, ts: str,
-                   slide_ms: int) -> DataFrame:
+                   slide_ms: int, *more: Column) -> DataFrame:
     return visits.select(F.col(product).alias("product_id"),
                          F.col(user).alias("user_id"),
-                         floor_div(ts, slide_ms).alias("k"))
+                         floor_div(ts, slide_ms).alias("k"), *more)
 
 
 def sliding_uv_exact(visits: DataFrame, product: str = "product_id", user: str = "user_id",
@@ -287,20 +287,24 @@ def sliding_uv_from_ranges(ranges: DataFrame, window_ms: int, slide_ms: int,
 
 def trailing_uv_exact(visits: DataFrame, product: str = "product_id", user: str = "user_id",
                       ts: str = "ts_ms", window_ms: int = HOUR_MS, bucket_ms: int = MINUTE_MS,
-                      out: str = "uv_count") -> DataFrame:
+                      out: str = "uv_count", marked: Column | None = None, marked_out: str = "marked_uv") -> DataFrame:
     """Exact distinct users over the trailing window of every active bucket.
 
     Positions are bucket indexes ``M`` (window ``[M - n + 1, M]``); a visit in
     bucket ``k`` covers ``M`` from ``k`` to ``k + n - 1``.  The active buckets
-    are the first positions of these ranges, where the sweep is probed."""
+    are the first positions of these ranges, where the sweep is probed.
+
+    With ``marked``, ``marked_out`` counts the users of the visits for which it is
+    true, in the same pass; it is null for buckets without such a visit."""
     n = _check_multiple(window_ms, bucket_ms)
-    k = _visit_minutes(visits, product, user, ts, bucket_ms)
+    also = [] if marked is None else ["marked"]
+    k = _visit_minutes(visits, product, user, ts, bucket_ms, *([] if marked is None else [marked.alias("marked")]))
     ranges = k.select("product_id", "user_id", F.col("k").alias("lo"),
-                      (F.col("k") + F.lit(n - 1)).alias("hi"))
-    counts = coverage_at(ranges, None, "product_id", "user_id")
+                      (F.col("k") + F.lit(n - 1)).alias("hi"), *also)
+    counts = coverage_at(ranges, None, "product_id", "user_id", marked="marked" if also else None)
     end = (F.col("pos") + 1) * F.lit(bucket_ms)
-    return counts.select("product_id", (end - F.lit(window_ms)).alias("window_start"),
-                         end.alias("window_end"), F.col("members").alias(out))
+    return counts.select("product_id", (end - F.lit(window_ms)).alias("window_start"), end.alias("window_end"),
+                         F.col("members").alias(out), *[F.col("marked_members").alias(marked_out) for _ in also])
 
 
 def open_window_ranges(events: DataFrame, high_water: str = "high_water", ts: str = "ts_ms",

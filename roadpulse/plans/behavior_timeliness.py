@@ -77,10 +77,8 @@ def product_uv_late_corrections(spark: SparkSession, base_dir: str,
     users with (``complete_uv``) and without them (``live_uv``, null where the
     live job published nothing)."""
     hw = _valid_with_high_water(spark, base_dir)
-    kept = hw.where(~lateness.window_closed("high_water", _bucket_end(), allowed_ms))
-    complete = visitors.trailing_uv_exact(hw).withColumnRenamed("uv_count", "complete_uv")
-    live = visitors.trailing_uv_exact(kept).select("product_id", "window_end", F.col("uv_count").alias("live_uv"))
-    return (complete.join(live, ["product_id", "window_end"], "left")
+    kept = ~lateness.window_closed("high_water", _bucket_end(), allowed_ms)
+    return (visitors.trailing_uv_exact(hw, out="complete_uv", marked=kept, marked_out="live_uv")
             .where("live_uv IS NULL OR live_uv < complete_uv")
             .select("product_id", "window_start", "window_end", "live_uv", "complete_uv"))
 

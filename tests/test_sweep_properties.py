@@ -2,6 +2,8 @@
 positions, adjacent, nested, repeated, one hot group), the segments give
 exactly the number of distinct members covering every position."""
 
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -42,3 +44,16 @@ def test_probes_see_the_same_counts(spark, rows, probes):
     got = {(r.g, r.pos): r.members for r in coverage_at(df, pr, "g", "m").collect()}
     want = _brute(rows)
     assert got == {(g, p): want.get((g, p), 0) for p in probes for g in ("hot", "g")}
+
+
+def test_marked_ranges_are_counted_beside_all(spark):
+    rnd = random.Random(11)
+    los = [(rnd.choice("ab"), rnd.choice("uvw"), rnd.randrange(60), rnd.random() < 0.6) for _ in range(120)]
+    df = spark.createDataFrame([(g, m, lo, lo + 7, k) for g, m, lo, k in los], "g string, m string, lo long, hi long, k boolean")
+    got = {(r.g, r.pos): (r.members, r.marked_members) for r in coverage_at(df, None, "g", "m", marked="k").collect()}
+
+    def members(g, pos, kept):
+        return len({m for h, m, lo, k in los if h == g and lo <= pos <= lo + 7 and (k or not kept)})
+
+    begun = {(g, lo) for g, _, lo, k in los if k}
+    assert got == {(g, lo): (members(g, lo, False), members(g, lo, True) if (g, lo) in begun else None) for g, _, lo, _ in los}

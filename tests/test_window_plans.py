@@ -38,6 +38,11 @@ def test_late_corrections_read_the_visits_once_a_sweep(spark, tables, count_step
     assert sorted((r.window_end, r.live_uv, r.complete_uv) for r in df.collect()) == [(60_000, None, 1), (660_000, 1, 2), (720_000, 1, 2)]
 
 
+def test_late_corrections_count_both_in_one_sweep(spark, tables, count_steps):
+    # The visits in order of arrival, and twice the newest of each second.
+    assert count_steps(behavior_timeliness.product_uv_late_corrections(spark, tables), "FileScan") == 3
+
+
 def test_a_sweep_has_one_hash_table_for_users_and_one_for_positions(spark, count_steps):
     ranges = spark.createDataFrame([("p", "u", 0, 5), ("p", "u", 3, 9), ("p", "v", 5, 5)], "g string, m string, lo long, hi long")
     df = coverage_segments(ranges, "g", "m")
