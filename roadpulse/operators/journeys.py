user_visits: link visits by short time blocks

Symptom: user_visits shuffled 534 MB for 0.04 GB of events.
Evidence: Events were read, shuffled and sorted twice to find the breaks within each hour, then shuffled again to join the visits.
Fix: Time blocks are now no longer than the gap between visits. A user's events in a block are then one visit, so the first and last time of each block are enough to link blocks, and only those are sorted.
Effect: at 1 GB of input CPU 1056 -> 630 s, shuffle 5.80 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.41 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 889 -> 545 MB; at 6 GB of input CPU 5171 -> 2447 s, shuffle 36.95 -> 22.40 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.45 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 751 -> 570 MB; with hot keys, at 1 GB of input CPU 1031 -> 546 s, shuffle 5.15 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.40 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 889 -> 579 MB.

@@ -1,8 +1,8 @@
 """What users do one step after another: visits, and carts that are left behind.
 
 Both look from an event to the next one of the same user.  A user may have a third of all
-events, so events are first put together within hours, and hours are then linked by one
-row for each run or block."""
+events, so events are first put together within blocks of time, and blocks are then linked
+by one row each."""
 
 from __future__ import annotations
 
@@ -27,22 +27,22 @@ def user_visits(events: DataFrame, gap_ms: int = VISIT_GAP_MS, block_ms: int = H
     product_count, purchases``.  A visit ends where the user's next event is more than
     ``gap_ms`` away.
 
-    ``events`` has ``event_id, user_id, product_id, ts_ms, event_type``, one row per event."""
-    hour = ["user_id", "_block"]
-    runs = number_runs(events.withColumn("_block", floor_div("ts_ms", block_ms)), hour, ["ts_ms", "event_id"], "ts_ms", "ts_ms", gap_ms)
-    seen = runs.groupBy(*hour, "run", "product_id").agg(
-        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("event_count"),
-        F.min(F.when(F.col("product_id").isNotNull(), F.struct("ts_ms", "event_id", "product_id"))).alias("first"),
-        F.count_if(event_kind() == "purchase").alias("purchases"))
-    parts = seen.groupBy(*hour, "run").agg(F.min("start_ms").alias("_start"), F.max("end_ms").alias("_end"))
-    joined = number_runs(parts.withColumnRenamed("run", "part"), ["user_id"], ["_start"], "_start", "_end", gap_ms)
-    visits = joined.select(*hour, F.col("part").alias("run"), F.col("run").alias("visit"))
-    return (seen.join(visits, [*hour, "run"]).groupBy("user_id", "visit")
-            .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
-                 F.sum("event_count").alias("event_count"), F.min("first").alias("first"),
-                 F.count_distinct("product_id").alias("product_count"), F.sum("purchases").alias("purchases"))
-            .select("user_id", "start_ms", "end_ms", "event_count", F.col("first.product_id").alias("landing_product"),
-                    "product_count", "purchases"))
+    ``events`` has ``event_id, user_id, product_id, ts_ms, event_type``, one row per event.
+
+    A time block is no longer than the gap, so a user's events in it are one visit, and
+    only its first and last times are needed to link it to the others."""
+    block = ["user_id", "_block"]
+    placed = events.withColumn("_block", floor_div("ts_ms", min(block_ms, max(1, gap_ms)))).withColumn("_bought", event_kind() == "purchase")
+    parts = placed.groupBy(*block).agg(F.min("ts_ms").alias("_start"), F.max("ts_ms").alias("_end"))
+    visit = Window.partitionBy("user_id", "run")
+    visits = number_runs(parts, ["user_id"], ["_start"], "_start", "_end", gap_ms).select(
+        *block, F.min("_start").over(visit).alias("start_ms"), F.max("_end").over(visit).alias("end_ms"))
+    seen = placed.join(visits, block).groupBy("user_id", "start_ms", "end_ms", "product_id").agg(
+        F.count(F.lit(1)).alias("event_count"), F.count_if("_bought").alias("purchases"), F.min(F.struct("ts_ms", "event_id")).alias("first"))
+    landing = F.min(F.when(F.col("product_id").isNotNull(), F.struct("first", "product_id")))
+    return (seen.groupBy("user_id", "start_ms", "end_ms")
+            .agg(F.sum("event_count").alias("event_count"), landing["product_id"].alias("landing_product"),
+                 F.count("product_id").alias("product_count"), F.sum("purchases").alias("purchases")))
 
 
 def abandoned_carts(events: DataFrame, wait_ms: int = CART_WAIT_MS, block_ms: int = HOUR_MS) -> DataFrame:

@@ -1,5 +1,6 @@
 """The products of the hour, recounted click by click, and long runs of one user's events."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -38,3 +39,23 @@ def test_visits_go_on_over_hours(spark):
     got = sorted(tuple(r) for r in journeys.user_visits(events).collect())
     assert got == [("u", 0, 9_600_000, 9, "p1", 2, 1), ("u", 12_660_000, 12_660_000, 1, "p1", 1, 0)]
     assert journeys.user_visits(events.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("gap_ms", [0, 7, 1_000])
+def test_visits_event_by_event(spark, gap_ms):
+    rnd = random.Random(gap_ms)
+    # Made-up events; some have the same time, no product or no user.
+    rows = [(i, rnd.choice(["u", "u", "v", None]), rnd.choice(["p", "q", "r", None]), rnd.randrange(-900, 900) * (1 + gap_ms // 9), rnd.choice(["view", " PURCHASE", None]))
+            for i in range(400)]
+    want = []
+    for user in "uv":
+        visits = []
+        for e in sorted((r for r in rows if r[1] == user), key=lambda r: (r[3], r[0])):
+            if not visits or e[3] - visits[-1][-1][3] > gap_ms:
+                visits.append([])
+            visits[-1].append(e)
+        for v in visits:
+            products = [e[2] for e in v if e[2]]
+            want.append((user, v[0][3], v[-1][3], len(v), products[0] if products else None, len(set(products)), sum(e[4] == " PURCHASE" for e in v)))
+    events = spark.createDataFrame(rows, "event_id long, user_id string, product_id string, ts_ms long, event_type string")
+    assert sorted(tuple(r) for r in journeys.user_visits(events, gap_ms).collect()) == sorted(want)

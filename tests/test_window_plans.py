@@ -3,7 +3,7 @@ the sorts and hash tables of its stage, so each step may have only those it need
 
 import pytest
 
-from roadpulse.operators import visitors
+from roadpulse.operators import journeys, visitors
 from roadpulse.operators.coverage import coverage_segments
 from roadpulse.plans import behavior_timeliness, visitor_reports
 
@@ -43,6 +43,12 @@ def test_late_corrections_count_both_in_one_sweep(spark, tables, count_steps):
     assert count_steps(behavior_timeliness.product_uv_late_corrections(spark, tables), "FileScan") == 3
 
 
+def test_visits_are_linked_without_sorting_the_events(spark, count_steps):
+    events = spark.createDataFrame([(1, "u", "p", 0, "view")], "event_id long, user_id string, product_id string, ts_ms long, event_type string")
+    # A user's blocks are numbered by two windows; one gives the times of their visits.
+    assert count_steps(journeys.user_visits(events), " Window ") == 3
+
+
 def test_a_sweep_has_one_hash_table_for_users_and_one_for_positions(spark, count_steps):
     ranges = spark.createDataFrame([("p", "u", 0, 5), ("p", "u", 3, 9), ("p", "v", 5, 5)], "g string, m string, lo long, hi long")
     df = coverage_segments(ranges, "g", "m")
